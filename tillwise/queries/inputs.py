@@ -1,0 +1,42 @@
+"""The starting points that many queries share."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tillwise.operators.baskets import basket_items
+from tillwise.operators.cleaning import clean_lines
+from tillwise.operators.customers import customer_rfm
+from tillwise.operators.itemsets import MIN_SUPPORT, frequent_itemsets
+from tillwise.operators.scaling import standardize
+from tillwise.operators.segments import assign_segments
+from tillwise.scratch import new_folder
+from tillwise.sources.exports import restore_exports
+from tillwise.sources.tables import read_table, stream_feed, table_path
+
+
+def history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean lines of the sales history."""
+    return clean_lines(read_table(spark, data_dir, "invoice_lines"))
+
+
+def history_itemsets(spark: SparkSession, data_dir: str, min_support: float = MIN_SUPPORT) -> DataFrame:
+    """The frequent sets of descriptions in the history's baskets."""
+    return frequent_itemsets(basket_items(history(spark, data_dir)), min_support)
+
+
+def given_segments(spark: SparkSession, data_dir: str, customers: DataFrame | None = None) -> DataFrame:
+    """Customers, by default those of the whole history, with the nearest of marketing's centres."""
+    if customers is None:
+        customers = customer_rfm(history(spark, data_dir))
+    return assign_segments(standardize(customers), read_table(spark, data_dir, "segment_centres"))
+
+
+def export_files(spark: SparkSession, data_dir: str) -> str:
+    """A folder with the archived branch exports as CSV files."""
+    folder = new_folder(spark, "exports")
+    restore_exports(read_table(spark, data_dir, "invoice_exports"), folder)
+    return folder
+
+
+def live_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The till feed as a stream."""
+    return stream_feed(spark, table_path(data_dir, "invoice_feed"))

@@ -1,0 +1,180 @@
+"""Common table expressions that the DuckDB statements of the queries are put together from."""
+
+LINE_FIELDS = "invoice_no, stock_code, description, quantity, invoice_date, unit_price, customer_id, country"
+CLEAN_FIELDS = (
+    "invoice_no, stock_code, description, quantity, invoice_ts, unit_price, customer_id, country, total_amount"
+)
+
+
+def rounded(value: str, places: int) -> str:
+    """Scale, round half to even and scale back."""
+    return f"round_even(({value})::DOUBLE * 1e{places}, 0) / 1e{places}"
+
+
+def whole_days(earlier: str, later: str) -> str:
+    """Elapsed 24-hour days."""
+    return f"(date_diff('minute', {earlier}, {later}) // 1440)"
+
+
+def set_text(items: str, separator: str = " | ") -> str:
+    """A sorted list as one text."""
+    return f"array_to_string({items}, '{separator}')"
+
+
+def judged(lines: str) -> str:
+    """Raw lines with ``invoice_ts``, ``total_amount`` and the ``outcome`` of cleaning."""
+    return rf"""(
+    SELECT *,
+        CASE WHEN regexp_full_match(invoice_date, '\d{{1,2}}/\d{{1,2}}/\d{{4}} \d{{1,2}}:\d{{2}}')
+             THEN try_strptime(invoice_date, '%m/%d/%Y %H:%M') END AS invoice_ts,
+        (quantity * unit_price::DECIMAL(28, 4))::DECIMAL(29, 4) AS total_amount,
+        CASE WHEN customer_id IS NULL THEN 'no_customer'
+             WHEN coalesce(quantity, 0) <= 0 THEN 'bad_quantity'
+             WHEN coalesce(unit_price, 0) <= 0 THEN 'bad_price'
+             WHEN invoice_ts IS NULL THEN 'bad_date'
+             ELSE 'kept' END AS outcome
+    FROM {lines})"""
+
+
+def clean(name: str, lines: str) -> str:
+    """``name``: the clean lines."""
+    return f"{name} AS MATERIALIZED (SELECT * FROM {judged(lines)} WHERE outcome = 'kept')"
+
+
+def customers(name: str, lines: str) -> str:
+    """``name``: totals, features and label per customer."""
+    latest = f"(SELECT max(invoice_ts) FROM {lines})"
+    return f"""{name} AS MATERIALIZED (
+    SELECT *,
+        1 + {whole_days("last_purchase_ts", latest)} AS recency,
+        spend::DOUBLE AS monetary,
+        morning_lines / total_lines AS morning_ratio,
+        night_lines / total_lines AS night_ratio,
+        (last_purchase_ts >= {latest} - INTERVAL 30 DAY)::INT AS label
+    FROM (
+        SELECT customer_id,
+            max(invoice_ts) AS last_purchase_ts,
+            count(DISTINCT invoice_no) AS frequency,
+            sum(total_amount) AS spend,
+            count(*) FILTER (hour(invoice_ts) BETWEEN 6 AND 11) AS morning_lines,
+            count(*) FILTER (hour(invoice_ts) >= 18) AS night_lines,
+            count(*) AS total_lines
+        FROM {lines} GROUP BY customer_id))"""
+
+
+def segmented(name: str, people: str, scale_of: str | None = None) -> str:
+    """``name``: customers with standard scores, nearest centre and distance."""
+    scores = ", ".join(
+        f"({measure} - (SELECT avg({measure}) FROM {scale_of or people}))"
+        f" / (SELECT coalesce(nullif(stddev_pop({measure}), 0), 1) FROM {scale_of or people}) AS {measure}_z"
+        for measure in ("recency", "frequency", "monetary")
+    )
+    return f"""{name} AS MATERIALIZED (
+    SELECT p.*, c.cluster_id, c.segment,
+        sqrt((p.recency_z - c.recency_z) ** 2 + (p.frequency_z - c.frequency_z) ** 2
+            + (p.monetary_z - c.monetary_z) ** 2) AS distance
+    FROM (SELECT *, {scores} FROM {people}) p, segment_centres c
+    QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY distance, c.cluster_id) = 1)"""
+
+
+def baskets(name: str, lines: str, item: str = "description", group: str = "0") -> str:
+    """``name``: distinct ``grp``, ``invoice_no`` and ``item``, with the group's ``n_baskets``."""
+    return f"""{name} AS MATERIALIZED (
+    SELECT *, count(DISTINCT invoice_no) OVER (PARTITION BY grp) AS n_baskets
+    FROM (SELECT DISTINCT {group} AS grp, invoice_no, {item} AS item FROM {lines})
+    WHERE grp IS NOT NULL AND invoice_no IS NOT NULL AND item IS NOT NULL)"""
+
+
+def itemsets(name: str, items: str, permille: int = 10, min_count: int = 1, may_grow: str = "true") -> str:
+    """``name``: frequent itemsets, and ``<name>_held``: the baskets that hold each. Needs WITH RECURSIVE."""
+    return f"""{name}_singles AS MATERIALIZED (
+    SELECT * FROM {items}
+    QUALIFY count(*) OVER (PARTITION BY grp, item) * 1000 >= greatest(n_baskets * {permille}, {min_count} * 1000)
+), {name}_held AS (
+    SELECT grp, n_baskets, invoice_no, [item] AS items FROM {name}_singles
+    UNION ALL
+    SELECT h.grp, h.n_baskets, h.invoice_no, list_append(h.items, s.item)
+    FROM {name}_held h JOIN {name}_singles s ON s.grp = h.grp AND s.invoice_no = h.invoice_no AND s.item > h.items[-1]
+    WHERE {may_grow}
+    QUALIFY count(*) OVER (PARTITION BY h.grp, h.items, s.item) * 1000
+        >= greatest(h.n_baskets * {permille}, {min_count} * 1000)
+), {name} AS MATERIALIZED (
+    SELECT grp, n_baskets, items, {set_text("items")} AS itemset, len(items)::INT AS n_items,
+        count(*) AS freq, count(*) / n_baskets AS support
+    FROM {name}_held GROUP BY grp, n_baskets, items)"""
+
+
+def rules(name: str, sets: str) -> str:
+    """``<name>_splits``: every split of every itemset, and ``name``: those with confidence 0.1 or more."""
+    return f"""{name}_splits AS MATERIALIZED (
+    SELECT z.grp, z.n_baskets, z.items, z.given, z.offered,
+        {set_text("z.given")} AS antecedent, {set_text("z.offered")} AS consequent,
+        z.freq, a.freq AS antecedent_freq, c.freq AS consequent_freq,
+        z.support, z.freq / a.freq AS confidence, z.freq / a.freq / c.support AS lift
+    FROM (
+        SELECT *,
+            list_filter(items, lambda item, i: (mask >> (i - 1)) & 1 = 1) AS given,
+            list_filter(items, lambda item, i: (mask >> (i - 1)) & 1 = 0) AS offered
+        FROM (SELECT *, unnest(range(1, (1 << n_items) - 1)) AS mask FROM {sets})) z
+    JOIN {sets} a ON a.grp = z.grp AND a.items = z.given
+    JOIN {sets} c ON c.grp = z.grp AND c.items = z.offered
+), {name} AS MATERIALIZED (SELECT * FROM {name}_splits WHERE freq * 10 >= antecedent_freq)"""
+
+
+def offers(name: str, holdings: str, holder: str) -> str:
+    """``name``: per holder, each item that ``rules`` offer, with its best confidence and ``position``."""
+    return f"""{name} AS (
+    SELECT {holder}, offered[1] AS item, max(confidence) AS confidence,
+        row_number() OVER (PARTITION BY {holder} ORDER BY max(confidence) DESC, offered[1])::INT AS position
+    FROM (SELECT {holder}, list(DISTINCT description) AS owned FROM {holdings}
+          WHERE {holder} IS NOT NULL AND description IN (SELECT item FROM itemsets_singles) GROUP BY {holder})
+    JOIN rules ON len(offered) = 1 AND list_has_all(owned, given) AND NOT list_contains(owned, offered[1])
+    GROUP BY {holder}, offered[1])"""
+
+
+def count_in(items: str, wanted: str) -> str:
+    """The number of baskets in ``items`` that hold all of the list ``wanted``."""
+    return f"""(SELECT count(*) FROM (SELECT list(item) AS owned FROM {items} GROUP BY invoice_no)
+    WHERE list_has_all(owned, {wanted}))"""
+
+
+CLEAN = clean("clean", "invoice_lines")
+FEED = clean("feed", "(SELECT DISTINCT * FROM invoice_feed)")
+ALL_LINES = f"""{CLEAN}, {FEED}, all_lines AS MATERIALIZED (
+    SELECT {CLEAN_FIELDS}, false AS from_feed FROM clean UNION ALL SELECT {CLEAN_FIELDS}, true FROM feed)"""
+
+CUSTOMERS = f"{CLEAN}, {customers('customers', 'clean')}"
+SEGMENTS = f"{CUSTOMERS}, {segmented('segments', 'customers')}"
+ITEMSETS = f"{CLEAN}, {baskets('basket_items', 'clean')}, {itemsets('itemsets', 'basket_items')}"
+RULES = f"{ITEMSETS}, {rules('rules', 'itemsets')}"
+
+CUTOFF = "(SELECT max(invoice_ts) - INTERVAL 30 DAY FROM clean)"
+EARLY_AND_LATE = f"""early AS (SELECT * FROM clean WHERE invoice_ts < {CUTOFF}),
+late AS (SELECT * FROM clean WHERE invoice_ts >= {CUTOFF})"""
+LABELLED_HISTORY = f"""{EARLY_AND_LATE}, {customers("early_customers", "early")}, labelled_history AS (
+    SELECT * REPLACE ((customer_id IN (SELECT customer_id FROM late))::INT AS label) FROM early_customers)"""
+
+STRATEGY = "(SELECT arg_min(strategy, rule_no) FROM strategy_rules WHERE contains(segment, keyword))"
+
+EXPORT_RECORDS = r"""decoded AS (
+    SELECT line_id, file_name, coalesce(array_to_string(
+        list_transform(regexp_extract_all(hex(raw_line), '..'), lambda byte: chr(('0x' || byte)::INT)), ''), '') AS record
+    FROM invoice_exports
+), split_up AS (
+    SELECT *, list_transform(
+        list_transform(
+            regexp_extract_all(record || ',', '("(?:[^"]|"")*"|[^,]*),', 1),
+            lambda field: CASE WHEN field LIKE '"%"' THEN replace(field[2:-2], '""', '"') ELSE field END),
+        lambda field: CASE WHEN field NOT IN ('', 'NA', 'N/A', 'NULL', 'NaN') THEN field END) AS f
+    FROM decoded
+    WHERE record NOT IN ('', 'InvoiceNo,StockCode,Description,Quantity,InvoiceDate,UnitPrice,CustomerID,Country')
+), records AS MATERIALIZED (
+    SELECT line_id, file_name, record, len(f) <> 8 AS malformed,
+        f[1] AS invoice_no, f[2] AS stock_code, f[3] AS description,
+        try_cast(regexp_extract(f[4], '^(-?\d+)(\.0+)?$', 1) AS INT) AS quantity,
+        f[5] AS invoice_date,
+        try_cast(regexp_extract(f[6], '^-?\d+(\.\d+)?$') AS DECIMAL(18, 4)) AS unit_price,
+        try_cast(regexp_extract(f[7], '^(-?\d+)(\.0+)?$', 1) AS BIGINT) AS customer_id,
+        f[8] AS country
+    FROM split_up)"""
+CLEAN_EXPORTS = f"{EXPORT_RECORDS}, {clean('clean', '(SELECT * FROM records WHERE NOT malformed)')}"
