@@ -75,9 +75,12 @@ def fit_classifier(
     training: DataFrame, features: Sequence[str], model: str, settings: ModelSettings = DEFAULT_SETTINGS
 ) -> PipelineModel | None:
     """Fit ``label`` on the unscaled ``features``. Without training rows there is no model."""
-    n_rows = training.count()
+    n_rows, n_positive = training.agg(F.count("*"), F.sum("label")).first()
     if n_rows == 0:
         return None
+    if model == LOGISTIC_REGRESSION and n_positive in (0, n_rows):
+        # One label has no finite fit, and MLlib would predict 1 whichever it is. A tree becomes the right constant.
+        model = DECISION_TREE
     # MLlib draws its samples by partition and row position. Fixing both from the rows alone makes a fit repeatable.
     n_partitions = max(
         math.ceil(n_rows / ROWS_PER_PARTITION),

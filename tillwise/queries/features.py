@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.operators import customers, products, sketches, snapshots
 from tillwise.plans import publishing
-from tillwise.queries import sql_parts as sql
-from tillwise.queries.inputs import history
+from tillwise.queries import _sql as sql
+from tillwise.queries._inputs import history
 from tillwise.scratch import new_folder
 
 

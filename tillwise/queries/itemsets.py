@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.itemsets import itemset_text
 from tillwise.operators import baskets, itemsets
-from tillwise.queries import sql_parts as sql
-from tillwise.queries.inputs import history, history_itemsets
+from tillwise.queries import _sql as sql
+from tillwise.queries._inputs import history, history_itemsets
 
 # In a small market 1% can be a single basket, all of whose subsets would then count as patterns.
 MIN_BASKETS_PER_COUNTRY = 5

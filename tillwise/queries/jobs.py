@@ -14,8 +14,8 @@ from tillwise.plans.basket_rules import load_itemsets, run_basket_rules
 from tillwise.plans.feature_build import run_feature_build
 from tillwise.plans.segmentation import run_segmentation
 from tillwise.plans.workspace import Workspace
-from tillwise.queries import sql_parts as sql
-from tillwise.queries.inputs import export_files, history
+from tillwise.queries import _sql as sql
+from tillwise.queries._inputs import export_files, history
 from tillwise.scratch import new_folder
 from tillwise.session import run_concurrently
 from tillwise.sources.tables import literal_table, read_table

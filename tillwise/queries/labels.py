@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwise.operators import customers, metrics, repurchase, sampling
 from tillwise.operators.customers import FEATURES, labelled_customers, labelled_history
 from tillwise.operators.segments import with_segment_flags
-from tillwise.queries import sql_parts as sql
-from tillwise.queries.inputs import given_segments, history
+from tillwise.queries import _sql as sql
+from tillwise.queries._inputs import given_segments, history
 
 
 def repurchase_labels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from tillwise.operators.customers import FEATURES, labelled_customers, labelled_
 from tillwise.operators.repurchase import MODEL_FEATURES
 from tillwise.operators.sampling import stratified_split
 from tillwise.plans import forecast
-from tillwise.queries.inputs import history
+from tillwise.queries._inputs import history
 from tillwise.queries.labels import history_model_table, repurchase_model_table
 from tillwise.scratch import new_folder
 from tillwise.session import run_concurrently

@@ -11,8 +11,8 @@ from tillwise.operators.itemsets import frequent_itemsets
 from tillwise.operators.joins import lookup
 from tillwise.operators.recommend import offer_rules, recommend
 from tillwise.operators.rules import SIDES, with_text_sides
-from tillwise.queries import sql_parts as sql
-from tillwise.queries.inputs import history, history_itemsets
+from tillwise.queries import _sql as sql
+from tillwise.queries._inputs import history, history_itemsets
 from tillwise.sources.tables import read_table
 
 RULE_COLUMNS = (*SIDES, "freq", "support", "confidence", "lift")

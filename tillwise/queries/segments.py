@@ -10,8 +10,8 @@ from tillwise.operators.customers import RFM, customer_rfm, label_cutoff, latest
 from tillwise.operators.rules import SIDES, with_text_sides
 from tillwise.operators.scaling import RFM_Z, standardize
 from tillwise.plans import publishing
-from tillwise.queries import sql_parts as sql
-from tillwise.queries.inputs import given_segments, history
+from tillwise.queries import _sql as sql
+from tillwise.queries._inputs import given_segments, history
 from tillwise.scratch import new_folder
 from tillwise.sources import stages
 from tillwise.sources.tables import read_table

@@ -4,8 +4,8 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.queries import sql_parts as sql
-from tillwise.queries.inputs import export_files, history, live_feed
+from tillwise.queries import _sql as sql
+from tillwise.queries._inputs import export_files, history, live_feed
 from tillwise.scratch import new_folder
 from tillwise.sources.exports import stream_export_records
 from tillwise.sources.tables import read_table

@@ -11,8 +11,8 @@ from tillwise.operators.customers import FEATURES
 from tillwise.plans import clean_table
 from tillwise.plans.customer_store import CustomerStore
 from tillwise.plans.itemset_refresh import ItemsetStore
-from tillwise.queries import sql_parts as sql
-from tillwise.queries.inputs import history
+from tillwise.queries import _sql as sql
+from tillwise.queries._inputs import history
 from tillwise.scratch import materialize, new_folder
 from tillwise.sources.tables import read_table
 
