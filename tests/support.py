@@ -17,7 +17,9 @@ from tillwise.operators.cleaning import clean_lines
 from tillwise.sources.tables import TABLE_SCHEMAS, literal_table
 
 
-def line(invoice="1", code="A", description="MUG", quantity=1, date="1/1/2024 9:00", price="1", customer=1, country="X"):
+def line(
+    invoice="1", code="A", description="MUG", quantity=1, date="1/1/2024 9:00", price="1", customer=1, country="X"
+):
     return (invoice, code, description, quantity, date, price and Decimal(price), customer, country)
 
 

@@ -14,9 +14,8 @@ from tillwise.sources.tables import literal_table
 
 def random_baskets(seed, n_baskets, letters="abcdefgh"):
     draw = random.Random(seed)
-    return [
-        {letter for rank, letter in enumerate(letters) if draw.random() < 0.6 / (1 + rank / 3)} for _ in range(n_baskets)
-    ]
+    chances = {letter: 0.6 / (1 + rank / 3) for rank, letter in enumerate(letters)}
+    return [{letter for letter in letters if draw.random() < chances[letter]} for _ in range(n_baskets)]
 
 
 def as_counts(mined):
@@ -56,6 +55,12 @@ def test_one_huge_basket_counts_like_any_other(spark):
     assert as_counts(mined) == {("a",): 4, ("b",): 4, ("a", "b"): 4, ("c",): 196}
 
 
+@pytest.mark.parametrize("repeats", [3, 30_000])
+def test_repeated_lines_count_once(spark, repeats):
+    mined = itemsets.frequent_itemsets(items_of(spark, ["ab" * repeats, "a", "a"]), 0.5)
+    assert rows(mined) == [(["a"], 3, 3)]
+
+
 def test_given_itemsets_are_counted_even_if_absent(spark):
     wanted = literal_table(spark, [(["a"],), (["a", "b"],), (["a", "z"],)], "items array<string>")
     counted = itemsets.count_itemsets(items_of(spark, ["ab", "ac", "c"]), wanted)

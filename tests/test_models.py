@@ -128,6 +128,25 @@ def test_cross_validation_shares_folds_and_beats_guessing(spark, medium_data, hi
     assert scores.mean_f1.min() > history.label.mean()
 
 
+def test_the_winner_is_judged_on_held_out_customers_and_beats_guessing(spark, medium_data, history):
+    cells = models.best_model_confusion_matrix(spark, medium_data).toPandas()
+    assert len(cells) == 4 and cells.model.nunique() == 1 and cells.f1.min() > history.label.mean()
+    sizes = cells.groupby("label").n_customers.sum().to_dict()
+    assert sizes == sampling.held_out_quotas(dict(history.label.value_counts()))
+
+
+def test_gains_table_by_hand(spark):
+    scored = [(1, 0, 0.25), (2, 1, 0.5), (3, 0, 0.5), (4, 1, 1.0), (5, 1, 0.0), (6, 1, 0.75)]
+    gains = metrics.gains_table(literal_table(spark, scored, "customer_id int, label int, probability double"), 2)
+    assert rows(gains) == [(1, 3, 3, 0.75, 1.0, 0.75), (2, 3, 1, 0.25, 1 / 3, 1.0)]
+
+
+def test_the_top_bands_reach_more_than_their_share_of_buyers(spark, medium_data, history):
+    gains = models.repurchase_gains(spark, medium_data).toPandas().set_index("band")
+    assert gains.n_customers.sum() == math.ceil(len(history) / 5) and np.ptp(gains.n_customers) <= 1
+    assert gains.cumulative_gain[3] > 0.4 and gains.cumulative_gain[10] == 1
+
+
 def test_recency_is_the_most_important_full_history_feature(spark, small_data):
     importances = models.feature_importances(spark, small_data).toPandas()
     assert sorted(set(importances.model)) == ["decision_tree", "random_forest"]

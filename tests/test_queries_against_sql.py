@@ -11,7 +11,7 @@ from tillwise.sources.exports import HEADER
 QUERIES = {name: query for name, query in available_queries().items() if sql_of(query)}
 
 # All of these rows are made up for the test, and many are deliberately broken.
-ODD_TEXTS = ["", " ", "mug", "MUG ", 'say "hi", twice', "back\\slash", "two\nlines", "é", "é", "～", "😀"]
+ODD_TEXTS = ["", " ", "mug", "MUG ", 'say "hi", twice', "back\\slash", "two\nlines", "é", "e\u0301", "～", "😀"]
 ODD_LINES = [
     *(
         line(f"odd{number}", text, text, customer=7 + number % 3, date=f"11/{number + 1}/2024 18:00")
@@ -96,6 +96,8 @@ def test_query_without_any_sale(spark, data_without_sales, name):
 
 
 @pytest.mark.usefixtures("as_at_scale")
-@pytest.mark.parametrize("name", ["basket_incidence", "segment_pair_rules", "next_purchase_rules", "rfm_quintile_scores"])
+@pytest.mark.parametrize(
+    "name", ["basket_incidence", "segment_pair_rules", "next_purchase_rules", "rfm_quintile_scores"]
+)
 def test_query_without_broadcasts(spark, awkward_data, name):
     assert_matches_sql(QUERIES[name](spark, awkward_data), sql_of(QUERIES[name]), awkward_data)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.support import rows
 from tillwise import scratch
+from tillwise.functions.times import DAYS_OF_EVERY_MONTH
 from tillwise.operators import joins, ranking
 from tillwise.queries import features, ingest
 from tillwise.sources.tables import literal_table
@@ -58,10 +59,10 @@ def test_top_per_group_limits_before_the_shuffle(skewed, capsys):
     assert "row_number(), 3, Partial" in plan_of(ranking.top_per_group(skewed, 3, ["id"], ["key"]), capsys)
 
 
-def test_cleaning_pushes_filters_parses_once_and_never_shuffles(spark, small_data, capsys):
+def test_cleaning_pushes_filters_checks_dates_once_and_never_shuffles(spark, small_data, capsys):
     plan = plan_of(ingest.clean_transactions(spark, small_data), capsys)
     assert "IsNotNull(customer_id)" in plan and "GreaterThan(quantity,0)" in plan
-    assert plan.count("RLIKE") == 1
+    assert plan.count(DAYS_OF_EVERY_MONTH) == 1
     assert "Exchange" not in plan and "Python" not in plan
 
 

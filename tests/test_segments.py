@@ -1,3 +1,5 @@
+from itertools import product
+
 import numpy as np
 import pytest
 
@@ -61,11 +63,22 @@ def test_too_few_distinct_customers_is_an_error(spark):
 
 
 def test_points_that_share_a_grid_cell_can_still_be_told_apart(spark):
-    points = literal_table(spark, [(0.0,), (1e-6,), (1e-6,), (5.0,)], "x double")
+    points = literal_table(spark, [(0.0,), (1e-12,), (1e-12,), (5.0,)], "x double")
     fits = kmeans.fit_kmeans(points, [2, 3, 4])
     assert {k: sorted(fit.sizes) for k, fit in fits.items()} == {2: [1, 3], 3: [1, 1, 2]}
 
 
+def test_a_few_close_points_get_the_best_possible_clusters(spark):
+    points = np.vstack([np.random.default_rng(2).normal(0, 0.01, (7, 2)), [[3, 3]]])
+
+    def cost(clusters):
+        return sum(points[clusters == i].var(axis=0).sum() * (clusters == i).sum() for i in set(clusters))
+
+    best = min(cost(np.array([*clusters, 3])) for clusters in product(range(3), repeat=7))
+    fit = kmeans.fit_kmeans(literal_table(spark, points.tolist(), "x double, y double"), [4])[4]
+    assert fit.costs.sum() == pytest.approx(best)
+
+
 def test_fit_does_not_depend_on_partitioning(spark, monkeypatch):
     monkeypatch.setattr(kmeans, "MAX_CELLS", 300)
     points = literal_table(spark, np.random.default_rng(1).normal(size=(600, 2)).tolist(), "x double, y double")

@@ -43,7 +43,9 @@ def test_active_customers_are_near_the_true_counts(spark, medium_data, sales):
 def test_customers_stay_known_through_a_long_pause(spark):
     lines = clean(spark, [line(date="1/1/2024 9:00"), line(date="3/1/2024 9:00", customer=2)])
     days = {day: rest for day, *rest in rows(sketches.active_customers(lines))}
-    assert [days[date(2024, 1, 30)], days[date(2024, 1, 31)], days[date(2024, 3, 1)]] == [[0, 1, 1], [0, 0, 1], [1, 1, 2]]
+    assert days[date(2024, 1, 30)] == [0, 1, 1]
+    assert days[date(2024, 1, 31)] == [0, 0, 1]
+    assert days[date(2024, 3, 1)] == [1, 1, 2]
 
 
 def test_quantiles_are_real_values_of_nearly_the_right_rank(spark, medium_data):

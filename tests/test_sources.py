@@ -53,7 +53,7 @@ def test_missing_inputs_are_named(spark, tmp_path):
 
 def test_stage_keeps_every_value_and_a_rewrite_leaves_one_copy(spark, tmp_path):
     schema = "first string, id bigint, moment timestamp_ntz, amount decimal(29,4), share double, last string"
-    texts = [None, "NA", "null", "first", "😀漢", "x" * 30_000, *all_texts('a", \\\t\n\r#﻿', 3)]
+    texts = [None, "NA", "null", "first", "😀漢", "x" * 30_000, *all_texts('a", \\\t\n\r#\ufeff', 3)]
     moment = datetime(2024, 3, 31, 1, 30)
     table = [(text, 2**40 + n, moment, Decimal(n) / 10_000, n / 7, text) for n, text in enumerate(texts)]
     folder = str(tmp_path / "stage")
@@ -64,13 +64,20 @@ def test_stage_keeps_every_value_and_a_rewrite_leaves_one_copy(spark, tmp_path):
     assert rows(stages.read_stage(spark, folder, schema)) == rows(expected)
 
 
+def test_a_folder_with_other_files_is_not_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        stages.write_stage(spark.range(1), str(tmp_path))
+    assert (tmp_path / "notes.txt").exists()
+
+
 def test_spreadsheet_is_one_file_with_one_byte_order_mark(spark, tmp_path):
     schema = "id bigint, text string"
     report = literal_table(spark, [(2, 'a "fête", too'), (1, None)], schema)
     stages.write_spreadsheet(report.repartition(2), str(tmp_path / "report"))
 
     [file] = (tmp_path / "report").glob("*.csv")
-    assert file.read_text(encoding="utf-8") == '﻿id,text\n1,\n2,"a ""fête"", too"\n'
+    assert file.read_text(encoding="utf-8") == '\ufeffid,text\n1,\n2,"a ""fête"", too"\n'
     assert rows(stages.read_stage(spark, str(tmp_path / "report"), schema)) == rows(report)
 
 

@@ -52,7 +52,7 @@ def _parser() -> argparse.ArgumentParser:
     analyse.add_argument("output", help="folder for the saved tables")
     analyse.add_argument("--jobs", nargs="+", choices=JOBS, default=JOBS, help="run only these jobs")
     analyse.add_argument("--redo", action="store_true", help="overwrite finished tables instead of resuming")
-    analyse.add_argument("--history-only", action="store_true", help="keep the label window out of the model's features")
+    analyse.add_argument("--history-only", action="store_true", help="keep the label window out of the features")
     analyse.add_argument("--strategy-rules", help="Parquet table of rule_no, keyword and strategy")
     analyse.set_defaults(run=_analyse)
 

@@ -9,21 +9,32 @@ from pyspark.sql import functions as F
 MORNING = (6, 12)
 NIGHT = (18, 24)
 
-# The layout M/d/yyyy H:mm, with nothing before or after it.
-INVOICE_TIME_LAYOUT = r"\A(?:1[0-2]|0?\d)/[0-3]?\d/(?!0000)\d{4} (?:2[0-3]|[01]?\d):[0-5]\d\z"
+# The layout M/d/yyyy H:mm, with nothing before or after it and a slot for the days to accept.
+INVOICE_TIME_LAYOUT = r"\A(?:1[0-2]|0?[1-9])/(?:%s)/(?!0000)\d{4} (?:2[0-3]|[01]?\d):[0-5]\d\z"
+DAYS_OF_EVERY_MONTH = r"1\d|2[0-8]|0?[1-9]"
+DAYS_OF_SOME_MONTHS = "29|30|31"
 
 
-def invoice_time(text: Column, time_format: str | None = None) -> Column:
-    """Parse ``M/d/yyyy H:mm``, or another Spark pattern if given. Anything but a real day and time gives null."""
-    if time_format is not None:
-        instant = F.try_to_timestamp(F.concat(text, F.lit(" Z")), F.lit(f"{time_format} X"))
-        return F.timestamp_add("MICROSECOND", F.unix_micros(instant), wall_clock(datetime(1970, 1, 1)))
-    # Moving the year to the front and casting takes half the time of the general pattern parser.
+def is_invoice_time(text: Column) -> Column:
+    """Whether the whole text is ``M/d/yyyy H:mm`` and names a real day. Only a month's last days need parsing."""
+    is_real_month_end = text.rlike(INVOICE_TIME_LAYOUT % DAYS_OF_SOME_MONTHS) & valid_invoice_time(text).isNotNull()
+    return text.rlike(INVOICE_TIME_LAYOUT % DAYS_OF_EVERY_MONTH) | is_real_month_end
+
+
+def valid_invoice_time(text: Column) -> Column:
+    """Parse text that has passed ``is_invoice_time``, by moving the year to the front and casting."""
     space = F.instr(text, " ")
     year = F.substr(text, space - 4, F.lit(4))
     month_and_day = F.replace(F.left(text, space - 6), F.lit("/"), F.lit("-"))
-    year_first = F.concat(year, F.lit("-"), month_and_day, F.substr(text, space))
-    return F.when(text.rlike(INVOICE_TIME_LAYOUT), year_first.try_cast("timestamp_ntz"))
+    return F.concat(year, F.lit("-"), month_and_day, F.substr(text, space)).try_cast("timestamp_ntz")
+
+
+def invoice_time(text: Column, time_format: str | None = None) -> Column:
+    """Parse ``M/d/yyyy H:mm``, or another Spark pattern if given. Anything but a real day and time gives null."""
+    if time_format is None:
+        return F.when(is_invoice_time(text), valid_invoice_time(text))
+    instant = F.try_to_timestamp(F.concat(text, F.lit(" Z")), F.lit(f"{time_format} X"))
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), wall_clock(datetime(1970, 1, 1)))
 
 
 def wall_clock(moment: datetime | None) -> Column:

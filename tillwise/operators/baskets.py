@@ -1,44 +1,26 @@
-"""Baskets in long form: one row per invoice and item, so that no step depends on the size of a basket."""
+"""Baskets in long form: rows of ``invoice_no`` and ``item``, so that no step depends on the size of a basket."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.times import month_start
 from tillwise.operators.joins import lookup
 from tillwise.operators.ranking import number_rows
 from tillwise.scratch import materialize
 
 
 def basket_lines(clean: DataFrame, item: str = "description", keep: Sequence[str] = ()) -> DataFrame:
-    """The lines that can be in a basket, as ``invoice_no``, ``item`` and the columns to ``keep``."""
-    usable = clean.where(F.col("invoice_no").isNotNull() & F.col(item).isNotNull())
-    return usable.select(*keep, "invoice_no", F.col(item).alias("item"))
-
-
-def basket_items(clean: DataFrame, item: str = "description", by: Sequence[str] = ()) -> DataFrame:
-    """The distinct items of each invoice, compared exactly. With ``by``, each group has baskets of its own."""
-    lines = basket_lines(clean, item, by)
-    for name in by:
+    """The columns to ``keep``, ``invoice_no`` and ``item``, for the lines that have them all. Repeats stay."""
+    lines = clean.select(*keep, "invoice_no", F.col(item).alias("item"))
+    for name in lines.columns:
         lines = lines.where(F.col(name).isNotNull())
-    return lines.distinct()
-
-
-def monthly_basket_items(clean: DataFrame, item: str = "description") -> DataFrame:
-    """Basket items with the ``month`` of their basket's earliest line."""
-    items = materialize(
-        basket_lines(clean, item, ["invoice_ts"])
-        .groupBy("invoice_no", "item")
-        .agg(month_start(F.min("invoice_ts")).alias("month"))
-    )
-    months = items.groupBy("invoice_no").agg(F.min("month").alias("month"))
-    return lookup(items.drop("month"), months, ["invoice_no"])
+    return lines
 
 
-def basket_counts(items: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """``n_baskets`` for each group, or in all."""
-    return items.groupBy(*by).agg(F.count_distinct("invoice_no").alias("n_baskets"))
+def basket_items(clean: DataFrame, item: str = "description") -> DataFrame:
+    """The distinct items of each invoice, compared exactly."""
+    return basket_lines(clean, item).distinct()
 
 
 def basket_arrays(items: DataFrame) -> DataFrame:

@@ -28,6 +28,10 @@ MODELS = (DECISION_TREE, RANDOM_FOREST, LOGISTIC_REGRESSION)
 # Declares both classes, so that a model trained on only one still gives a probability for label 1.
 BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
+FOLD_SCORES = (
+    "model string, fold int, tp bigint, fp bigint, fn bigint, tn bigint, f1 double, mean_f1 double, is_best boolean"
+)
+
 ROWS_PER_PARTITION = 200_000
 MIN_ROWS_PER_PARTITION = 4_000
 PARTITIONS_OF_SMALL_TABLES = 8
@@ -133,11 +137,8 @@ def cross_validate(
     outcomes = dict(zip(trials, run_concurrently(split.sparkSession, (partial(score, *trial) for trial in trials))))
     mean_f1 = {model: math.fsum(outcomes[model, fold].f1 for fold in range(n_folds)) / n_folds for model in models}
     winner = max(models, key=mean_f1.__getitem__)
-    return literal_table(
-        split.sparkSession,
-        [(model, fold, *outcomes[model, fold], mean_f1[model], model == winner) for model, fold in trials],
-        "model string, fold int, tp bigint, fp bigint, fn bigint, tn bigint, f1 double, mean_f1 double, is_best boolean",
-    )
+    rows = [(model, fold, *outcomes[model, fold], mean_f1[model], model == winner) for model, fold in trials]
+    return literal_table(split.sparkSession, rows, FOLD_SCORES)
 
 
 def model_scoreboard(fold_scores: DataFrame) -> DataFrame:

@@ -3,12 +3,15 @@
 Cleaning needs no shuffle and works on streams too. Repeated lines stay, and any extra column passes through.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.columns import computed_once
 from tillwise.functions.numbers import money, ratio_or_zero
-from tillwise.functions.times import invoice_time
+from tillwise.functions.times import invoice_time, is_invoice_time, valid_invoice_time
+from tillwise.operators.dedup import first_copies
 from tillwise.operators.joins import with_group_totals
 from tillwise.scratch import materialize
 from tillwise.sources.tables import literal_table
@@ -32,7 +35,11 @@ def keep_positive_sales(lines: DataFrame) -> DataFrame:
 
 def parse_invoice_time(lines: DataFrame, time_format: str | None = None) -> DataFrame:
     """Put ``invoice_ts`` in the place of the ``invoice_date`` text and drop the lines where it is not valid."""
-    return _with_invoice_ts(lines, time_format).where(F.col("invoice_ts").isNotNull())
+    text = F.col("invoice_date")
+    if time_format is not None:
+        return _with_invoice_ts(lines, computed_once(invoice_time(text, time_format))).dropna(subset=["invoice_ts"])
+    # Testing the text rather than the parsed time lets a job that never uses the time skip the parsing.
+    return _with_invoice_ts(lines.where(is_invoice_time(text)), valid_invoice_time(text))
 
 
 def add_line_amount(lines: DataFrame) -> DataFrame:
@@ -45,11 +52,10 @@ def clean_lines(lines: DataFrame, time_format: str | None = None) -> DataFrame:
     return add_line_amount(parse_invoice_time(keep_positive_sales(drop_anonymous(lines)), time_format))
 
 
-def clean_messages(feed: DataFrame) -> DataFrame:
-    """The clean lines of the till feed, one per ``message_id`` however often and late it is delivered."""
+def clean_messages(feed: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
+    """The clean lines of the till feed, or only these ``columns``, once per ``message_id`` however often it comes."""
     lines = clean_lines(feed)
-    # Redeliveries are exact copies. A stream need only remember ids; a batch is fastest comparing whole rows.
-    return lines.dropDuplicates(["message_id"]) if feed.isStreaming else lines.distinct()
+    return first_copies(lines.select("message_id", *columns) if columns else lines, ["message_id"])
 
 
 def with_outcome(lines: DataFrame) -> DataFrame:
@@ -61,7 +67,8 @@ def with_outcome(lines: DataFrame) -> DataFrame:
         F.col("invoice_ts").isNotNull(),
     )
     failures = [F.when(~test.eqNullSafe(True), reason) for test, reason in zip(tests, OUTCOMES)]
-    return add_line_amount(_with_invoice_ts(lines)).withColumn("outcome", F.coalesce(*failures, F.lit(KEPT)))
+    timed = _with_invoice_ts(lines, computed_once(invoice_time(F.col("invoice_date"))))
+    return add_line_amount(timed).withColumn("outcome", F.coalesce(*failures, F.lit(KEPT)))
 
 
 def cleaning_audit(lines: DataFrame) -> DataFrame:
@@ -100,6 +107,5 @@ def _is_positive(name: str) -> Column:
     return F.col(name) > 0
 
 
-def _with_invoice_ts(lines: DataFrame, time_format: str | None = None) -> DataFrame:
-    parsed = computed_once(invoice_time(F.col("invoice_date"), time_format))
+def _with_invoice_ts(lines: DataFrame, parsed: Column) -> DataFrame:
     return lines.withColumn("invoice_date", parsed).withColumnRenamed("invoice_date", "invoice_ts")

@@ -137,7 +137,7 @@ def rfm_scores(customers: DataFrame, n_grades: int = 5) -> DataFrame:
     by comparison, so the many who share a value are never brought together.
     """
     merits = {"r_score": -F.col("recency"), "f_score": F.col("frequency"), "m_score": F.col("spend")}
-    exact = customers.select("customer_id", *(value.cast("decimal(38,4)").alias(name) for name, value in merits.items()))
+    exact = customers.withColumns({name: merit.cast("decimal(38,4)") for name, merit in merits.items()})
     values = exact.unpivot([], list(merits), "score", "merit").groupBy("score", "merit").count()
     ranked = total_before(values, F.col("count"), "n_worse", order=["merit"], by=["score"])
     grade = floor_div(F.col("n_worse") * n_grades, max(customers.count(), 1)) + 1

@@ -9,7 +9,8 @@ module uses the partition method of Savasere, Omiecinski and Navathe (1995) inst
 3. Spark adds up the chunks' counts. Thanks to the lowered bar nearly every itemset is then either reported by all
    chunks or provably rare. The few others are counted again exactly.
 
-An itemset table has the columns ``items`` (sorted), ``freq`` and ``n_baskets``, after any grouping columns.
+The input is basket lines: ``invoice_no`` and ``item``, never null but possibly repeated. An itemset table has the
+columns ``items`` (sorted), ``freq`` and ``n_baskets``. Both may have grouping columns in front.
 """
 
 import math
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 from tillwise.functions.columns import every_bucket, hash_bucket
 from tillwise.functions.itemsets import REPORT_SEPARATOR, itemset_label, itemset_text
 from tillwise.functions.numbers import ceil_div, count_needed
-from tillwise.operators.baskets import basket_counts
+from tillwise.functions.times import month_start
 from tillwise.operators.bitsets import ItemBits, count_bits
 from tillwise.operators.joins import lookup, with_group_totals
 from tillwise.operators.ranking import top_overall
@@ -38,41 +39,52 @@ OCCURRENCES_PER_CHUNK = 400
 CHUNK_THRESHOLD_SHARE = 0.75
 # The size of a chunk in which given itemsets are only counted.
 BASKETS_PER_CHUNK = 40_000
+# With longer invoices than these, repeated lines are removed before the search.
+MAX_INVOICE_LINES = 20_000
+MAX_MEAN_INVOICE_LINES = 32
 
 ITEMSETS_PER_BATCH = 10_000
 SAMPLING_RESOLUTION = 2**40
 
 
 def frequent_itemsets(
-    items: DataFrame,
+    lines: DataFrame,
     min_support: float = MIN_SUPPORT,
     by: Sequence[str] = (),
     min_count: int = 1,
     max_size: int | None = None,
 ) -> DataFrame:
-    """Every set of items in at least ``min_support`` and ``min_count`` of the baskets, separately per ``by`` group."""
+    """Every set of items in at least ``min_support`` and ``min_count`` of the baskets, separately per ``by`` group.
+
+    ``lines`` is read twice, so materialise it first if it costs more than a scan.
+    """
     if not 0 < min_support <= 1:
         raise ValueError(f"min_support must be above 0 and at most 1, not {min_support}")
-    items = materialize(items)
     needed = count_needed(F.col("n_baskets"), min_support, min_count)
     n_chunks = ceil_div(needed, OCCURRENCES_PER_CHUNK)
     chunk_needed = F.when(n_chunks == 1, needed).otherwise(F.ceil(needed / n_chunks * CHUNK_THRESHOLD_SHARE))
 
-    singles = with_group_totals(items.groupBy(*by, "item").count(), basket_counts(items, by), by)
-    common = singles.where(F.col("count") >= needed).select(
-        *by, "item", "n_baskets", n_chunks.alias("n_chunks"), chunk_needed.alias("chunk_needed")
+    lines = lines.select(*by, "invoice_no", "item")
+    census = _census(lines, by)
+    sizes = census.groupBy(*by).agg(F.count("invoice_no").alias("n_baskets"))
+    common = (
+        with_group_totals(census.where(F.col("item").isNotNull()), sizes, by)
+        .where(F.col("n_lines") >= needed)
+        .select(*by, "item", "n_baskets", n_chunks.alias("n_chunks"), chunk_needed.alias("chunk_needed"))
     )
-    keys = [*by, "n_baskets", "n_chunks", "chunk_needed"]
-    rows = lookup(items.select(*by, "invoice_no", "item"), common, [*by, "item"])
+    rows = lookup(lines, common, [*by, "item"])
+    if _repeats_could_swell_a_chunk(census):
+        rows = rows.distinct()
 
+    reports = _search_chunks(rows, [*by, "n_baskets", "n_chunks", "chunk_needed"], max_size)
     silent_chunks = F.col("n_chunks") - F.col("n_reports")
     highest_possible = F.col("freq") + silent_chunks * (F.col("chunk_needed") - 1)
-    found = materialize(_search_chunks(rows, keys, max_size).where(highest_possible >= needed))
+    found = materialize(reports.where(highest_possible >= needed))
     settled = found.where(silent_chunks == 0).select(*by, "items", "freq", "n_baskets")
     unsettled = found.where(silent_chunks > 0)
     if unsettled.isEmpty():
         return settled
-    recounted = count_itemsets(items, unsettled.select(*by, "items"), by)
+    recounted = count_itemsets(lines, unsettled.select(*by, "items"), by, sizes)
     return materialize(settled.unionByName(recounted.where(F.col("freq") >= needed)))
 
 
@@ -88,26 +100,31 @@ def sampled_frequent_itemsets(
     if n_baskets > sample_baskets:
         draw = hash_bucket(SAMPLING_RESOLUTION, F.lit(seed), "invoice_no")
         lines = lines.where(draw < SAMPLING_RESOLUTION * sample_baskets // n_baskets)
-    return frequent_itemsets(lines.distinct(), min_support)
+    return frequent_itemsets(materialize(lines), min_support)
 
 
-def count_itemsets(items: DataFrame, wanted: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The exact ``freq`` of each ``wanted`` row's ``items`` among the baskets of its group; 0 if none holds them."""
-    items, wanted = materialize(items), materialize(wanted)
-    sizes = materialize(basket_counts(items, by))
+def count_itemsets(
+    lines: DataFrame, wanted: DataFrame, by: Sequence[str] = (), sizes: DataFrame | None = None
+) -> DataFrame:
+    """The exact ``freq`` of each ``wanted`` row's ``items`` among the baskets of its group; 0 if none holds them.
+
+    Passing the groups' ``n_baskets`` as ``sizes``, where they are known, saves a pass over the lines.
+    """
+    if sizes is None:
+        sizes = lines.groupBy(*by).agg(F.count_distinct("invoice_no").alias("n_baskets"))
+    wanted, sizes = materialize(wanted), materialize(sizes)
     n_chunks = F.greatest(ceil_div(F.col("n_baskets"), BASKETS_PER_CHUNK), F.lit(1))
 
-    vocabulary = wanted.select(F.explode("items").alias("item")).distinct()
-    rows = with_group_totals(lookup(items, vocabulary, ["item"], "left_semi"), sizes, by).select(
-        *by, "invoice_no", "item", hash_bucket(n_chunks, "invoice_no").alias("chunk")
-    )
+    relevant = _lines_with_items_of(lines, wanted).select(*by, "invoice_no", "item").distinct()
+    rows = with_group_totals(relevant, sizes, by).withColumn("chunk", hash_bucket(n_chunks, "invoice_no"))
     questions = (
         with_group_totals(wanted.select(*by, "items"), sizes, by)
         .fillna(0, ["n_baskets"])
         .withColumn("chunk", every_bucket(n_chunks))
     )
     answers = (
-        rows.groupBy(*by, "chunk")
+        rows.drop("n_baskets")
+        .groupBy(*by, "chunk")
         .cogroup(questions.groupBy(*by, "chunk"))
         .applyInArrow(_count_in_chunk, f"{questions.schema.toNullable().toDDL()}, freq bigint")
     )
@@ -129,11 +146,13 @@ def support() -> Column:
 
 
 def maximal_itemsets(itemsets: DataFrame) -> DataFrame:
-    """The itemsets that no frequent itemset extends. It is enough to look one item further."""
-    extended = itemsets.select("items", F.explode("items").alias("extra")).select(
-        F.array_remove("items", F.col("extra")).alias("items")
-    )
-    return itemsets.join(extended.distinct(), "items", "left_anti")
+    """The itemsets that no frequent itemset extends."""
+    return _not_extended(itemsets, ["items"])
+
+
+def closed_itemsets(itemsets: DataFrame) -> DataFrame:
+    """The itemsets that lose baskets with any further item. All other counts follow from theirs."""
+    return _not_extended(itemsets, ["items", "freq"])
 
 
 def top_itemsets(itemsets: DataFrame, k: int = 10) -> DataFrame:
@@ -143,12 +162,39 @@ def top_itemsets(itemsets: DataFrame, k: int = 10) -> DataFrame:
     return best.select("position", itemset_label(F.col("text")).alias("short_label"), support())
 
 
-def monthly_support(items: DataFrame, min_support: float = MIN_SUPPORT) -> DataFrame:
-    """Count each overall frequent itemset in every ``month`` that has a basket."""
-    items = materialize(items)
-    months = items.select("month").distinct().agg(F.collect_list("month").alias("months"))
-    itemsets = with_group_totals(frequent_itemsets(items, min_support), months, ())
-    return count_itemsets(items, itemsets.select(F.explode("months").alias("month"), "items"), ["month"])
+def monthly_support(lines: DataFrame, min_support: float = MIN_SUPPORT) -> DataFrame:
+    """Count each overall frequent itemset in every ``month`` that has a basket, dated by its first ``invoice_ts``."""
+    lines = materialize(lines)
+    itemsets = frequent_itemsets(lines, min_support)
+    dated = materialize(lines.groupBy("invoice_no").agg(month_start(F.min("invoice_ts")).alias("month")))
+    sizes = materialize(dated.groupBy("month").agg(F.count("*").alias("n_baskets")))
+    every_month = F.explode(sizes.agg(F.collect_list("month")).scalar())
+    dated_lines = lookup(_lines_with_items_of(lines, itemsets), dated, ["invoice_no"])
+    return count_itemsets(dated_lines, itemsets.select(every_month.alias("month"), "items"), ["month"], sizes)
+
+
+def _not_extended(itemsets: DataFrame, matched_on: list[str]) -> DataFrame:
+    """Drop the itemsets that match another with one item taken out. Looking one item further is enough."""
+    shortened = itemsets.withColumn("extra", F.explode("items")).withColumn(
+        "items", F.array_remove("items", F.col("extra"))
+    )
+    return itemsets.join(shortened.select(*matched_on).distinct(), matched_on, "left_anti")
+
+
+def _census(lines: DataFrame, by: Sequence[str]) -> DataFrame:
+    """``n_lines`` of each item, in rows without an invoice, and of each invoice, in rows without an item."""
+    groups = lines.groupingSets([[*by, "item"], [*by, "invoice_no"]], *by, "item", "invoice_no")
+    return materialize(groups.agg(F.count("*").alias("n_lines")))
+
+
+def _repeats_could_swell_a_chunk(census: DataFrame) -> bool:
+    """Repeated lines don't change a search, so a shuffle to remove them pays only if invoices are long."""
+    longest, mean = census.where(F.col("item").isNull()).agg(F.max("n_lines"), F.avg("n_lines")).first()
+    return longest is not None and (longest > MAX_INVOICE_LINES or mean > MAX_MEAN_INVOICE_LINES)
+
+
+def _lines_with_items_of(lines: DataFrame, itemsets: DataFrame) -> DataFrame:
+    return lookup(lines, itemsets.select(F.explode("items").alias("item")).distinct(), ["item"], "left_semi")
 
 
 def _search_chunks(rows: DataFrame, keys: list[str], max_size: int | None) -> DataFrame:

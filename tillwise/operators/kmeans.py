@@ -29,8 +29,8 @@ MAX_ITERATIONS = 300
 SETTLED_SHARE = 0.001
 
 MAX_CELLS = 4096
-# Cells per standard deviation around the mean. They widen further out, and everywhere if there are too many.
-FINEST_GRID = 32
+# The grids to choose from, in cells per standard deviation around the mean. Cells widen further out.
+RESOLUTIONS = (2**30, 512, 128, 32, 16, 8, 4)
 
 
 @dataclass(frozen=True)
@@ -68,7 +68,10 @@ def fit_kmeans(
 
 
 def refit_kmeans(
-    points: DataFrame, centres: Sequence[Sequence[float]], max_iterations: int = MAX_ITERATIONS, settled_share: float = 0
+    points: DataFrame,
+    centres: Sequence[Sequence[float]],
+    max_iterations: int = MAX_ITERATIONS,
+    settled_share: float = 0,
 ) -> Clustering:
     """Lloyd's iterations from given centres, by default until no point changes cluster. An empty centre stays."""
     [(start, _)] = _scan(points, [np.array(centres, float)])
@@ -118,8 +121,9 @@ def _scan(
             for model, centres in enumerate(models):
                 cluster, distance = _nearest(coordinates, centres)
                 changed = cluster != (_nearest(coordinates, earlier[model])[0] if earlier else cluster)
-                sums = [np.bincount(cluster, values, len(centres)) for values in (None, changed, distance, *coordinates)]
-                rows.append(np.stack([np.full(len(centres), model), np.arange(len(centres)), *sums], dtype=float))
+                k = len(centres)
+                sums = [np.bincount(cluster, values, k) for values in (None, changed, distance, *coordinates)]
+                rows.append(np.stack([np.full(k, model), np.arange(k), *sums], dtype=float))
             yield pa.record_batch(list(np.concatenate(rows, axis=1)), names=fields)
 
     fields = ["model", "cluster", "size", "changed", "cost", *points.columns]
@@ -139,19 +143,25 @@ def _scan(
 
 def _grid_cells(points: DataFrame) -> tuple[DataFrame, int]:
     """The ``weight`` and coordinate sums of each occupied ``cell``, on the finest grid with at most MAX_CELLS."""
-    cell = F.array(*(F.round(F.asinh(name) * FINEST_GRID).cast("int") for name in points.columns))
-    cells = points.withColumns({"cell": cell, "weight": F.lit(1)})
+
+    def cell(resolution: Column | float) -> Column:
+        return F.xxhash64(*(F.floor(F.asinh(name) * resolution + 0.5) for name in points.columns)).alias("cell")
+
+    tried = points.withColumn("resolution", F.explode(F.lit(list(RESOLUTIONS))))
+    estimates = tried.groupBy("resolution").agg(F.approx_count_distinct(cell(F.col("resolution")))).collect()
+    resolution = max((fineness for fineness, n_cells in estimates if n_cells <= MAX_CELLS), default=min(RESOLUTIONS))
+    sums = [F.sum(name).alias(name) for name in points.columns]
     while True:
-        cells = materialize(cells.groupBy("cell").agg(*(F.sum(name).alias(name) for name in ("weight", *points.columns))))
+        cells = materialize(points.groupBy(cell(resolution)).agg(F.count("*").alias("weight"), *sums))
         if (n_cells := cells.count()) <= MAX_CELLS:
             return cells, n_cells
-        cells = cells.withColumn("cell", F.transform("cell", lambda index: F.shiftright(index, 1)))
+        resolution /= 2
 
 
 def _start_centres(cells: DataFrame, columns: list[str], ks: list[int], n_starts: int, seed: int) -> list[np.ndarray]:
     def run_start(table: pa.Table) -> pa.Table:
         start = table["start"][0].as_py()
-        table = table.take(np.lexsort(np.array(table["cell"].to_pylist()).T))
+        table = table.sort_by("cell")
         weights = table["weight"].to_numpy()
         coordinates = np.stack([table[name].to_numpy() for name in columns]) / weights
         seeds = [_seed(coordinates, weights, k, np.random.default_rng([seed, start, k])) for k in ks]

@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwise.functions.numbers import ratio_or_zero
-from tillwise.operators.ranking import total_before
+from tillwise.functions.numbers import floor_div, ratio_or_zero
+from tillwise.operators.ranking import number_rows, total_before
+from tillwise.scratch import materialize
 
 # Each cell of the confusion matrix, as (label, prediction).
 CELLS = {"tp": (1, 1), "fp": (0, 1), "fn": (1, 0), "tn": (0, 0)}
@@ -49,6 +50,26 @@ def area_under_roc(scored: DataFrame, score: Sequence[str], by: Sequence[str] =
     return ranked.groupBy(*by).agg(F.try_divide(wins, pairs).alias("auc"))
 
 
+def gains_table(scored: DataFrame, n_bands: int = 10) -> DataFrame:
+    """Cut customers into equal bands from the highest ``probability`` down, and compare forecast and outcome.
+
+    ``cumulative_gain`` is the share of all repurchasers that a campaign to this band and those before it reaches.
+    """
+    scored = materialize(scored.select("customer_id", "label", "probability", (-F.col("probability")).alias("doubt")))
+    ranked = number_rows(scored, "place", order=["doubt", "customer_id"])
+    band = (floor_div(F.col("place") * n_bands, max(scored.count(), 1)) + 1).cast("int")
+    bands = ranked.groupBy(band.alias("band")).agg(
+        F.count("*").alias("n_customers"),
+        F.sum("label").alias("n_repurchased"),
+        F.avg("probability").alias("mean_probability"),
+        F.avg("label").alias("repurchase_rate"),
+    )
+    up_to = Window.orderBy("band")
+    everyone = up_to.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    reached = F.try_divide(F.sum("n_repurchased").over(up_to), F.sum("n_repurchased").over(everyone))
+    return bands.withColumn("cumulative_gain", reached)
+
+
 def recency_thresholds(labelled: DataFrame) -> DataFrame:
     """Score the forecast "recency at most ``threshold``" for every recency that occurs, and mark the best F1."""
     # From here on there is one row per day of history, whatever the number of customers.

@@ -16,6 +16,20 @@ def product_features(clean: DataFrame) -> DataFrame:
     )
 
 
+def product_repurchase_rates(clean: DataFrame) -> DataFrame:
+    """Per stock code: its buyers, and the share of them who have it on more than one invoice."""
+    buyers = (
+        clean.where(F.col("stock_code").isNotNull())
+        .groupBy("stock_code", "customer_id")
+        .agg((F.count_distinct("invoice_no") > 1).alias("came_back"))
+    )
+    return (
+        buyers.groupBy("stock_code")
+        .agg(F.count("*").alias("n_buyers"), F.count_if("came_back").alias("n_repeat_buyers"))
+        .withColumn("repurchase_rate", F.col("n_repeat_buyers") / F.col("n_buyers"))
+    )
+
+
 def description_conflicts(clean: DataFrame) -> DataFrame:
     """Stock codes sold under several descriptions, with the most used one and its share of the lines."""
     usage = (

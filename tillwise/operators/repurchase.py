@@ -59,9 +59,8 @@ def leakage_audit(clean: DataFrame) -> DataFrame:
         )
         for name in FEATURES
     ]
-    stacked = [
-        table.select(F.lit(setup).alias("setup"), "label", F.inline(F.array(*values))) for setup, table in setups.items()
-    ]
+    long_form = F.inline(F.array(*values))
+    stacked = [table.select(F.lit(setup).alias("setup"), "label", long_form) for setup, table in setups.items()]
     scores = area_under_roc(reduce(DataFrame.unionByName, stacked), ["value", "exact_value"], ["setup", "feature"])
     rows = [(setup, feature) for setup in setups for feature in FEATURES]
     grid = literal_table(clean.sparkSession, rows, "setup string, feature string")
@@ -112,6 +111,6 @@ def _period_examples(clean: DataFrame, starts: dict[int, datetime | None]) -> Da
     """Per period from 1 on: each earlier customer's features at its start, and whether they bought during it."""
     starts_passed = sum((F.col("invoice_ts") >= wall_clock(start)).cast("int") for start in starts.values())
     snapshots = customer_snapshots(clean, starts_passed, quiet_periods=True)
-    following_period = (max(starts) - F.col("period")).alias("period")
-    examples = snapshots.select(following_period, "customer_id", *FEATURES, F.col("buys_next").cast("int").alias("label"))
-    return examples.where(F.col("period") >= 1)
+    # Snapshots count forwards in time; each takes the backward number of the period that follows it.
+    examples = snapshots.withColumns({"period": max(starts) - F.col("period"), "label": F.col("buys_next").cast("int")})
+    return examples.where(F.col("period") >= 1).select("period", "customer_id", *FEATURES, "label")

@@ -56,6 +56,22 @@ def association_rules(
     )
 
 
+def with_interest_measures(rules: DataFrame) -> DataFrame:
+    """Add measures that, unlike confidence, are not flattered by a consequent that everybody buys anyway.
+
+    ``leverage`` is the support above that of independent sides. ``conviction`` is how many times more often the rule
+    would fail if they were independent; null if it never fails. ``kulczynski`` averages the confidence both ways.
+    """
+    antecedent_share, consequent_share = (F.col(f"{side}_freq") / F.col("n_baskets") for side in SIDES)
+    return rules.withColumns(
+        {
+            "leverage": F.col("support") - antecedent_share * consequent_share,
+            "conviction": F.try_divide(1 - consequent_share, 1 - F.col("confidence")),
+            "kulczynski": (F.col("confidence") + F.col("freq") / F.col("consequent_freq")) / 2,
+        }
+    )
+
+
 def with_text_sides(rules: DataFrame) -> DataFrame:
     """Show both sides as text instead of arrays."""
     return rules.withColumns({side: itemset_text(side) for side in SIDES})
@@ -129,9 +145,9 @@ def threshold_sweep(
     return rows.agg(F.array(*cells).alias("cells")).select(F.inline("cells"))
 
 
-def check_rules(itemsets: DataFrame, later_items: DataFrame, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
+def check_rules(itemsets: DataFrame, later_lines: DataFrame, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
     """The rules of ``itemsets``, with how often they apply (``late_matches``) and hold (``late_hits``) later on."""
-    later = sized(materialize(count_itemsets(later_items, itemsets.select("items")).select("items", "freq")))
+    later = sized(materialize(count_itemsets(later_lines, itemsets.select("items")).select("items", "freq")))
     return (
         association_rules(itemsets, min_confidence)
         .join(later.toDF("antecedent", "late_matches"), "antecedent")

@@ -12,7 +12,7 @@ from tillwise.operators.joins import lookup
 from tillwise.operators.ranking import top_per_group
 from tillwise.operators.rules import MIN_CONFIDENCE, association_rules
 from tillwise.operators.scaling import RFM_Z
-from tillwise.scratch import small_rows
+from tillwise.scratch import materialize, small_rows
 
 SEGMENT = ("cluster_id", "segment")
 
@@ -102,8 +102,8 @@ def segment_pair_rules(
     clean: DataFrame, segments: DataFrame, min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE
 ) -> DataFrame:
     """One-to-one association rules within the baskets of each segment."""
-    items = _with_cluster(basket_lines(clean, keep=["customer_id"]), segments).drop("customer_id").distinct()
-    itemsets = frequent_itemsets(items, min_support, by=["cluster_id"], max_size=2)
+    lines = materialize(_with_cluster(basket_lines(clean, keep=["customer_id"]), segments).drop("customer_id"))
+    itemsets = frequent_itemsets(lines, min_support, by=["cluster_id"], max_size=2)
     return association_rules(itemsets, min_confidence, by=["cluster_id"])
 
 

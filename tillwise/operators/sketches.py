@@ -67,7 +67,10 @@ def active_customers(clean: DataFrame, window_days: int = LABEL_WINDOW_DAYS) ->
 
 
 def feature_quantiles(
-    customers: DataFrame, features: Sequence[str] = RFM, percentiles: Sequence[int] = PERCENTILES, accuracy: int = 10_000
+    customers: DataFrame,
+    features: Sequence[str] = RFM,
+    percentiles: Sequence[int] = PERCENTILES,
+    accuracy: int = 10_000,
 ) -> DataFrame:
     """For each feature and percentile, a value that some customer has, off in rank by at most 1 / ``accuracy``."""
     shares = [percentile / 100 for percentile in percentiles]

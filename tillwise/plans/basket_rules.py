@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.operators.baskets import basket_items
+from tillwise.operators.baskets import basket_lines
 from tillwise.operators.itemsets import MIN_SUPPORT, frequent_itemsets, support, top_itemsets
 from tillwise.operators.rules import MIN_CONFIDENCE, association_rules, top_rules
 from tillwise.plans.feature_build import clean_exports
@@ -22,7 +22,7 @@ def run_basket_rules(
     """Mine the saved clean lines. If there are none yet, first clean and save those of ``exports_folder``."""
     if exports_folder is not None and not workspace.has("clean_lines"):
         workspace.save("clean_lines", clean_exports(workspace, exports_folder))
-    itemsets = frequent_itemsets(basket_items(workspace.load("clean_lines")), min_support)
+    itemsets = frequent_itemsets(materialize(basket_lines(workspace.load("clean_lines"))), min_support)
     save_itemsets(workspace, itemsets)
     rules = association_rules(itemsets, min_confidence)
     return workspace.report({"top_rules": top_rules(rules), "top_itemsets": top_itemsets(itemsets)})

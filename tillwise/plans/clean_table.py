@@ -40,13 +40,10 @@ def quarantine_records(records: DataFrame, clean_folder: str, quarantine_folder:
         storage.write_parquet(df, folder)
         return storage.read_parquet(spark, folder, "line_id bigint").count()
 
+    accepted = judged.where(~is_rejected).drop("reason", "record")
+    rejected = judged.where(is_rejected).select("line_id", "file_name", "reason", "record")
     n_read, n_clean, n_rejected = run_concurrently(
-        spark,
-        [
-            judged.count,
-            lambda: save(judged.where(~is_rejected).drop("reason", "record"), clean_folder),
-            lambda: save(judged.where(is_rejected).select("line_id", "file_name", "reason", "record"), quarantine_folder),
-        ],
+        spark, [judged.count, lambda: save(accepted, clean_folder), lambda: save(rejected, quarantine_folder)]
     )
     if n_clean + n_rejected != n_read:
         raise RuntimeError(f"Read {n_read} records but saved {n_clean} clean and {n_rejected} rejected ones")
@@ -56,7 +53,7 @@ def quarantine_records(records: DataFrame, clean_folder: str, quarantine_folder:
 def save_by_month(clean: DataFrame, folder: str) -> None:
     """Start a table with one folder per month. Lines of the history have no ``message_id``."""
     lines = _with_month(clean.withColumn("message_id", F.lit(None).cast("bigint")))
-    storage.write_parquet(lines.hint("rebalance", "month"), folder, ["month"])
+    storage.write_parquet(lines, folder, ["month"])
 
 
 def read_by_month(spark: SparkSession, folder: str) -> DataFrame:

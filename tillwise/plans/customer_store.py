@@ -41,7 +41,7 @@ class CustomerStore:
         """Start the store from the clean history, unless that has been done."""
         if not self.has_history():
             purchases = materialize(_purchase_totals(clean).withColumn("is_new", F.col("invoice_no").isNotNull()))
-            self.purchases.replace(0, purchases.where("is_new").select(*PURCHASE))
+            self.purchases.replace(0, purchases.where("is_new").select(*PURCHASE).sortWithinPartitions("invoice_no"))
             self.totals.replace(0, _add_up(_as_totals(purchases, from_feed=False)))
 
     def upsert(self, feed: DataFrame) -> None:
@@ -49,10 +49,10 @@ class CustomerStore:
         if not self.has_history():
             raise MissingInputError(f"{self.folder} holds no history to update")
         batch_id = self.totals.last_batch() + 1
-        lines = _marked_new(clean_messages(feed), self.messages.read(before=batch_id)).where("is_new")
+        lines = _marked_new(clean_messages(feed), self.messages.read(before=batch_id), "message_id").where("is_new")
         if lines.isEmpty():
             return
-        purchases = _marked_new(_purchase_totals(lines), self.purchases.read(before=batch_id))
+        purchases = _marked_new(_purchase_totals(lines), self.purchases.read(before=batch_id), "invoice_no")
         changes, _, _ = run_concurrently(
             self.spark,
             [
@@ -74,13 +74,17 @@ class CustomerStore:
         return with_features(self.totals.read()).withColumn("source", source)
 
 
-def _marked_new(rows: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Add ``is_new`` to rows that are unique in the ledger's columns: they are all filled and not in the ledger yet."""
+def _marked_new(rows: DataFrame, ledger: DataFrame, serial: str) -> DataFrame:
+    """Add ``is_new`` to rows that are unique in the ledger's columns: they have a ``serial`` and are not in it yet.
+
+    Serial numbers mostly rise with time, so their range lets the scan skip old pages. What is left of the ledger is
+    narrowed to the batch before anything is shuffled.
+    """
     rows, key = materialize(rows), ledger.columns
-    # Narrowing the ledger to the batch first means that it is only scanned, not shuffled, while batches are small.
-    known = ledger.join(sized(rows.select(*key)), key, "left_semi").withColumn("is_new", F.lit(False))
-    is_filled = F.forall(F.array(*(F.col(name).isNotNull() for name in key)), lambda filled: filled)
-    return materialize(rows.join(known.hint("merge"), key, "left").withColumn("is_new", F.coalesce("is_new", is_filled)))
+    nearby = ledger.where(F.col(serial).between(*rows.agg(F.min(serial), F.max(serial)).first()))
+    known = nearby.join(sized(rows.select(*key)), key, "left_semi").withColumn("is_new", F.lit(False))
+    marked = rows.join(known.hint("merge"), key, "left")
+    return materialize(marked.withColumn("is_new", F.coalesce("is_new", F.col(serial).isNotNull())))
 
 
 def _purchase_totals(clean: DataFrame) -> DataFrame:

@@ -12,11 +12,11 @@ from tillwise.sources import storage
 
 
 def train_model(history: DataFrame, model_folder: str, model: str = LOGISTIC_REGRESSION) -> None:
-    """Fit a model on a table from ``labelled_history`` and save it."""
+    """Fit a model on a table from ``labelled_history`` and save it in a new folder."""
     fitted = fit_classifier(history, FEATURES, model)
     if fitted is None:
         raise ValueError("There is nothing to train on: no customer bought before the label window")
-    fitted.write().overwrite().save(model_folder)
+    fitted.save(model_folder)
 
 
 def score_customers(features: DataFrame, model_folder: str, scores_folder: str) -> DataFrame:

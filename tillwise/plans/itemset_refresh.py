@@ -23,21 +23,25 @@ class ItemsetStore:
         """The itemsets that were frequent at the last build or refresh."""
         return self.table.read()
 
-    def build(self, items: DataFrame) -> None:
-        """Mine basket items and save the result."""
-        self._replace(frequent_itemsets(items, self.min_support))
+    def build(self, lines: DataFrame) -> None:
+        """Mine basket lines and save the result."""
+        self._replace(frequent_itemsets(lines, self.min_support))
 
-    def refresh(self, old_items: DataFrame, new_items: DataFrame) -> DataFrame:
-        """Replace the itemsets of ``old_items`` by those of both inputs, and tell which were kept, added or dropped.
+    def refresh(self, old_lines: DataFrame, new_lines: DataFrame) -> DataFrame:
+        """Replace the itemsets of ``old_lines`` by those of both inputs, and tell which were kept, added or dropped.
 
         The result has true counts before and after, also below the threshold. The two differ only by what the
         baskets with new lines gained, so only those are counted a second time.
         """
-        old_items, new_items = materialize(old_items), materialize(new_items)
-        touched = new_items.select("invoice_no").distinct()
-        touched_before = materialize(lookup(old_items, touched, ["invoice_no"], "left_semi"))
-        additions = materialize(new_items.join(touched_before.hint("merge"), ["invoice_no", "item"], "left_anti"))
-        current = frequent_itemsets(old_items.unionByName(additions), self.min_support)
+        new_lines = materialize(new_lines)
+        touched = new_lines.select("invoice_no").distinct()
+        touched_before, current = run_concurrently(
+            self.spark,
+            [
+                lambda: materialize(lookup(old_lines, touched, ["invoice_no"], "left_semi")),
+                lambda: frequent_itemsets(old_lines.unionByName(new_lines), self.min_support),
+            ],
+        )
 
         old, new = F.col("old_freq"), F.col("new_freq")
         compared = materialize(_counts(self.read(), "old_freq").join(_counts(current, "new_freq"), "items", "full"))
@@ -46,7 +50,7 @@ class ItemsetStore:
             self.spark,
             [
                 lambda: _counts(count_itemsets(touched_before, moved), "before"),
-                lambda: _counts(count_itemsets(touched_before.unionByName(additions), moved), "after"),
+                lambda: _counts(count_itemsets(touched_before.unionByName(new_lines), moved), "after"),
             ],
         )
         gain = F.col("after") - F.col("before")

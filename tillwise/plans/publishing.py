@@ -20,8 +20,7 @@ def backfill_monthly_rfm(clean: DataFrame, folder: str, months: Collection[date]
         snapshots = monthly_rfm(seen).where(F.col("month").isin(list(months)))
     else:
         snapshots = monthly_rfm(clean)
-    writer = snapshots.hint("rebalance", "month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy("month").parquet(folder)
+    snapshots.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(folder)
 
 
 def read_monthly_rfm(spark: SparkSession, folder: str) -> DataFrame:

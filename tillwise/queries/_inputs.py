@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.operators.baskets import basket_items
+from tillwise.operators.baskets import basket_lines
 from tillwise.operators.cleaning import clean_lines
 from tillwise.operators.customers import customer_rfm
 from tillwise.operators.itemsets import MIN_SUPPORT, frequent_itemsets
@@ -20,7 +20,7 @@ def history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_itemsets(spark: SparkSession, data_dir: str, min_support: float = MIN_SUPPORT) -> DataFrame:
     """The frequent sets of descriptions in the history's baskets."""
-    return frequent_itemsets(basket_items(history(spark, data_dir)), min_support)
+    return frequent_itemsets(basket_lines(history(spark, data_dir)), min_support)
 
 
 def given_segments(spark: SparkSession, data_dir: str, customers: DataFrame | None = None) -> DataFrame:

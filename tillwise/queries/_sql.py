@@ -158,7 +158,8 @@ STRATEGY = "(SELECT arg_min(strategy, rule_no) FROM strategy_rules WHERE contain
 
 EXPORT_RECORDS = r"""decoded AS (
     SELECT line_id, file_name, coalesce(array_to_string(
-        list_transform(regexp_extract_all(hex(raw_line), '..'), lambda byte: chr(('0x' || byte)::INT)), ''), '') AS record
+        list_transform(regexp_extract_all(hex(raw_line), '..'), lambda byte: chr(('0x' || byte)::INT)), ''
+    ), '') AS record
     FROM invoice_exports
 ), split_up AS (
     SELECT *, list_transform(

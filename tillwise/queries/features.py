@@ -52,6 +52,21 @@ FROM clean WHERE stock_code IS NOT NULL GROUP BY stock_code
 """
 
 
+def product_repurchase_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which products bring their buyers back: the share who bought each on more than one invoice."""
+    return products.product_repurchase_rates(history(spark, data_dir))
+
+
+PRODUCT_REPURCHASE_RATES_SQL = f"""
+WITH {sql.CLEAN}, buyers AS (
+    SELECT stock_code, min(invoice_no) <> max(invoice_no) AS came_back FROM clean
+    WHERE stock_code IS NOT NULL GROUP BY stock_code, customer_id)
+SELECT stock_code, count(*) AS n_buyers, count(*) FILTER (came_back) AS n_repeat_buyers,
+    n_repeat_buyers / n_buyers AS repurchase_rate
+FROM buyers GROUP BY stock_code
+"""
+
+
 def description_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products sold under several descriptions, which basket mining takes for different goods."""
     return products.description_conflicts(history(spark, data_dir))

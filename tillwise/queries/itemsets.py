@@ -63,6 +63,20 @@ WHERE NOT EXISTS (SELECT 1 FROM itemsets big WHERE big.n_items > small.n_items A
 """
 
 
+def closed_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The frequent itemsets without those that only ever occur as part of a larger one."""
+    return _shown(itemsets.closed_itemsets(history_itemsets(spark, data_dir)))
+
+
+CLOSED_ITEMSETS_SQL = f"""
+WITH RECURSIVE {sql.ITEMSETS}
+SELECT itemset, n_items, freq, support FROM itemsets small
+WHERE NOT EXISTS (
+    SELECT 1 FROM itemsets big
+    WHERE big.freq = small.freq AND big.n_items > small.n_items AND list_has_all(big.items, small.items))
+"""
+
+
 def top_itemsets_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best-supported itemsets with labels short enough for a heat map."""
     return itemsets.top_itemsets(history_itemsets(spark, data_dir))
@@ -78,8 +92,8 @@ FROM itemsets QUALIFY position <= 10
 
 def country_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The frequent itemsets of every country, each judged against its own baskets, all in one run."""
-    items = baskets.basket_items(history(spark, data_dir), by=["country"])
-    mined = itemsets.frequent_itemsets(items, by=["country"], min_count=MIN_BASKETS_PER_COUNTRY)
+    lines = baskets.basket_lines(history(spark, data_dir), keep=["country"])
+    mined = itemsets.frequent_itemsets(lines, by=["country"], min_count=MIN_BASKETS_PER_COUNTRY)
     return mined.select("country", itemset_text("items").alias("itemset"), "freq", itemsets.support())
 
 
@@ -92,7 +106,7 @@ SELECT grp AS country, itemset, freq, support FROM itemsets
 
 def monthly_itemset_support(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each frequent itemset's support month by month, which shows seasonal combinations."""
-    monthly = itemsets.monthly_support(baskets.monthly_basket_items(history(spark, data_dir)))
+    monthly = itemsets.monthly_support(baskets.basket_lines(history(spark, data_dir), keep=["invoice_ts"]))
     return monthly.select(itemset_text("items").alias("itemset"), "month", "freq", itemsets.support())
 
 

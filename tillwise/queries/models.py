@@ -5,8 +5,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.operators import classifiers, repurchase
-from tillwise.operators.classifiers import DECISION_TREE, RANDOM_FOREST
+from tillwise.operators import classifiers, metrics, repurchase
+from tillwise.operators.classifiers import DECISION_TREE, LOGISTIC_REGRESSION, RANDOM_FOREST
 from tillwise.operators.cleaning import clean_lines
 from tillwise.operators.customers import FEATURES, labelled_customers, labelled_history, latest_time
 from tillwise.operators.repurchase import MODEL_FEATURES
@@ -39,6 +39,19 @@ def model_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return classifiers.cross_validate(stratified_split(history_model_table(spark, data_dir)), FEATURES)
 
 
+def best_model_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the cross-validation's winner, refitted on leak-free features, does on the held-out customers."""
+    split = stratified_split(history_model_table(spark, data_dir))
+    winner = classifiers.best_model(classifiers.cross_validate(split, FEATURES))
+    held_out = classifiers.fit_and_predict(split, FEATURES, winner).where("held_out")
+    return metrics.confusion_matrix(held_out).select(F.lit(winner).alias("model"), "*")
+
+
+def repurchase_gains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out customers in tenths by predicted chance, to check the probabilities and to size a campaign."""
+    return metrics.gains_table(_scored(spark, data_dir, LOGISTIC_REGRESSION).where("held_out"))
+
+
 def feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seven full-history features ranked by Gini importance, in the tree and in the forest."""
     training = stratified_split(repurchase_model_table(spark, data_dir)).where(~F.col("held_out"))

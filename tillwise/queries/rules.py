@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.times import wall_clock
 from tillwise.operators import rules
-from tillwise.operators.baskets import basket_items
+from tillwise.operators.baskets import basket_lines
 from tillwise.operators.customers import label_cutoff, latest_time
 from tillwise.operators.itemsets import frequent_itemsets
 from tillwise.operators.joins import lookup
@@ -13,6 +13,7 @@ from tillwise.operators.recommend import offer_rules, recommend
 from tillwise.operators.rules import SIDES, with_text_sides
 from tillwise.queries import _sql as sql
 from tillwise.queries._inputs import history, history_itemsets
+from tillwise.scratch import materialize
 from tillwise.sources.tables import read_table
 
 RULE_COLUMNS = (*SIDES, "freq", "support", "confidence", "lift")
@@ -29,6 +30,21 @@ def association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 ASSOCIATION_RULES_SQL = f"WITH RECURSIVE {sql.RULES} SELECT {', '.join(RULE_COLUMNS)} FROM rules"
 
 
+def rule_interest_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each rule's leverage, conviction and two-way confidence, to tell real links from mere best sellers."""
+    measured = rules.with_interest_measures(rules.association_rules(history_itemsets(spark, data_dir)))
+    return with_text_sides(measured).select(*SIDES, "leverage", "conviction", "kulczynski")
+
+
+RULE_INTEREST_MEASURES_SQL = f"""
+WITH RECURSIVE {sql.RULES}
+SELECT antecedent, consequent, support - support / lift AS leverage,
+    antecedent_freq * (1 - consequent_freq / n_baskets) / nullif(antecedent_freq - freq, 0) AS conviction,
+    (freq / antecedent_freq + freq / consequent_freq) / 2 AS kulczynski
+FROM rules
+"""
+
+
 def top_rules_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five most confident rules, numbered and formatted for a report."""
     return rules.top_rules(rules.association_rules(history_itemsets(spark, data_dir)))
@@ -111,8 +127,8 @@ def rule_holdout_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rules mined from the sales before the last 30 days, with how they fared in those days."""
     clean = history(spark, data_dir)
     is_early = F.col("invoice_ts") < label_cutoff(wall_clock(latest_time(clean)))
-    early_itemsets = frequent_itemsets(basket_items(clean.where(is_early)))
-    checked = rules.check_rules(early_itemsets, basket_items(clean.where(~is_early)))
+    early_itemsets = frequent_itemsets(basket_lines(clean.where(is_early)))
+    checked = rules.check_rules(early_itemsets, materialize(basket_lines(clean.where(~is_early))))
     return with_text_sides(checked).select(
         *SIDES, F.col("confidence").alias("early_confidence"), "late_matches", "late_hits", "late_confidence"
     )
@@ -145,5 +161,5 @@ SELECT customer_id, position, item AS description, confidence FROM offers WHERE
 def _catalog_rules(spark: SparkSession, data_dir: str, attribute: str) -> DataFrame:
     catalog = read_table(spark, data_dir, "product_catalog").select("stock_code", attribute)
     lines = lookup(history(spark, data_dir).select("invoice_no", "stock_code"), catalog, ["stock_code"])
-    found = rules.association_rules(frequent_itemsets(basket_items(lines, attribute)))
+    found = rules.association_rules(frequent_itemsets(basket_lines(lines, attribute)))
     return with_text_sides(found).select(*RULE_COLUMNS)

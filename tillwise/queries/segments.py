@@ -134,7 +134,8 @@ def segment_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SEGMENT_TOP_PRODUCTS_SQL = f"""
 WITH {sql.SEGMENTS}
-SELECT cluster_id, row_number() OVER (PARTITION BY cluster_id ORDER BY sum(total_amount) DESC, stock_code)::INT AS position,
+SELECT cluster_id,
+    row_number() OVER (PARTITION BY cluster_id ORDER BY sum(total_amount) DESC, stock_code)::INT AS position,
     stock_code, brand, sum(total_amount)::DOUBLE AS amount, count(DISTINCT customer_id) AS n_buyers
 FROM clean JOIN segments USING (customer_id) LEFT JOIN product_catalog USING (stock_code)
 WHERE stock_code IS NOT NULL GROUP BY cluster_id, stock_code, brand QUALIFY position <= 10

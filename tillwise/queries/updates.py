@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.itemsets import itemset_text
 from tillwise.functions.times import wall_clock
-from tillwise.operators.baskets import basket_items
+from tillwise.operators.baskets import basket_lines
 from tillwise.operators.cleaning import clean_lines
 from tillwise.operators.customers import FEATURES
 from tillwise.plans import clean_table
@@ -57,9 +57,9 @@ FROM customers
 def itemset_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which frequent itemsets the feed keeps, adds and drops, with their true counts before and after."""
     store = ItemsetStore(spark, new_folder(spark, "itemsets"))
-    old_items = materialize(basket_items(history(spark, data_dir)))
-    store.build(old_items)
-    changes = store.refresh(old_items, basket_items(clean_lines(read_table(spark, data_dir, "invoice_feed"))))
+    old_lines = materialize(basket_lines(history(spark, data_dir)))
+    store.build(old_lines)
+    changes = store.refresh(old_lines, basket_lines(clean_lines(read_table(spark, data_dir, "invoice_feed"))))
     return changes.select(itemset_text("items").alias("itemset"), "status", "old_freq", "new_freq")
 
 

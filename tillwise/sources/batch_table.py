@@ -15,9 +15,9 @@ MAX_PENDING_CHANGES = 16
 class BatchTable:
     """A table made of ``whole/batch=N`` and ``changes/batch=N`` folders.
 
-    A batch writes only its own folder, and readers ignore a folder until it is finished. So a batch that stops
-    halfway leaves the previous table intact, and writing the same batch again doubles nothing. Folders older
-    than the newest whole table are no longer read and are left to the storage's retention rules.
+    A batch writes only its own folder, and readers ignore that folder until it is finished. So a batch that stops
+    halfway leaves the previous table intact. It must be written again before the next one, which doubles nothing.
+    Folders older than the newest whole table are no longer read and are left to the storage's retention rules.
     """
 
     def __init__(self, spark: SparkSession, folder: str, schema: str, key: Sequence[str] = ()):
@@ -67,12 +67,11 @@ class BatchTable:
 
     def _finished(self, kind: str, before: int | None) -> list[int]:
         names = storage.child_names(self.spark, f"{self.folder}/{kind}")
-        started = sorted(int(name.removeprefix("batch=")) for name in names if name.startswith("batch="))
-        return [
-            batch_id
-            for batch_id in started
-            if (before is None or batch_id < before) and storage.is_finished(self.spark, self._path(kind, batch_id))
-        ]
+        numbers = (int(name.removeprefix("batch=")) for name in names if name.startswith("batch="))
+        started = sorted(batch_id for batch_id in numbers if before is None or batch_id < before)
+        if started and not storage.is_finished(self.spark, self._path(kind, started[-1])):
+            started.pop()
+        return started
 
     def _scan(self, kind: str, batch_ids: list[int]) -> DataFrame:
         reader = self.spark.read.schema(f"{self.schema}, batch bigint").option("basePath", f"{self.folder}/{kind}")

@@ -21,7 +21,7 @@ CSV_OPTIONS = {
 
 def write_stage(df: DataFrame, folder: str) -> None:
     """Replace a folder of CSV files with headers. Every value survives, except that empty text becomes null."""
-    storage.replacing_writer(df).options(**CSV_OPTIONS).csv(folder)
+    storage.replacing_writer(df, folder).options(**CSV_OPTIONS).csv(folder)
 
 
 def read_stage(spark: SparkSession, folder: str, schema: str) -> DataFrame:

@@ -1,11 +1,15 @@
 """Folders on any Hadoop-compatible file system, and the marker that says a write has finished."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 FINISHED_MARKER = "_SUCCESS"
 
+# What Spark puts in a table's folder: part files, partition folders, its markers and their checksums.
+TABLE_ENTRY = re.compile(r"part-.+|\w+=.*|_SUCCESS|_temporary|\.spark-staging-.+|\..+\.crc")
+
 
 class MissingInputError(FileNotFoundError):
     """An input does not exist, or the job that writes it has not finished."""
@@ -22,6 +26,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of everything in a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
     file_system, location = _locate(spark, folder)
@@ -48,14 +58,20 @@ def require_finished(spark: SparkSession, folder: str) -> None:
         raise MissingInputError(f"{folder} is only partly written; run the job that makes it again")
 
 
-def replacing_writer(df: DataFrame) -> DataFrameWriter:
-    """A writer that replaces its table and marks it finished, even where the cluster turns markers off."""
+def replacing_writer(df: DataFrame, folder: str) -> DataFrameWriter:
+    """A writer that replaces the table in ``folder`` and marks it finished, even if the cluster turns markers off.
+
+    A folder that holds anything but an earlier table is refused, so a mistyped path cannot cost anyone their files.
+    """
+    for name in child_names(df.sparkSession, folder):
+        if not TABLE_ENTRY.fullmatch(name):
+            raise FileExistsError(f"Not replacing {folder}: {name} is not part of a table")
     return df.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
 
 
 def write_parquet(df: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
     """Replace a Parquet table."""
-    replacing_writer(df).partitionBy(*partition_by).parquet(folder)
+    replacing_writer(df, folder).partitionBy(*partition_by).parquet(folder)
 
 
 def read_parquet(spark: SparkSession, folder: str, schema: str) -> DataFrame:

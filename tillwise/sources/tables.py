@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from tillwise import schemas
 from tillwise.session import tune
+from tillwise.sources import storage
 
 TABLE_SCHEMAS = {
     "invoice_lines": schemas.INVOICE_LINES,
@@ -20,6 +21,8 @@ TABLE_SCHEMAS = {
 }
 
 FEED_FILES_PER_BATCH = 256
+# A Parquet table up to this size may well be a single row group, which only one task can read.
+SMALL_TABLE_BYTES = 16 * 2**20
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -32,6 +35,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return tune(spark).read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def read_table_spread(spark: SparkSession, data_dir: str, name: str, key: str) -> DataFrame:
+    """Read a table for costly work on each row. A small one is first spread over all cores by its unique ``key``."""
+    table = read_table(spark, data_dir, name)
+    if storage.size_in_bytes(spark, table_path(data_dir, name)) > SMALL_TABLE_BYTES:
+        return table
+    return table.repartition(spark.sparkContext.defaultParallelism, key)
+
+
 def stream_feed(spark: SparkSession, path: str, files_per_batch: int = FEED_FILES_PER_BATCH) -> DataFrame:
     """Follow the till feed as Parquet files arrive at ``path``."""
     # A file stream accepts a single file only when it is named by a pattern.

@@ -6,8 +6,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tillwise import schemas
 from tillwise.functions.numbers import count_needed
-from tillwise.operators.baskets import basket_items, basket_lines
+from tillwise.operators.baskets import basket_lines
 from tillwise.operators.cleaning import clean_lines
+from tillwise.operators.dedup import first_copies
 from tillwise.operators.itemsets import MIN_SUPPORT, count_items_and_pairs, frequent_itemsets
 from tillwise.operators.joins import lookup, sized
 from tillwise.operators.recommend import OFFERS, offer_rules, offer_vocabulary, recommend
@@ -34,7 +35,7 @@ class BasketSuggestionsJob(StreamJob):
     ) -> None:
         """Mine and save the rules before the first start. A restart keeps them."""
         if not storage.is_finished(self.spark, f"{self.folder}/offers"):
-            offers = offer_rules(frequent_itemsets(basket_items(history), min_support), min_confidence)
+            offers = offer_rules(frequent_itemsets(basket_lines(history), min_support), min_confidence)
             storage.write_parquet(offers, f"{self.folder}/offers")
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
@@ -86,7 +87,7 @@ class PairRulesJob(StreamJob):
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         item_and_basket = F.explode(F.array("item", F.lit(None)))
-        first_seen = basket_lines(clean_lines(stream)).withColumn("item", item_and_basket).dropDuplicates()
+        first_seen = first_copies(basket_lines(clean_lines(stream)).withColumn("item", item_and_basket))
         return first_seen.writeStream.foreachBatch(self._update)
 
     def result(self) -> DataFrame:
@@ -133,7 +134,8 @@ class PairRulesJob(StreamJob):
         arrived = lookup(new_items, vocabulary, ["item"], "left_semi")
         uncounted = materialize(logged.where(~F.col("is_counted")).drop("is_counted").unionByName(arrived))
         touched = uncounted.select("invoice_no").distinct()
-        counted = materialize(lookup(logged.where("is_counted").drop("is_counted"), touched, ["invoice_no"], "left_semi"))
+        counted = logged.where("is_counted").drop("is_counted")
+        counted = materialize(lookup(counted, touched, ["invoice_no"], "left_semi"))
 
         after = count_items_and_pairs(counted.unionByName(uncounted))
         before = count_items_and_pairs(counted).withColumn("freq", -F.col("freq"))

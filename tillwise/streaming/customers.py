@@ -19,6 +19,8 @@ from tillwise.sources import storage
 from tillwise.sources.batch_table import BatchTable
 from tillwise.streaming.job import StreamJob
 
+ALERTS = "customer_id bigint, last_seen_ts timestamp_ntz, returned_ts timestamp_ntz, days_away bigint, amount double"
+
 
 class LiveCustomersJob(StreamJob):
     """Upsert each batch into a customer store, and standardise on a scale frozen from the history."""
@@ -98,12 +100,7 @@ class WinbackAlertsJob(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.alerts = BatchTable(
-            spark,
-            f"{folder}/alerts",
-            "customer_id bigint, last_seen_ts timestamp_ntz, returned_ts timestamp_ntz, days_away bigint, amount double",
-            key=["customer_id"],
-        )
+        self.alerts = BatchTable(spark, f"{folder}/alerts", ALERTS, key=["customer_id"])
 
     def prepare(self, history: DataFrame, lapsed_after_days: int = LABEL_WINDOW_DAYS) -> None:
         """Save who had lapsed when the clean history ended, and when that was. What is already saved is kept."""
@@ -117,7 +114,7 @@ class WinbackAlertsJob(StreamJob):
         history_end = storage.read_parquet(self.spark, f"{self.folder}/history_end", "ts timestamp_ntz").first().ts
         # Totalling before the join leaves one row per customer, however many lines the largest one sends.
         purchases = (
-            clean_messages(stream)
+            clean_messages(stream, ["customer_id", "invoice_ts", "total_amount"])
             .where(F.col("invoice_ts") > wall_clock(history_end))
             .groupBy("customer_id")
             .agg(F.min("invoice_ts").alias("returned_ts"), F.sum("total_amount").alias("amount"))

@@ -8,6 +8,7 @@ from tillwise import schemas
 from tillwise.functions.numbers import money
 from tillwise.functions.times import daypart
 from tillwise.operators.cleaning import clean_lines, clean_messages
+from tillwise.operators.dedup import first_copies
 from tillwise.scratch import materialize
 from tillwise.sources.batch_table import BatchTable
 from tillwise.streaming.job import StreamJob
@@ -24,9 +25,9 @@ class ProductFeaturesJob(StreamJob):
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         coded = stream.where(F.col("stock_code").isNotNull())
-        quantities = clean_messages(coded).select("stock_code", "quantity")
+        quantities = clean_messages(coded, ["stock_code", "quantity"])
         # A stream cannot count distinct values, so each product's first line on an invoice goes in as a row of its own.
-        invoices = clean_lines(coded).select("stock_code", "invoice_no").dropna().dropDuplicates()
+        invoices = first_copies(clean_lines(coded).select("stock_code", "invoice_no").dropna())
         features = (
             quantities.unionByName(invoices, allowMissingColumns=True)
             .groupBy("stock_code")
