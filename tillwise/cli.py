@@ -93,5 +93,5 @@ def _query(arguments: argparse.Namespace) -> None:
 
 
 def _list(_: argparse.Namespace) -> None:
-    for name, query in sorted(available_queries().items()):
-        print(f"{name:32}{inspect.getdoc(query)}")
+    entries = sorted(available_queries().items())
+    sys.stdout.write("".join(f"{name:32}{inspect.getdoc(query)}\n" for name, query in entries))

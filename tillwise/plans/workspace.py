@@ -39,7 +39,7 @@ class Workspace:
 
     def __init__(self, spark: SparkSession, folder: str, keep_finished: bool = False):
         self.spark = spark
-        self.folder = folder
+        self.folder = folder.rstrip("/")
         self.keep_finished = keep_finished
         self.written: set[str] = set()
 

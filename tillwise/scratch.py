@@ -9,6 +9,8 @@ import weakref
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
+from tillwise.session import is_local
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_SMALL_ROWS = 10_000
 
@@ -22,7 +24,7 @@ def shared_root(spark: SparkSession) -> str:
     with _setup_lock:
         root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
         if root is None:
-            if not context.master.startswith("local"):
+            if not is_local(spark):
                 raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
             root = tempfile.mkdtemp(prefix="tillwise-")
             atexit.register(shutil.rmtree, root, ignore_errors=True)

@@ -33,7 +33,19 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return tune(builder.getOrCreate())
 
 
-def tune(spark: SparkSession, defaults: Mapping[str, str] = TUNING_DEFAULTS) -> SparkSession:
+def tune(spark: SparkSession) -> SparkSession:
+    """Apply ``TUNING_DEFAULTS``. On a single machine, also default to one shuffle partition per core."""
+    if is_local(spark):
+        set_defaults(spark, {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)})
+    return set_defaults(spark, TUNING_DEFAULTS)
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
+def set_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> SparkSession:
     """Fill in those of ``defaults`` that the session does not set itself."""
     for key, value in defaults.items():
         if spark.conf.get(key, None) is None:

@@ -5,7 +5,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tillwise.session import tune
+from tillwise.session import set_defaults
 
 STATE_DEFAULTS = {
     # State grows with the feed, so it belongs on disk rather than on the heap.
@@ -24,7 +24,7 @@ class StreamJob(ABC):
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.spark = tune(spark, STATE_DEFAULTS)
+        self.spark = set_defaults(spark, STATE_DEFAULTS)
         self.folder = folder
 
     @abstractmethod
