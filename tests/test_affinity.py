@@ -5,8 +5,7 @@ from itertools import pairwise
 import pytest
 
 from tests.support import in_order, items_of, rows
-from tillwise.operators import cooccurrence
-from tillwise.operators.components import connected_components
+from tillwise.operators import components, cooccurrence, stripes
 from tillwise.sources.tables import literal_table
 
 
@@ -25,8 +24,9 @@ def pair_counts(firsts, seconds):
 @pytest.fixture(params=["one tile", "sliced and spread"])
 def tiling(request, monkeypatch):
     if request.param == "sliced and spread":
-        for name, value in {"SLICE_ITEMS": 16, "TILE_WORK": 500, "ITEM_WORK_PER_TILE": 90}.items():
+        for name, value in {"BLOCK_ITEMS": 16, "CHUNK_WORK": 900, "TILE_WORK": 500, "ITEM_WORK_PER_TILE": 40}.items():
             monkeypatch.setattr(cooccurrence, name, value)
+        monkeypatch.setattr(stripes, "ADDITIONS_PER_STEP", 100)
 
 
 @pytest.mark.usefixtures("tiling")
@@ -35,8 +35,10 @@ def test_top_partners_equal_brute_force(spark):
     counts, expected = pair_counts(baskets, baskets), []
     for item in set().union(*baskets):
         ranked = sorted((-freq, b) for (a, b), freq in counts.items() if a == item != b)
-        expected += [(item, b, -negated, position) for position, (negated, b) in enumerate(ranked[:3], start=1)]
-    assert rows(cooccurrence.top_partners(items_of(spark, baskets, "basket"), 3)) == in_order(expected)
+        for position, (_, b) in enumerate(ranked[:3], start=1):
+            expected.append((item, b, counts[item, b], counts[item, item], counts[b, b], len(baskets), position))
+    with_repeats = items_of(spark, [[*basket, min(basket)] for basket in baskets], "basket")
+    assert rows(cooccurrence.top_partners(with_repeats, 3)) == in_order(expected)
 
 
 @pytest.mark.usefixtures("tiling")
@@ -44,22 +46,26 @@ def test_frequent_partners_equal_brute_force(spark):
     firsts = mixed_baskets(2)
     seconds = [set(), *firsts[:-1]]
     frequency = Counter(item for basket in firsts for item in basket)
-    expected = [(a, b, n) for (a, b), n in pair_counts(firsts, seconds).items() if n >= 2 and n * 5 >= frequency[a]]
-    sides = (items_of(spark, baskets, "basket") for baskets in (firsts, seconds))
-    assert rows(cooccurrence.frequent_partners(*sides, 2, 0.2, with_self=True)) == in_order(expected)
+    counts = pair_counts(firsts, seconds)
+    expected = [(a, b, n, frequency[a]) for (a, b), n in counts.items() if n >= 2 and n * 5 >= frequency[a]]
+    lines, partner_lines = (items_of(spark, baskets, "basket") for baskets in (firsts, seconds))
+    found = cooccurrence.frequent_partners(lines, 2, 0.2, partner_lines)
+    assert rows(found.select("item", "partner", "freq", "item_freq")) == in_order(expected)
 
 
 def test_a_giant_basket_is_not_squared(spark):
     giant = [f"{number:06}" for number in range(60_000)]
     found = cooccurrence.top_partners(items_of(spark, [giant, ["059999", "000700"]], "basket"), 2)
-    by_item = {(item, position): (partner, freq) for item, partner, freq, position in rows(found)}
+    by_item = {(item, position): (partner, freq) for item, partner, freq, *_, position in rows(found)}
     assert len(by_item) == 120_000
     assert [by_item["059999", 1], by_item["059999", 2]] == [("000700", 2), ("000000", 1)]
     assert [by_item["000001", 1], by_item["000001", 2]] == [("000000", 1), ("000002", 1)]
 
 
-def test_components_follow_chains_of_any_length(spark):
+@pytest.mark.parametrize("is_small", [True, False])
+def test_components_follow_chains_of_any_length(spark, monkeypatch, is_small):
+    monkeypatch.setattr(components, "fits_broadcast", lambda _: is_small)
     chain = random.Random(3).sample(range(100, 140), 40)
     links = [*pairwise(chain), *((299, leaf) for leaf in range(200, 230)), (1, 2), (2, 1)]
     expected = [(node, 100) for node in chain] + [(node, 200) for node in (*range(200, 230), 299)] + [(1, 1), (2, 1)]
-    assert rows(connected_components(literal_table(spark, links, "a int, b int"))) == in_order(expected)
+    assert rows(components.connected_components(literal_table(spark, links, "a int, b int"))) == in_order(expected)

@@ -28,14 +28,18 @@ def skewed(spark):
 @pytest.mark.usefixtures("as_at_scale")
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_lookup_equals_a_plain_join(spark, skewed, how):
-    table = spark.range(0, 2000, 3).select(F.col("id").alias("key"), F.explode(F.lit(["a", "b"])).alias("value"))
+    narrower_key = F.col("id").cast("int").alias("key")
+    table = spark.range(0, 2000, 3).select(narrower_key, F.explode(F.lit(["a", "b"])).alias("value"))
     assert rows(joins.lookup(skewed, table, ["key"], how)) == rows(skewed.join(table, "key", how))
 
 
 @pytest.mark.usefixtures("as_at_scale")
-def test_salted_lookup_spreads_the_hot_key(spark, skewed):
-    joined = joins.lookup(skewed, spark.range(3000).toDF("key"), ["key"]).withColumn("task", F.spark_partition_id())
-    assert len({row.task for row in joined.collect() if row.key == 0}) > 1
+@pytest.mark.parametrize("facts_per_key", [None, "count"])
+def test_salted_lookup_spreads_the_hot_key(skewed, facts_per_key):
+    joined = joins.lookup(skewed, skewed.groupBy("key").count(), ["key"], facts_per_key=facts_per_key)
+    placed = joined.withColumn("task", F.spark_partition_id()).collect()
+    assert len(placed) == skewed.dropna().count()
+    assert len({row.task for row in placed if row.key == 0}) > 1
 
 
 def test_broadcast_depends_on_measured_bytes_not_rows(spark):

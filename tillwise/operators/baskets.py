@@ -31,5 +31,5 @@ def basket_arrays(items: DataFrame) -> DataFrame:
 def incidence_matrix(items: DataFrame) -> DataFrame:
     """The true cells of the invoice-by-item matrix, with items numbered from 0 in code point order."""
     items = materialize(items)
-    vocabulary = number_rows(items.select("item").distinct(), "item_index", order=["item"])
-    return lookup(items, vocabulary, ["item"]).select("invoice_no", "item_index", "item")
+    vocabulary = number_rows(items.groupBy("item").count(), "item_index", order=["item"])
+    return lookup(items, vocabulary, ["item"], facts_per_key="count").select("invoice_no", "item_index", "item")

@@ -55,13 +55,16 @@ class ModelSettings:
     def estimator(self, model: str, n_rows: int) -> Estimator:
         """The unfitted model of this name, for a training table of ``n_rows``."""
         if model == DECISION_TREE:
-            return DecisionTreeClassifier(maxDepth=self.tree_depth, maxBins=self.tree_bins, seed=self.seed)
+            return DecisionTreeClassifier(
+                maxDepth=self.tree_depth, maxBins=self.tree_bins, cacheNodeIds=True, seed=self.seed
+            )
         if model == RANDOM_FOREST:
             return RandomForestClassifier(
                 numTrees=self.forest_trees,
                 maxDepth=self.forest_depth,
                 maxBins=self.forest_bins,
                 featureSubsetStrategy="sqrt",
+                cacheNodeIds=True,
                 seed=self.seed,
             )
         if model == LOGISTIC_REGRESSION:

@@ -3,33 +3,43 @@
 The number of steps grows with the logarithm of the longest chain, and a component is never gathered in one task.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.operators.joins import lookup
+from tillwise.operators.joins import fits_broadcast, lookup
 from tillwise.scratch import materialize
 
+Join = Callable[[DataFrame, DataFrame, list[str], str], DataFrame]
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """For each ``node`` in a two-column table of links between different nodes, the least node it is connected to."""
     ends = links.columns
     edges = materialize(links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low")).distinct())
+    # No step adds edges, so a graph that is small enough to broadcast stays so.
+    join = _broadcast_join if fits_broadcast(edges) else lookup
     while not _is_stars(edges):
-        edges = materialize(_small_star(materialize(_large_star(edges))))
+        edges = materialize(_small_star(materialize(_large_star(edges, join)), join))
     centres = edges.select(F.col("low").alias("high"), "low").distinct()
     return edges.unionByName(centres).select(F.col("high").alias("node"), F.col("low").alias("component"))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _broadcast_join(edges: DataFrame, nodes: DataFrame, on: list[str], how: str) -> DataFrame:
+    return edges.join(F.broadcast(nodes), on, how)
+
+
+def _large_star(edges: DataFrame, join: Join) -> DataFrame:
     """Link each node's higher neighbours to the least of the node and its neighbours."""
     least = edges.groupBy("high").agg(F.min("low").alias("least")).withColumnRenamed("high", "low")
-    return lookup(edges, least, ["low"], "left").select("high", F.coalesce("least", "low").alias("low")).distinct()
+    return join(edges, least, ["low"], "left").select("high", F.coalesce("least", "low").alias("low"))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, join: Join) -> DataFrame:
     """Link each node and its lower neighbours to the least of them."""
     least = edges.groupBy("high").agg(F.min("low").alias("least"))
-    relinked = lookup(edges, least, ["high"]).select(
+    relinked = join(edges, least, ["high"], "inner").select(
         F.explode(F.array("high", "low")).alias("high"), F.col("least").alias("low")
     )
     return relinked.where(F.col("high") != F.col("low")).distinct()

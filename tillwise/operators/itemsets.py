@@ -166,10 +166,11 @@ def monthly_support(lines: DataFrame, min_support: float = MIN_SUPPORT) -> DataF
     """Count each overall frequent itemset in every ``month`` that has a basket, dated by its first ``invoice_ts``."""
     lines = materialize(lines)
     itemsets = frequent_itemsets(lines, min_support)
-    dated = materialize(lines.groupBy("invoice_no").agg(month_start(F.min("invoice_ts")).alias("month")))
+    first_month = month_start(F.min("invoice_ts")).alias("month")
+    dated = materialize(lines.groupBy("invoice_no").agg(first_month, F.count("*").alias("n_lines")))
     sizes = materialize(dated.groupBy("month").agg(F.count("*").alias("n_baskets")))
     every_month = F.explode(sizes.agg(F.collect_list("month")).scalar())
-    dated_lines = lookup(_lines_with_items_of(lines, itemsets), dated, ["invoice_no"])
+    dated_lines = lookup(_lines_with_items_of(lines, itemsets), dated, ["invoice_no"], facts_per_key="n_lines")
     return count_itemsets(dated_lines, itemsets.select(every_month.alias("month"), "items"), ["month"], sizes)
 
 

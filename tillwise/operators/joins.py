@@ -9,9 +9,10 @@ from pyspark.sql.types import ArrayType, StringType
 
 from tillwise.functions.columns import every_bucket, hash_bucket
 from tillwise.scratch import materialize
+from tillwise.session import shuffle_partitions
 
-# A key is hot from this share of the rows, so at most 1 / HOT_KEY_SHARE keys are ever salted.
-HOT_KEY_SHARE = 0.002
+# Salting this many of the commonest keys covers every key with 0.2% of the rows or more.
+N_HOT_KEYS = 500
 MAX_SALTS = 512
 
 BYTES_PER_FIELD = 8
@@ -41,15 +42,29 @@ def sized(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if fits_broadcast(table) else table.hint("merge")
 
 
-def lookup(facts: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup(
+    facts: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner", facts_per_key: str | None = None
+) -> DataFrame:
     """Join ``facts``, where one key may hold much of the data, to a ``table`` with few rows per key.
 
-    ``how`` is any join type that keeps only rows of ``facts``: inner, left, left_semi or left_anti.
+    ``how`` is any join type that keeps only rows of ``facts``: inner, left, left_semi or left_anti. If ``table`` has a
+    column that counts the ``facts_per_key``, naming it saves a pass over the facts to find the hot keys.
     """
-    table = materialize(table)
+    saved = materialize(table)
+    table = saved.drop(facts_per_key) if facts_per_key else saved
     if fits_broadcast(table):
         return facts.join(F.broadcast(table), list(on), how)
-    return _salted_join(facts, table, on, how)
+
+    key = F.xxhash64(*(F.col(name).try_cast(facts.schema[name].dataType) for name in on))
+    if facts_per_key:
+        hot_keys = [row[0] for row in saved.orderBy(F.desc(facts_per_key)).select(key).take(N_HOT_KEYS)]
+    else:
+        hot_keys = facts.select(key.alias("key")).freqItems(["key"], 1 / N_HOT_KEYS).first()[0]
+    n_salts = F.when(key.isin(hot_keys), min(shuffle_partitions(facts.sparkSession), MAX_SALTS)).otherwise(1)
+    # Exact copies share a salt; adaptive execution splits a partition that they overfill.
+    salted = facts.withColumn("_salt", hash_bucket(n_salts, *facts.columns))
+    repeated = table.withColumn("_salt", every_bucket(n_salts))
+    return salted.join(repeated.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
 def with_group_totals(rows: DataFrame, totals: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -57,13 +72,3 @@ def with_group_totals(rows: DataFrame, totals: DataFrame, by: Sequence[str]) ->
     if by:
         return lookup(rows, totals, by, "left")
     return rows.withColumns({name: totals.select(name).scalar() for name in totals.columns})
-
-
-def _salted_join(facts: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    key_hash = F.xxhash64(*on)
-    hot_keys = facts.select(key_hash.alias("key")).freqItems(["key"], HOT_KEY_SHARE).first()[0]
-    n_partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_salts = F.when(key_hash.isin(hot_keys), min(n_partitions, MAX_SALTS)).otherwise(1)
-    salted = facts.withColumn("_salt", hash_bucket(n_salts, *facts.columns))
-    repeated = table.withColumn("_salt", every_bucket(n_salts))
-    return salted.join(repeated.hint("merge"), [*on, "_salt"], how).drop("_salt")

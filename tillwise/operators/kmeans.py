@@ -168,7 +168,7 @@ def _start_centres(cells: DataFrame, columns: list[str], ks: list[int], n_starts
         settled = [_settle(coordinates, weights, centres).tolist() for centres in seeds]
         return pa.table({"start": [start] * len(ks), "centres": settled})
 
-    starts = cells.withColumn("start", every_bucket(n_starts)).groupBy("start")
+    starts = cells.withColumn("start", every_bucket(n_starts)).repartition(n_starts, "start").groupBy("start")
     rows = starts.applyInArrow(run_start, "start bigint, centres array<array<double>>").collect()
     return [np.array(row.centres) for row in sorted(rows)]
 

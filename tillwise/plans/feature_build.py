@@ -36,5 +36,9 @@ def save_features(workspace: Workspace, clean: DataFrame) -> Reports:
             lambda: workspace.save("product_features", product_features(clean)),
         ],
     )
-    saved = {name: workspace.load(name) for name in OUTPUTS}
-    return workspace.report({"row_counts": table_counts(**saved), "first_lines": preview_lines(clean)})
+    counts = table_counts(
+        clean_lines=clean,
+        customer_features=workspace.load("customer_features"),
+        product_features=workspace.load("product_features"),
+    )
+    return workspace.report({"row_counts": counts, "first_lines": preview_lines(clean)})

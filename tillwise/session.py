@@ -45,6 +45,11 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def set_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> SparkSession:
     """Fill in those of ``defaults`` that the session does not set itself."""
     for key, value in defaults.items():
