@@ -20,7 +20,7 @@ def all_texts(alphabet, max_length):
 @pytest.mark.parametrize("quoting", [csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_export_text_is_read_exactly(spark, tmp_path, quoting, line_end):
-    texts = [*all_texts('a", \\\té#\x85', 3), "x" * 5000]
+    texts = [*all_texts('a", \\\té#\x85\x00', 3), "x" * 5000]
     content = io.StringIO()
     writer = csv.writer(content, quoting=quoting, lineterminator=line_end)
     writer.writerows([text, "A", text, 1, "", 1, number, text] for number, text in enumerate(texts))
@@ -53,7 +53,7 @@ def test_missing_inputs_are_named(spark, tmp_path):
 
 def test_stage_keeps_every_value_and_a_rewrite_leaves_one_copy(spark, tmp_path):
     schema = "first string, id bigint, moment timestamp_ntz, amount decimal(29,4), share double, last string"
-    texts = [None, "NA", "null", "first", "😀漢", "x" * 30_000, *all_texts('a", \\\t\n\r#\ufeff', 3)]
+    texts = [None, "NA", "null", "first", "😀漢", "x" * 30_000, *all_texts('a", \\\t\n\r#\ufeff\x00', 3)]
     moment = datetime(2024, 3, 31, 1, 30)
     table = [(text, 2**40 + n, moment, Decimal(n) / 10_000, n / 7, text) for n, text in enumerate(texts)]
     folder = str(tmp_path / "stage")

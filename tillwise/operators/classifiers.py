@@ -78,29 +78,38 @@ class ModelSettings:
 DEFAULT_SETTINGS = ModelSettings()
 
 
+class TrainingSet:
+    """Labelled customers as MLlib examples, prepared once for any number of fits. Features stay unscaled."""
+
+    def __init__(self, customers: DataFrame, features: Sequence[str]):
+        self.n_rows, n_positive = customers.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
+        self.has_both_labels = 0 < n_positive < self.n_rows
+        self.assembler = VectorAssembler(inputCols=list(features), outputCol="features")
+
+        # MLlib samples by partition and row position. Fixing both from the rows alone makes a fit repeatable.
+        n_partitions = max(
+            self.n_rows // ROWS_PER_PARTITION + 1,
+            min(math.ceil(self.n_rows / MIN_ROWS_PER_PARTITION), PARTITIONS_OF_SMALL_TABLES),
+        )
+        laid_out = customers.repartition(n_partitions, "customer_id").sortWithinPartitions("customer_id")
+        label = F.col("label").alias("label", metadata=BINARY_LABEL)
+        self.examples = materialize(self.assembler.transform(laid_out).select("features", label))
+
+    def fit(self, model: str, settings: ModelSettings = DEFAULT_SETTINGS) -> PipelineModel | None:
+        """Fit one of ``MODELS``. Without training rows there is no model."""
+        if self.n_rows == 0:
+            return None
+        if model == LOGISTIC_REGRESSION and not self.has_both_labels:
+            # One label has no finite fit, and MLlib would predict 1 whichever it is. A tree gives the right constant.
+            model = DECISION_TREE
+        return PipelineModel([self.assembler, settings.estimator(model, self.n_rows).fit(self.examples)])
+
+
 def fit_classifier(
     training: DataFrame, features: Sequence[str], model: str, settings: ModelSettings = DEFAULT_SETTINGS
 ) -> PipelineModel | None:
-    """Fit ``label`` on the unscaled ``features``. Without training rows there is no model."""
-    n_rows, n_positive = training.agg(F.count("*"), F.sum("label")).first()
-    if n_rows == 0:
-        return None
-    if model == LOGISTIC_REGRESSION and n_positive in (0, n_rows):
-        # One label has no finite fit, and MLlib would predict 1 whichever it is. A tree becomes the right constant.
-        model = DECISION_TREE
-    # MLlib draws its samples by partition and row position. Fixing both from the rows alone makes a fit repeatable.
-    n_partitions = max(
-        math.ceil(n_rows / ROWS_PER_PARTITION),
-        min(math.ceil(n_rows / MIN_ROWS_PER_PARTITION), PARTITIONS_OF_SMALL_TABLES),
-    )
-    laid_out = (
-        training.select("customer_id", "label", *features)
-        .repartition(n_partitions, "customer_id")
-        .sortWithinPartitions("customer_id")
-    )
-    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    examples = assembler.transform(laid_out).select("features", F.col("label").alias("label", metadata=BINARY_LABEL))
-    return PipelineModel([assembler, settings.estimator(model, n_rows).fit(materialize(examples))])
+    """Fit one of ``MODELS`` to predict ``label``."""
+    return TrainingSet(training, features).fit(model, settings)
 
 
 def predict(model: PipelineModel | None, customers: DataFrame) -> DataFrame:
@@ -131,17 +140,20 @@ def cross_validate(
 
     All fits run side by side. MLlib's CrossValidator would take the folds in turn and also refit the losers.
     """
+    spark, folds = split.sparkSession, range(n_folds)
+    others = (split.where(F.col("fold") != fold) for fold in folds)
+    training_sets = run_concurrently(spark, (partial(TrainingSet, customers, features) for customers in others))
 
     def score(model: str, fold: int) -> Row:
-        fitted = fit_classifier(split.where(F.col("fold") != fold), features, model, settings)
+        fitted = training_sets[fold].fit(model, settings)
         return outcome_counts(predict(fitted, split.where(F.col("fold") == fold))).first()
 
-    trials = list(product(models, range(n_folds)))
-    outcomes = dict(zip(trials, run_concurrently(split.sparkSession, (partial(score, *trial) for trial in trials))))
-    mean_f1 = {model: math.fsum(outcomes[model, fold].f1 for fold in range(n_folds)) / n_folds for model in models}
+    trials = list(product(models, folds))
+    outcomes = dict(zip(trials, run_concurrently(spark, (partial(score, *trial) for trial in trials))))
+    mean_f1 = {model: math.fsum(outcomes[model, fold].f1 for fold in folds) / n_folds for model in models}
     winner = max(models, key=mean_f1.__getitem__)
     rows = [(model, fold, *outcomes[model, fold], mean_f1[model], model == winner) for model, fold in trials]
-    return literal_table(split.sparkSession, rows, FOLD_SCORES)
+    return literal_table(spark, rows, FOLD_SCORES)
 
 
 def model_scoreboard(fold_scores: DataFrame) -> DataFrame:
@@ -171,8 +183,8 @@ def logistic_weights(
     labelled: DataFrame, features: Sequence[str], settings: ModelSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """The intercept and each raw feature's weight in the log-odds of label 1; no rows unless both labels occur."""
-    rows = []
-    if labelled.select("label").distinct().count() == 2:
-        fitted = fit_classifier(labelled, features, LOGISTIC_REGRESSION, settings).stages[-1]
+    training, rows = TrainingSet(labelled, features), []
+    if training.has_both_labels:
+        fitted = training.fit(LOGISTIC_REGRESSION, settings).stages[-1]
         rows = [("intercept", fitted.intercept), *zip(features, fitted.coefficients.toArray().tolist())]
     return literal_table(labelled.sparkSession, rows, "term string, weight double")

@@ -7,11 +7,12 @@ from tillwise.sources import storage
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
-# Spark's defaults would trim text and treat a backslash as an escape, and so change descriptions.
+# Spark's defaults would change descriptions: they trim text, treat a backslash as an escape and drop NULs.
 CSV_OPTIONS = {
     "header": "true",
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "emptyValue": "",
     "ignoreLeadingWhiteSpace": "false",
