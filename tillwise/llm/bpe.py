@@ -9,6 +9,8 @@ their turn comes. The cost follows the distinct pieces of a block, not its lengt
 import heapq
 import json
 import os
+import sys
+import unicodedata
 from array import array
 from collections import defaultdict
 from dataclasses import dataclass
@@ -21,6 +23,7 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tillwise.llm import frames
 
@@ -37,12 +40,16 @@ _GAP, _MERGED_AWAY = -1, -2
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """A byte-level BPE model. ``merges`` has the left, right and merged id of each rank."""
+    """A byte-level BPE model. ``merges`` has the left, right and merged id of each rank.
+
+    ``too_new`` holds the letters and digits that the ``tokenizers`` library does not know yet and splits like symbols.
+    """
 
     tokens: list[bytes]
     byte_ids: np.ndarray
     merges: np.ndarray
     added_tokens: dict[str, int]
+    too_new: str
 
     @classmethod
     def load(cls, path: str | None = None) -> "Vocabulary":
@@ -61,11 +68,12 @@ class Vocabulary:
             byte_ids=np.array([ids[letter] for letter in letters], np.int32),
             merges=np.array([(ids[a], ids[b], ids[a + b]) for a, b in pairs], np.int32).reshape(-1, 3),
             added_tokens=added,
+            too_new=_too_new_characters(),
         )
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of each text."""
-        split = regex.compile(PIECE_PATTERN).findall
+        split = regex.compile(self._piece_pattern(texts), regex.VERSION1).findall
         longest_first = sorted(self.added_tokens, key=len, reverse=True)
         split_at_added = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})").split
 
@@ -89,6 +97,12 @@ class Vocabulary:
         tokens = pa.ListArray.from_arrays(offsets, pa.array([*self.tokens, b""]).take(known))
         return pa.array([data.as_py().decode(errors="replace") for data in pc.binary_join(tokens, b"")], pa.string())
 
+    def _piece_pattern(self, texts: pa.Array) -> str:
+        """Exceptions slow the pattern down, so it gets them only for texts that need them."""
+        if self.too_new and pc.any(pc.match_substring_regex(texts, f"[{self.too_new}]")).as_py():
+            return regex.sub(r"\\p\{.\}", lambda known: f"[{known[0]}--[{self.too_new}]]", PIECE_PATTERN)
+        return PIECE_PATTERN
+
 
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add the ``token_ids`` of each whole text, without truncation, padding or extra tokens.
@@ -189,6 +203,15 @@ def _byte_letters() -> list[str]:
     return [letter if letter.isprintable() and letter != " " else next(stand_ins) for letter in map(chr, range(256))]
 
 
+def _too_new_characters() -> str:
+    """As ranges for a character class. Only those that this Python does not know either are in doubt."""
+    named = regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, range(sys.maxunicode + 1))))
+    split = ByteLevel(add_prefix_space=False).pre_tokenize_str
+    points = np.array([ord(c) for c in named if unicodedata.category(c) == "Cn" and len(split(f"!{c}")) == 1], int)
+    runs = np.split(points, np.flatnonzero(np.diff(points) > 1) + 1)
+    return "".join(f"{chr(run[0])}-{chr(run[-1])}" for run in runs if len(run))
+
+
 def _require_plain_byte_level(config: dict) -> None:
     model, splitter = config["model"], config.get("pre_tokenizer") or {}
     extras = [
