@@ -72,9 +72,11 @@ def remove_repeated_words(docs: DataFrame, window: int = 35) -> DataFrame:
             positions = positions[(positions >= 0) & (positions <= len(words) - window)]
             yield row, positions, _digests(words, positions, window, xxhash.xxh3_128_digest)
 
-    # Both joins take the same columns, so that Spark shuffles the texts once and reads them twice.
     around_anchors = _repeated(texts, anchors, ["digest"], (1 - period, 1), n_buckets)
     candidates = keyed.join(around_anchors.toDF(key, starts, ends), key).withColumn("text", frames.text_bytes())
+    # The other columns ride along, as Spark shuffles the texts only once for two joins that take the same columns.
+    names = (name if name in (key, "text", starts, ends) else f"other{n}" for n, name in enumerate(candidates.columns))
+    candidates = candidates.toDF(*names)
     removed = _repeated(candidates, extensions, ["digest", "digest_rest"], (0, window), n_buckets)
     marked = keyed.join(removed.toDF(key, starts, ends), key, "left")
 
