@@ -144,7 +144,9 @@ class _CollisionIndex:
 
             kth_distance = np.sqrt(np.maximum(2 - 2 * kth_score[active] / norms[active] / self._scale, 0))
             unfinished = (kth_distance > radius) & (n_seen < len(self._ids))
-            active, radius = active[unfinished], np.minimum(radius * self._settings.growth, kth_distance)[unfinished]
+            # Candidates multiply quickly once the first have appeared, so the windows then widen by half steps.
+            growth = self._settings.growth ** np.where(n_seen > 1, 0.5, 1)
+            active, radius = active[unfinished], np.minimum(radius * growth, kth_distance)[unfinished]
 
         row, vector = np.nonzero((scores >= kth_score[:, None]) & (scores > -np.inf))
         order = np.lexsort((-scores[row, vector], row))
