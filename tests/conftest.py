@@ -19,13 +19,25 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def small_data():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+def test_data_dir():
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", returncode=2)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def medium_data():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def small_data(test_data_dir):
+    return os.path.join(test_data_dir, "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def medium_data(test_data_dir):
+    return os.path.join(test_data_dir, "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_data(test_data_dir):
+    return os.path.join(test_data_dir, "sf0.1")
 
 
 @pytest.fixture

@@ -1,6 +1,11 @@
-"""Each stream gets its input shuffled and in parts, is restarted after each, and loses one commit on the way."""
+"""Each stream gets its input shuffled and in parts, is restarted after each, and loses one commit on the way.
 
+Every delivery after the first is dated a further 30 days back, like a file that is uploaded with its original time.
+"""
+
+import os
 import random
+import time
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -31,7 +36,9 @@ class Till:
 
     def send(self, job, messages):
         table = literal_table(self.spark, messages, schemas.INVOICE_FEED).toArrow()
-        pq.write_table(table, self.inbox / f"{len(list(self.inbox.iterdir()))}.parquet")
+        number = len(list(self.inbox.iterdir()))
+        pq.write_table(table, self.inbox / f"{number}.parquet")
+        os.utime(self.inbox / f"{number}.parquet", (time.time() - number * 30 * 86_400,) * 2)
         return job.catch_up(stream_feed(self.spark, str(self.inbox)))
 
     def send_in_parts(self, job, messages):

@@ -1,7 +1,8 @@
 """Spark sessions set up for this library's jobs."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -30,14 +31,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     builder = SparkSession.builder.appName("tillwise").config(map={**STARTUP_SETTINGS, **(settings or {})})
     if master:
         builder = builder.master(master)
-    return tune(builder.getOrCreate())
-
-
-def tune(spark: SparkSession) -> SparkSession:
-    """Apply ``TUNING_DEFAULTS``. On a single machine, also default to one shuffle partition per core."""
-    if is_local(spark):
-        set_defaults(spark, {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)})
-    return set_defaults(spark, TUNING_DEFAULTS)
+    spark = builder.getOrCreate()
+    one_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    for key, value in _unset(spark, TUNING_DEFAULTS | (one_per_core if is_local(spark) else {})).items():
+        spark.conf.set(key, value)
+    return spark
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -50,12 +48,21 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def set_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> SparkSession:
-    """Fill in those of ``defaults`` that the session does not set itself."""
-    for key, value in defaults.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
-    return spark
+@contextmanager
+def temporary_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Fill in those of ``defaults`` that the session does not set itself, and take them out again afterwards."""
+    missing = _unset(spark, defaults)
+    for key, value in missing.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key in missing:
+            spark.conf.unset(key)
+
+
+def _unset(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
+    return {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
 
 
 def run_concurrently[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:

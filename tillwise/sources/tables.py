@@ -5,10 +5,10 @@ from collections.abc import Sequence
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from tillwise import schemas
-from tillwise.session import tune
 from tillwise.sources import storage
 
 TABLE_SCHEMAS = {
@@ -32,7 +32,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one input table with its declared schema."""
-    return tune(spark).read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def read_table_spread(spark: SparkSession, data_dir: str, name: str, key: str) -> DataFrame:
@@ -43,12 +43,16 @@ def read_table_spread(spark: SparkSession, data_dir: str, name: str, key: str) -
     return table.repartition(spark.sparkContext.defaultParallelism, key)
 
 
+def file_stream(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    """A reader that takes every file once. By default Spark would skip one dated a week before the newest."""
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+
+
 def stream_feed(spark: SparkSession, path: str, files_per_batch: int = FEED_FILES_PER_BATCH) -> DataFrame:
     """Follow the till feed as Parquet files arrive at ``path``."""
     # A file stream accepts a single file only when it is named by a pattern.
     parent, separator, name = path.rstrip("/").rpartition("/")
-    reader = tune(spark).readStream.schema(schemas.INVOICE_FEED).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(f"{parent}{separator}{{{name}}}")
+    return file_stream(spark, files_per_batch).schema(schemas.INVOICE_FEED).parquet(f"{parent}{separator}{{{name}}}")
 
 
 def literal_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:

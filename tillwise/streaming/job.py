@@ -5,7 +5,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tillwise.session import set_defaults
+from tillwise.session import temporary_defaults
 
 STATE_DEFAULTS = {
     # State grows with the feed, so it belongs on disk rather than on the heap.
@@ -24,7 +24,7 @@ class StreamJob(ABC):
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.spark = set_defaults(spark, STATE_DEFAULTS)
+        self.spark = spark
         self.folder = folder
 
     @abstractmethod
@@ -38,7 +38,9 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Run in the background. ``trigger`` is passed to Spark, as in ``processingTime="1 minute"``."""
         writer = self.writer(stream).option("checkpointLocation", f"{self.folder}/checkpoint")
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        # A stream takes its own copy of the settings when it starts.
+        with temporary_defaults(self.spark, STATE_DEFAULTS):
+            return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process everything that has arrived, stop, and return the result."""
