@@ -1,3 +1,4 @@
+import math
 import random
 from itertools import combinations
 
@@ -6,8 +7,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.support import brute_itemsets, in_order, items_of, rows
-from tillwise.operators import itemsets, recommend, rules
+from tests.support import brute_itemsets, in_order, items_of, line, rows, write_data_dir
+from tillwise.operators import itemsets, joins, levels, recommend, rules
 from tillwise.queries import itemsets as itemset_queries
 from tillwise.sources.tables import literal_table
 
@@ -32,8 +33,10 @@ def test_itemsets_equal_brute_force(spark, baskets, min_support):
     assert as_counts(mined) == brute_itemsets(baskets, min_support)
 
 
-def test_itemsets_stay_exact_when_chunks_disagree(spark, monkeypatch):
-    monkeypatch.setattr(itemsets, "OCCURRENCES_PER_CHUNK", 4)
+def test_itemsets_stay_exact_over_many_chunks_passes_and_slices(spark, monkeypatch):
+    monkeypatch.setattr(itemsets, "CANDIDATES_PER_PASS", 20)
+    monkeypatch.setattr(itemsets, "LOOKAHEAD_CANDIDATES", 12)
+    monkeypatch.setattr(joins, "SLICE_BYTES", 300)
     monkeypatch.setattr(itemsets, "BASKETS_PER_CHUNK", 70)
     markets = {"large": random_baskets(1, 600), "small": random_baskets(2, 40)}
     large, small = (items_of(spark, baskets).withColumn("market", F.lit(name)) for name, baskets in markets.items())
@@ -67,22 +70,44 @@ def test_given_itemsets_are_counted_even_if_absent(spark):
     assert as_counts(counted) == {("a",): 2, ("a", "b"): 1, ("a", "z"): 0}
 
 
-def test_sampled_itemsets_are_close_and_repeatable(spark):
-    baskets = random_baskets(3, 20_000, "abcd")
-    lines, n_baskets = items_of(spark, baskets), sum(map(bool, baskets))
-    truth = {itemset: count / n_baskets for itemset, count in brute_itemsets(baskets, 0.01).items()}
+@pytest.fixture
+def pass_sizes(monkeypatch):
+    """The number of candidates in each counting pass."""
+    sizes, count = [], levels.count_levels
 
-    sampled = itemsets.sampled_frequent_itemsets(lines, sample_baskets=5000)
-    assert set(as_counts(sampled)) == set(truth)
-    for row in sampled.collect():
-        assert 4000 < row.n_baskets < 6000
-        assert row.freq / row.n_baskets == pytest.approx(truth[tuple(row["items"])], abs=0.03)
-    assert rows(sampled) == rows(itemsets.sampled_frequent_itemsets(lines.repartition(3), sample_baskets=5000))
+    def recording(chunks, candidates):
+        sizes.append(sum(map(len, candidates)))
+        return count(chunks, candidates)
 
+    monkeypatch.setattr(levels, "count_levels", recording)
+    return sizes
 
-def test_a_small_history_is_not_sampled(spark, small_data):
-    exact = itemset_queries.frequent_itemsets(spark, small_data).drop("freq")
-    assert rows(itemset_queries.approx_frequent_itemsets(spark, small_data)) == rows(exact)
+
+def test_a_large_hamper_just_under_the_threshold_is_not_searched(spark, pass_sizes):
+    hamper = [f"gift {n}" for n in range(30)]
+    baskets = [hamper] * 720 + [[gift] for gift in hamper] * 160
+    mined = itemsets.frequent_itemsets(items_of(spark, baskets + [["card"]] * (80_000 - len(baskets))))
+    assert as_counts(mined) == {**{(gift,): 880 for gift in hamper}, ("card",): 80_000 - len(baskets)}
+    assert sum(pass_sizes) < 10_000
+
+
+def test_the_pairs_of_one_wide_basket_come_from_several_tasks(spark, monkeypatch, pass_sizes):
+    monkeypatch.setattr(itemsets, "CANDIDATES_PER_PASS", 2000)
+    wide = [f"{n:03}" for n in range(120)]
+    counts = as_counts(itemsets.count_items_and_pairs(items_of(spark, [wide, wide[:2]])))
+    assert len(counts) == 120 + math.comb(120, 2) and counts["000", "001"] == 2 and counts["118", "119"] == 1
+    assert len(pass_sizes) >= 4 and max(pass_sizes) <= 2000 + 2 * 120
+
+
+def test_approximate_supports_hold_right_at_their_bounds(spark, small_data, tmp_path):
+    baskets = ["ab"] * 120 + ["cd"] * 79 + ["c", "d"] * 41 + ["efg"] * 120 + ["h"] * 79
+    baskets += ["z"] * (10_000 - len(baskets))
+    lines = [line(str(number), description=item) for number, basket in enumerate(baskets) for item in basket]
+    data = write_data_dir(spark, tmp_path, small_data, invoice_lines=lines)
+    reported = dict(itemset_queries.approx_frequent_itemsets(spark, data).drop("n_items").collect())
+    truth = {" | ".join(items): count / 10_000 for items, count in brute_itemsets(baskets, 0.008).items()}
+    assert {name for name, share in truth.items() if share >= 0.012} <= set(reported) <= set(truth)
+    assert all(abs(share - truth[name]) <= 0.002 for name, share in reported.items())
 
 
 def brute_rules(counts, percent):
@@ -107,6 +132,7 @@ def test_no_rules_is_an_empty_report(spark):
 
 def test_recommendations_equal_brute_force_across_chunks(spark, monkeypatch):
     monkeypatch.setattr(recommend, "HOLDINGS_PER_CHUNK", 100)
+    monkeypatch.setattr(joins, "SLICE_BYTES", 2000)
     baskets = random_baskets(5, 300)
     all_rules = list(brute_rules(brute_itemsets(baskets, 0.03), 10))
     expected = []

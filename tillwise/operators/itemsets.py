@@ -1,51 +1,44 @@
 """Frequent itemsets of any size, mined exactly and in bounded memory.
 
 MLlib's FP-Growth builds each item's tree from all of its baskets in one task, and knows only one threshold. This
-module uses the partition method of Savasere, Omiecinski and Navathe (1995) instead:
+module uses the count distribution of Agrawal and Shafer (1996) instead:
 
 1. Spark counts single items and drops the rare ones, which also bounds the width of every basket.
-2. Baskets are hashed into chunks of a fixed size, and each chunk is searched a little below its share of the
-   threshold. An itemset that is frequent overall must turn up in at least one chunk.
-3. Spark adds up the chunks' counts. Thanks to the lowered bar nearly every itemset is then either reported by all
-   chunks or provably rare. The few others are counted again exactly.
+2. The rest is coded as integers and shuffled once, into bit matrices of a fixed number of baskets.
+3. Candidates are counted over all chunks, and only those that are frequent overall are extended by an item. A pass
+   takes a bounded number of candidates; where there are few, it counts their extensions too, which saves passes.
 
 The input is basket lines: ``invoice_no`` and ``item``, never null but possibly repeated. An itemset table has the
-columns ``items`` (sorted), ``freq`` and ``n_baskets``. Both may have grouping columns in front.
+columns ``items`` (sorted), ``freq`` and ``n_baskets``. Both may have grouping columns in front. The code of a group
+or of a common item is its 64-bit hash.
 """
 
-import math
 from collections.abc import Iterator, Sequence
-from itertools import batched
+from functools import reduce
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.columns import every_bucket, hash_bucket
 from tillwise.functions.itemsets import REPORT_SEPARATOR, itemset_label, itemset_text
 from tillwise.functions.numbers import ceil_div, count_needed
 from tillwise.functions.times import month_start
-from tillwise.operators.bitsets import ItemBits, count_bits
-from tillwise.operators.joins import lookup, with_group_totals
+from tillwise.operators import levels
+from tillwise.operators.joins import fetch_slices, lookup, with_group_totals
 from tillwise.operators.ranking import top_overall
-from tillwise.scratch import materialize
+from tillwise.scratch import materialize, save_table
+from tillwise.session import run_concurrently
+from tillwise.sources.tables import literal_table
 
 MIN_SUPPORT = 0.01
 
-# A search chunk is as large as it takes for a barely frequent itemset to occur this often: 40,000 baskets at 1%.
-OCCURRENCES_PER_CHUNK = 400
-# Chunks search down to this share of those occurrences, which is four to five standard deviations below them.
-CHUNK_THRESHOLD_SHARE = 0.75
-# The size of a chunk in which given itemsets are only counted.
-BASKETS_PER_CHUNK = 40_000
-# With longer invoices than these, repeated lines are removed before the search.
+BASKETS_PER_CHUNK = 2**14
+CANDIDATES_PER_PASS = 2**18
+LOOKAHEAD_CANDIDATES = 2**13
+# With longer invoices than these, repeated lines are removed before the baskets are put into chunks.
 MAX_INVOICE_LINES = 20_000
 MAX_MEAN_INVOICE_LINES = 32
 
-ITEMSETS_PER_BATCH = 10_000
-SAMPLING_RESOLUTION = 2**40
-
 
 def frequent_itemsets(
     lines: DataFrame,
@@ -56,51 +49,16 @@ def frequent_itemsets(
 ) -> DataFrame:
     """Every set of items in at least ``min_support`` and ``min_count`` of the baskets, separately per ``by`` group.
 
-    ``lines`` is read twice, so materialise it first if it costs more than a scan.
+    ``lines`` is read twice, so save it first if it costs more than a scan.
     """
     if not 0 < min_support <= 1:
         raise ValueError(f"min_support must be above 0 and at most 1, not {min_support}")
-    needed = count_needed(F.col("n_baskets"), min_support, min_count)
-    n_chunks = ceil_div(needed, OCCURRENCES_PER_CHUNK)
-    chunk_needed = F.when(n_chunks == 1, needed).otherwise(F.ceil(needed / n_chunks * CHUNK_THRESHOLD_SHARE))
+    return _mine(lines, count_needed(F.col("n_baskets"), min_support, min_count), by, max_size)
 
-    lines = lines.select(*by, "invoice_no", "item")
-    census = _census(lines, by)
-    sizes = census.groupBy(*by).agg(F.count("invoice_no").alias("n_baskets"))
-    common = (
-        with_group_totals(census.where(F.col("item").isNotNull()), sizes, by)
-        .where(F.col("n_lines") >= needed)
-        .select(*by, "item", "n_baskets", n_chunks.alias("n_chunks"), chunk_needed.alias("chunk_needed"))
-    )
-    rows = lookup(lines, common, [*by, "item"])
-    if _repeats_could_swell_a_chunk(census):
-        rows = rows.distinct()
-
-    reports = _search_chunks(rows, [*by, "n_baskets", "n_chunks", "chunk_needed"], max_size)
-    silent_chunks = F.col("n_chunks") - F.col("n_reports")
-    highest_possible = F.col("freq") + silent_chunks * (F.col("chunk_needed") - 1)
-    found = materialize(reports.where(highest_possible >= needed))
-    settled = found.where(silent_chunks == 0).select(*by, "items", "freq", "n_baskets")
-    unsettled = found.where(silent_chunks > 0)
-    if unsettled.isEmpty():
-        return settled
-    recounted = count_itemsets(lines, unsettled.select(*by, "items"), by, sizes)
-    return materialize(settled.unionByName(recounted.where(F.col("freq") >= needed)))
-
-
-def sampled_frequent_itemsets(
-    lines: DataFrame, min_support: float = MIN_SUPPORT, sample_baskets: int = 400_000, seed: int = 42
-) -> DataFrame:
-    """Frequent itemsets of a repeatable sample of about ``sample_baskets`` whole baskets, or of all if fewer.
 
-    Baskets are picked by a hash of their number before any shuffle, so the work after the scan stays the same as
-    the data grows. The default puts the standard error of a 1% support at 0.016 percentage points.
-    """
-    n_baskets = lines.agg(F.approx_count_distinct("invoice_no")).first()[0]
-    if n_baskets > sample_baskets:
-        draw = hash_bucket(SAMPLING_RESOLUTION, F.lit(seed), "invoice_no")
-        lines = lines.where(draw < SAMPLING_RESOLUTION * sample_baskets // n_baskets)
-    return frequent_itemsets(materialize(lines), min_support)
+def count_items_and_pairs(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The itemset table of every single item and pair that occurs. Meant for a vocabulary of frequent items."""
+    return _mine(lines, F.lit(1), by, max_size=2)
 
 
 def count_itemsets(
@@ -112,32 +70,15 @@ def count_itemsets(
     """
     if sizes is None:
         sizes = lines.groupBy(*by).agg(F.count_distinct("invoice_no").alias("n_baskets"))
-    wanted, sizes = materialize(wanted), materialize(sizes)
-    n_chunks = F.greatest(ceil_div(F.col("n_baskets"), BASKETS_PER_CHUNK), F.lit(1))
-
-    relevant = _lines_with_items_of(lines, wanted).select(*by, "invoice_no", "item").distinct()
-    rows = with_group_totals(relevant, sizes, by).withColumn("chunk", hash_bucket(n_chunks, "invoice_no"))
-    questions = (
-        with_group_totals(wanted.select(*by, "items"), sizes, by)
-        .fillna(0, ["n_baskets"])
-        .withColumn("chunk", every_bucket(n_chunks))
-    )
-    answers = (
-        rows.drop("n_baskets")
-        .groupBy(*by, "chunk")
-        .cogroup(questions.groupBy(*by, "chunk"))
-        .applyInArrow(_count_in_chunk, f"{questions.schema.toNullable().toDDL()}, freq bigint")
-    )
-    counted = answers.groupBy(*by, "items", "n_baskets").agg(F.sum("freq").alias("freq"))
-    return counted.select(*by, "items", "freq", "n_baskets")
+    row = F.concat(F.array(_group_code(by), F.lit(0)), F.transform("items", lambda item: F.xxhash64(item)))
+    sized = with_group_totals(wanted.select(*by, "items").distinct(), sizes, by).fillna(0, ["n_baskets"])
+    wanted = materialize(sized.withColumn("row", row))
 
-
-def count_items_and_pairs(items: DataFrame) -> DataFrame:
-    """``items`` and ``freq`` of every single item and pair that occurs. Meant for a vocabulary of frequent items."""
-    items = materialize(items)
-    n_chunks = max(math.ceil(items.count() / BASKETS_PER_CHUNK), 1)
-    rows = items.select("invoice_no", "item", F.lit(n_chunks).alias("n_chunks"), F.lit(1).alias("chunk_needed"))
-    return _search_chunks(rows, ["n_chunks", "chunk_needed"], max_size=2).select("items", "freq")
+    vocabulary = wanted.select(*by, F.explode("items").alias("item"), "n_baskets").distinct()
+    chunks = materialize(levels.basket_chunks(_coded(lines, vocabulary, by).distinct()))
+    slices = fetch_slices(wanted, ["row"], F.col("row"))
+    counts = _stacked(chunks, (levels.count_levels(chunks, levels.as_levels(rows["row"])) for rows in slices))
+    return wanted.join(counts, "row", "left").fillna(0, ["freq"]).select(*by, "items", "freq", "n_baskets")
 
 
 def support() -> Column:
@@ -164,7 +105,7 @@ def top_itemsets(itemsets: DataFrame, k: int = 10) -> DataFrame:
 
 def monthly_support(lines: DataFrame, min_support: float = MIN_SUPPORT) -> DataFrame:
     """Count each overall frequent itemset in every ``month`` that has a basket, dated by its first ``invoice_ts``."""
-    lines = materialize(lines)
+    lines = save_table(lines)
     itemsets = frequent_itemsets(lines, min_support)
     first_month = month_start(F.min("invoice_ts")).alias("month")
     dated = materialize(lines.groupBy("invoice_no").agg(first_month, F.count("*").alias("n_lines")))
@@ -198,46 +139,74 @@ def _lines_with_items_of(lines: DataFrame, itemsets: DataFrame) -> DataFrame:
     return lookup(lines, itemsets.select(F.explode("items").alias("item")).distinct(), ["item"], "left_semi")
 
 
-def _search_chunks(rows: DataFrame, keys: list[str], max_size: int | None) -> DataFrame:
-    """Search each chunk down to ``chunk_needed``; per itemset, add up ``freq`` and count the ``n_reports``."""
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chunk = pa.Table.from_batches(batches)
-        matrix = ItemBits(chunk)
-        names = np.array(matrix.items, object)
-        found = _extensions((), names, matrix.bits[:-1], chunk["chunk_needed"][0].as_py(), max_size)
-        for some in batched(found, ITEMSETS_PER_BATCH):
-            itemsets, counts = zip(*some)
-            result = chunk.select(keys).take(np.zeros(len(some), int))
-            result = result.append_column("items", pa.array(itemsets, pa.list_(chunk["item"].type)))
-            yield from result.append_column("freq", pa.array(counts, pa.int64())).to_batches()
-
-    schema = f"{rows.select(*keys).schema.toNullable().toDDL()}, items array<string>, freq bigint"
-    return (
-        rows.withColumn("chunk", hash_bucket(F.col("n_chunks"), "invoice_no"))
-        .groupBy(*keys, "chunk")
-        .applyInArrow(search, schema)
-        .groupBy(*keys, "items")
-        .agg(F.sum("freq").alias("freq"), F.count("*").alias("n_reports"))
+def _mine(lines: DataFrame, needed: Column, by: Sequence[str], max_size: int | None) -> DataFrame:
+    lines = lines.select(*by, "invoice_no", "item")
+    census = _census(lines, by)
+    sizes = census.groupBy(*by).agg(F.count("invoice_no").alias("n_baskets"))
+    common = with_group_totals(census.where(F.col("item").isNotNull()), sizes, by).where(F.col("n_lines") >= needed)
+    codes = {"group": _group_code(by), "code": F.xxhash64("item")}
+    vocabulary, has_many_repeats = run_concurrently(
+        lines.sparkSession,
+        [
+            lambda: materialize(common.select(*by, "item", "n_baskets").withColumns(codes)),
+            lambda: _repeats_could_swell_a_chunk(census),
+        ],
+    )
+    coded = _coded(lines, vocabulary, by)
+    chunks = materialize(levels.basket_chunks(coded.distinct() if has_many_repeats else coded))
+
+    def passes() -> Iterator[DataFrame]:
+        for rows in fetch_slices(vocabulary, [F.array("group", needed, "code").alias("row")], F.col("group")):
+            for singles in levels.as_levels(rows["row"]):
+                yield from _passes(chunks, singles, max_size, uncounted=[singles])
+
+    row = F.col("row")
+    members = _stacked(chunks, passes()).select(
+        "*", row[levels.GROUP].alias("group"), F.explode(F.slice(row, levels.FIRST_ITEM + 1, F.size(row))).alias("code")
+    )
+    named = lookup(members, vocabulary, ["group", "code"]).groupBy(*by, "row", "freq", "n_baskets")
+    items = F.sort_array(F.collect_list("item")).alias("items")
+    return materialize(named.agg(items).select(*by, "items", "freq", "n_baskets"))
+
+
+def _passes(
+    chunks: DataFrame, level: np.ndarray, max_size: int | None, uncounted: Sequence[np.ndarray] = ()
+) -> Iterator[DataFrame]:
+    """The frequent rows among ``uncounted`` and all that extend ``level``, depth first so that few are held at once."""
+
+    def n_further(candidates: np.ndarray) -> int:
+        return 0 if levels.n_items(candidates) == max_size else levels.n_extensions(candidates)
+
+    def frequent(candidates: Sequence[np.ndarray]) -> DataFrame:
+        return levels.count_levels(chunks, candidates).where(F.col("freq") >= F.col("row")[levels.NEEDED])
+
+    for deepest in levels.extensions(level, CANDIDATES_PER_PASS) if n_further(level) else ():
+        batch, uncounted, room = [*uncounted, deepest], (), LOOKAHEAD_CANDIDATES
+        while 0 < n_further(deepest) <= room:
+            [deepest] = levels.extensions(deepest, room)
+            batch.append(deepest)
+            room -= len(deepest)
+        found = materialize(frequent(batch))
+        yield found
+        if n_further(deepest):
+            for survivors in levels.as_levels(found.where(F.size("row") == deepest.shape[1]).toArrow()["row"]):
+                yield from _passes(chunks, survivors, max_size)
+    if uncounted:
+        yield frequent(uncounted)
+
+
+def _group_code(by: Sequence[str]) -> Column:
+    return F.xxhash64(F.lit(0), *by)
+
+
+def _coded(lines: DataFrame, vocabulary: DataFrame, by: Sequence[str]) -> DataFrame:
+    return lookup(lines.select(*by, "invoice_no", "item"), vocabulary, [*by, "item"]).select(
+        _group_code(by).alias("group"),
+        "invoice_no",
+        F.xxhash64("item").alias("item"),
+        F.greatest(ceil_div(F.col("n_baskets"), BASKETS_PER_CHUNK), F.lit(1)).alias("n_chunks"),
     )
 
 
-def _extensions(
-    prefix: tuple[str, ...], names: np.ndarray, bits: np.ndarray, needed: int, max_size: int | None
-) -> Iterator[tuple[list[str], int]]:
-    """Depth-first search (Eclat). Row i of ``bits`` marks the baskets that hold ``prefix`` and ``names[i]``."""
-    counts = count_bits(bits)
-    kept = np.flatnonzero(counts >= needed)
-    kept = kept[np.argsort(counts[kept])]
-    names, bits = names[kept], bits[kept]
-    for index, count in enumerate(counts[kept].tolist()):
-        itemset = (*prefix, names[index])
-        yield sorted(itemset), count
-        if len(itemset) != max_size and index + 1 < len(names):
-            yield from _extensions(itemset, names[index + 1 :], bits[index + 1 :] & bits[index], needed, max_size)
-
-
-def _count_in_chunk(rows: pa.Table, questions: pa.Table) -> pa.Table:
-    matrix = ItemBits(rows)
-    counts = [count_bits(matrix.holding(items)) for items in questions["items"].to_pylist()]
-    return questions.append_column("freq", pa.array(counts, pa.int64()))
+def _stacked(chunks: DataFrame, counts: Iterator[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.union, counts, literal_table(chunks.sparkSession, [], "row array<bigint>, freq bigint"))

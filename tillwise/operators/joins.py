@@ -1,14 +1,17 @@
 """Joins that broadcast only what has been measured, and that spread a hot key when they cannot."""
 
+import math
 import re
-from collections.abc import Sequence
+import weakref
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType
+from pyspark.sql.types import ArrayType, StringType, StructType
 
 from tillwise.functions.columns import every_bucket, hash_bucket
-from tillwise.scratch import materialize
+from tillwise.scratch import is_materialized, materialize
 from tillwise.session import shuffle_partitions
 
 # Salting this many of the commonest keys covers every key with 0.2% of the rows or more.
@@ -16,6 +19,9 @@ N_HOT_KEYS = 500
 MAX_SALTS = 512
 
 BYTES_PER_FIELD = 8
+SLICE_BYTES = 16 * 2**20
+
+_known_sizes: weakref.WeakKeyDictionary[DataFrame, int] = weakref.WeakKeyDictionary()
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -25,16 +31,32 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
 
 
-def fits_broadcast(table: DataFrame) -> bool:
+def measured_bytes(table: DataFrame) -> int:
     """Measure a table that is cheap to read. Spark's own estimate can be far off after filters and aggregates."""
-    limit = broadcast_limit(table.sparkSession)
-    if limit < 0:
-        return False
+    if table in _known_sizes:
+        return _known_sizes[table]
     width = F.lit(BYTES_PER_FIELD * (len(table.columns) + 1)).cast("bigint")
     for field in table.schema:
-        if isinstance(field.dataType, StringType | ArrayType):
+        if isinstance(field.dataType, StringType | ArrayType | StructType):
             width += F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
-    return (table.agg(F.sum(width)).first()[0] or 0) <= limit
+    size = table.agg(F.sum(width)).first()[0] or 0
+    if is_materialized(table):
+        _known_sizes[table] = size
+    return size
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a table is measured to be within the session's broadcast threshold."""
+    limit = broadcast_limit(table.sparkSession)
+    return limit >= 0 and measured_bytes(table) <= limit
+
+
+def fetch_slices(table: DataFrame, columns: Sequence[Column | str], key: Column) -> Iterator[pa.Table]:
+    """Fetch a model, such as rules, to send to tasks: in slices of measured size, each with all rows of its keys."""
+    table = materialize(table)
+    n_slices = math.ceil(measured_bytes(table) / SLICE_BYTES) or 1
+    for number in range(n_slices):
+        yield table.where(hash_bucket(n_slices, key) == number).select(*columns).toArrow()
 
 
 def sized(table: DataFrame) -> DataFrame:
@@ -52,7 +74,7 @@ def lookup(
     """
     saved = materialize(table)
     table = saved.drop(facts_per_key) if facts_per_key else saved
-    if fits_broadcast(table):
+    if fits_broadcast(saved):
         return facts.join(F.broadcast(table), list(on), how)
 
     key = F.xxhash64(*(F.col(name).try_cast(facts.schema[name].dataType) for name in on))

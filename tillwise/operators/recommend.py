@@ -1,15 +1,17 @@
 """Apply association rules to what a customer or a basket already holds."""
 
 import math
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.columns import every_bucket, hash_bucket
+from tillwise.functions.columns import hash_bucket
 from tillwise.operators.bitsets import ItemBits, bit_positions
-from tillwise.operators.joins import lookup
+from tillwise.operators.joins import fetch_slices, lookup
+from tillwise.operators.ranking import top_per_group
 from tillwise.operators.rules import MIN_CONFIDENCE, association_rules
 from tillwise.scratch import materialize
 
@@ -39,16 +41,15 @@ def recommend(holdings: DataFrame, holder: str, offers: DataFrame, k: int) -> Da
     relevant = lookup(holdings.select(holder, "item"), offer_vocabulary(offers), ["item"], "left_semi")
     relevant = materialize(relevant.distinct())
     n_chunks = max(math.ceil(relevant.count() / HOLDINGS_PER_CHUNK), 1)
-    holder_type = holdings.schema[holder].dataType.simpleString()
-    return (
-        relevant.withColumn("chunk", hash_bucket(n_chunks, holder))
-        .groupBy("chunk")
-        .cogroup(offers.withColumn("chunk", every_bucket(n_chunks)).groupBy("chunk"))
-        .applyInArrow(
-            lambda rows, rules: _best_offers(rows, rules, holder, k),
-            f"{holder} {holder_type}, position int, item string, confidence double",
-        )
-    )
+    chunks = relevant.withColumn("chunk", hash_bucket(n_chunks, holder)).groupBy("chunk")
+    schema = f"{holder} {holdings.schema[holder].dataType.simpleString()}, item string, confidence double"
+
+    def best_of(rules: pa.Table) -> DataFrame:
+        return chunks.applyInArrow(lambda rows: _best_offers(rows, rules, holder, k), schema)
+
+    candidates = reduce(DataFrame.union, map(best_of, fetch_slices(offers, offers.columns, F.col("item"))))
+    best = top_per_group(candidates, k, [F.desc("confidence"), "item"], [holder])
+    return best.select(holder, "position", "item", "confidence")
 
 
 def _best_offers(rows: pa.Table, rules: pa.Table, holder: str, k: int) -> pa.Table:
@@ -57,7 +58,7 @@ def _best_offers(rows: pa.Table, rules: pa.Table, holder: str, k: int) -> pa.Tab
     rules = rules.sort_by([("confidence", "descending"), ("item", "ascending")])
     n_given = np.zeros(len(matrix.holders), np.int32)
     held_or_offered = {item: matrix.holding([item]) for item in rules["item"].unique().to_pylist()}
-    given = [np.empty((3, 0), np.int64)]
+    given = [np.empty((2, 0), np.int64)]
     for index, rule in enumerate(rules.to_pylist()):
         fits = matrix.holding(rule["antecedent"]) & ~held_or_offered[rule["item"]]
         if fits.any():
@@ -65,12 +66,11 @@ def _best_offers(rows: pa.Table, rules: pa.Table, holder: str, k: int) -> pa.Tab
             takers = bit_positions(fits)
             takers = takers[n_given[takers] < k]
             n_given[takers] += 1
-            given.append(np.stack([takers, n_given[takers], np.full(len(takers), index)]))
-    takers, positions, rule_indices = np.concatenate(given, axis=1)
+            given.append(np.stack([takers, np.full(len(takers), index)]))
+    takers, rule_indices = np.concatenate(given, axis=1)
     return pa.table(
         {
             holder: matrix.holders.take(takers),
-            "position": positions.astype(np.int32),
             "item": rules["item"].take(rule_indices),
             "confidence": rules["confidence"].take(rule_indices),
         }

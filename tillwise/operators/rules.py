@@ -20,7 +20,7 @@ from tillwise.functions.itemsets import (
 )
 from tillwise.functions.numbers import count_needed, round_metric
 from tillwise.operators.itemsets import count_itemsets, support
-from tillwise.operators.joins import lookup, sized
+from tillwise.operators.joins import lookup
 from tillwise.operators.ranking import top_overall
 from tillwise.scratch import materialize
 
@@ -35,6 +35,7 @@ def association_rules(
     single_consequent: bool = False,
 ) -> DataFrame:
     """Every split of an itemset into two non-empty sides that reaches ``min_confidence``, judged on whole counts."""
+    itemsets = materialize(itemsets)
     all_masks = F.sequence(F.lit(1).cast("bigint"), full_mask("items") - 1)
     mask = F.col("mask")
     splits = (
@@ -43,9 +44,8 @@ def association_rules(
         .withColumns({"antecedent": masked("items", F.bitwise_not(mask)), "consequent": masked("items", mask)})
         .drop("mask")
     )
-    counts = sized(itemsets.select(*by, "items", "freq"))
     for side in SIDES:
-        splits = splits.join(counts.withColumnsRenamed({"items": side, "freq": f"{side}_freq"}), [*by, side])
+        splits = _with_freq(splits, side, f"{side}_freq", itemsets, by)
     confidence = F.col("freq") / F.col("antecedent_freq")
     return splits.where(_is_confident(min_confidence)).withColumns(
         {
@@ -147,13 +147,16 @@ def threshold_sweep(
 
 def check_rules(itemsets: DataFrame, later_lines: DataFrame, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
     """The rules of ``itemsets``, with how often they apply (``late_matches``) and hold (``late_hits``) later on."""
-    later = sized(materialize(count_itemsets(later_lines, itemsets.select("items")).select("items", "freq")))
-    return (
-        association_rules(itemsets, min_confidence)
-        .join(later.toDF("antecedent", "late_matches"), "antecedent")
-        .join(later.toDF("items", "late_hits"), "items")
-        .withColumn("late_confidence", F.try_divide("late_hits", "late_matches"))
-    )
+    later = materialize(count_itemsets(later_lines, itemsets.select("items")))
+    matched = _with_freq(association_rules(itemsets, min_confidence), "antecedent", "late_matches", later)
+    checked = _with_freq(matched, "items", "late_hits", later)
+    return checked.withColumn("late_confidence", F.try_divide("late_hits", "late_matches"))
+
+
+def _with_freq(rules: DataFrame, side: str, name: str, itemsets: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Add as ``name`` the count of the itemset in the column ``side``. A best seller is a side of very many rules."""
+    asked = rules.select(*by, F.col(side).alias("items"), F.struct("*").alias("rule"))
+    return lookup(asked, itemsets, [*by, "items"]).select("rule.*", F.col("freq").alias(name))
 
 
 def _is_confident(min_confidence: float) -> Column:

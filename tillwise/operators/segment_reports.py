@@ -12,7 +12,7 @@ from tillwise.operators.joins import lookup
 from tillwise.operators.ranking import top_per_group
 from tillwise.operators.rules import MIN_CONFIDENCE, association_rules
 from tillwise.operators.scaling import RFM_Z
-from tillwise.scratch import materialize, small_rows
+from tillwise.scratch import save_table, small_rows
 
 SEGMENT = ("cluster_id", "segment")
 
@@ -86,11 +86,11 @@ def segment_migration(before: DataFrame, after: DataFrame) -> DataFrame:
 
 def segment_top_products(clean: DataFrame, segments: DataFrame, catalog: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` stock codes on which each segment spends most, with their brand and number of buyers."""
-    sales = clean.where(F.col("stock_code").isNotNull()).select("customer_id", "stock_code", "total_amount")
+    bought = clean.where(F.col("stock_code").isNotNull()).groupBy("customer_id", "stock_code")
     totals = (
-        _with_cluster(sales, segments)
+        _with_cluster(bought.agg(F.sum("total_amount").alias("amount")), segments)
         .groupBy("cluster_id", "stock_code")
-        .agg(F.sum("total_amount").alias("amount"), F.count_distinct("customer_id").alias("n_buyers"))
+        .agg(F.sum("amount").alias("amount"), F.count("*").alias("n_buyers"))
     )
     best = top_per_group(totals, k, [F.desc("amount"), "stock_code"], ["cluster_id"])
     return best.join(catalog.select("stock_code", "brand"), "stock_code", "left").select(
@@ -102,7 +102,7 @@ def segment_pair_rules(
     clean: DataFrame, segments: DataFrame, min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE
 ) -> DataFrame:
     """One-to-one association rules within the baskets of each segment."""
-    lines = materialize(_with_cluster(basket_lines(clean, keep=["customer_id"]), segments).drop("customer_id"))
+    lines = save_table(_with_cluster(basket_lines(clean, keep=["customer_id"]), segments).drop("customer_id"))
     itemsets = frequent_itemsets(lines, min_support, by=["cluster_id"], max_size=2)
     return association_rules(itemsets, min_confidence, by=["cluster_id"])
 

@@ -46,9 +46,9 @@ FREQUENT_ITEMSETS_SQL = f"WITH RECURSIVE {sql.ITEMSETS} SELECT itemset, n_items,
 
 
 def approx_frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The frequent itemsets estimated from a repeatable sample of baskets whose size does not grow with the data."""
-    sampled = itemsets.sampled_frequent_itemsets(baskets.basket_lines(history(spark, data_dir)))
-    return _shown(sampled).select("itemset", "n_items", F.col("support").alias("approx_support"))
+    """The frequent itemsets with their support. Every basket is counted, as that costs only one small shuffle."""
+    itemset_supports = _shown(history_itemsets(spark, data_dir))
+    return itemset_supports.select("itemset", "n_items", F.col("support").alias("approx_support"))
 
 
 def maximal_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,7 +40,7 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into a reliable checkpoint. A frame that came from here is returned as it is."""
-    if df in _materialized:
+    if is_materialized(df):
         return df
     shared_root(df.sparkSession)
     saved = df.checkpoint()
@@ -48,6 +48,18 @@ def materialize(df: DataFrame) -> DataFrame:
     return saved
 
 
+def save_table(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into Parquet. For large tables: it is smaller than a checkpoint, and reads can be pruned."""
+    path = new_folder(df.sparkSession, "table")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def is_materialized(df: DataFrame) -> bool:
+    """Whether ``df`` came from ``materialize``, so that its rows can no longer change."""
+    return df in _materialized
+
+
 def small_rows(df: DataFrame, what: str, limit: int = MAX_SMALL_ROWS) -> list[Row]:
     """Fetch a settings table or a report, refusing one that turns out not to be small."""
     rows = df.take(limit + 1)
