@@ -6,7 +6,9 @@ import pytest
 from tests.support import rows, table_rows
 from tillwise import schemas
 from tillwise.operators import kmeans, segments, strategies
+from tillwise.operators.customers import RFM
 from tillwise.operators.scaling import RFM_Z, standardize
+from tillwise.queries import jobs
 from tillwise.queries import segments as segment_queries
 from tillwise.sources.tables import literal_table
 
@@ -62,7 +64,7 @@ def test_too_few_distinct_customers_is_an_error(spark):
         segments.fit_segments(table)
 
 
-def test_points_that_share_a_grid_cell_can_still_be_told_apart(spark):
+def test_points_that_all_but_coincide_can_still_be_told_apart(spark):
     points = literal_table(spark, [(0.0,), (1e-12,), (1e-12,), (5.0,)], "x double")
     fits = kmeans.fit_kmeans(points, [2, 3, 4])
     assert {k: sorted(fit.sizes) for k, fit in fits.items()} == {2: [1, 3], 3: [1, 1, 2]}
@@ -79,8 +81,37 @@ def test_a_few_close_points_get_the_best_possible_clusters(spark):
     assert fit.costs.sum() == pytest.approx(best)
 
 
-def test_fit_does_not_depend_on_partitioning(spark, monkeypatch):
-    monkeypatch.setattr(kmeans, "MAX_CELLS", 300)
+@pytest.mark.parametrize(("query", "slack"), [(jobs.segmentation_job, 1.3), (segment_queries.log_rfm_segments, 1.1)])
+def test_many_customers_settle_near_the_least_cost(spark, large_data, query, slack):
+    table = query(spark, large_data).toPandas()
+    points = table[list(RFM if "recency" in table else RFM_Z)].to_numpy(float)
+    points, clusters = (points - points.mean(axis=0)) / points.std(axis=0), table.cluster_id.to_numpy()
+    distances = ((points[:, None] - [points[clusters == i].mean(axis=0) for i in range(3)]) ** 2).sum(axis=2)
+    assert len(np.unique(points, axis=0)) > 10_000
+    assert (distances.argmin(axis=1) == clusters).mean() >= 0.99
+    assert np.choose(clusters, distances.T).sum() <= slack * least_cost(points, 3)
+
+
+def test_every_number_of_segments_settles_on_many_customers(spark, large_data):
+    points = segment_queries.standardized_rfm(spark, large_data).select(*RFM_Z).toPandas().to_numpy()
+    for k, fit in segment_queries.segment_count_selection(spark, large_data).toPandas().groupby("k"):
+        nearest = ((points[:, None] - fit[list(RFM_Z)].to_numpy()) ** 2).sum(axis=2).argmin(axis=1)
+        assert fit.n_customers.sum() == len(points)
+        assert np.abs(np.bincount(nearest) - fit.n_customers).sum() <= 0.01 * len(points)
+        assert k not in (2, 5) or fit.cost.sum() <= 1.3 * least_cost(points, k)
+
+
+def test_the_winner_is_chosen_after_all_starts_have_settled(spark, monkeypatch):
+    settle, settled = kmeans._settle, []
+    monkeypatch.setattr(kmeans, "_settle", lambda *arguments: settled.extend(settle(*arguments)) or settled)
+    points = np.random.default_rng(3).lognormal(size=(500, 2))
+    winner = kmeans.fit_kmeans(literal_table(spark, points.tolist(), "x double, y double"), [5])[5]
+    costs = [fit.costs.sum() for fit in settled]
+    assert len(costs) == 10 and winner.costs.sum() == min(costs) < max(costs)
+    assert costs == pytest.approx([lloyd(points, fit.means)[2] for fit in settled])
+
+
+def test_fit_does_not_depend_on_partitioning(spark, as_at_scale):
     points = literal_table(spark, np.random.default_rng(1).normal(size=(600, 2)).tolist(), "x double, y double")
     first, second = (kmeans.fit_kmeans(table, [4])[4] for table in (points.coalesce(1), points.repartition(3)))
     assert first.sizes.tolist() == second.sizes.tolist()

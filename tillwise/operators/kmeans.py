@@ -3,22 +3,22 @@
 MLlib's KMeans offers none of the three, and ten starts for each of seven values of k would scan the customers
 thousands of times. Here every model under way shares the same scan:
 
-1. Spark sums the points into a grid with a bounded number of cells. Outliers keep cells of their own.
-2. Each start is a task that seeds with k-means++ (Arthur and Vassilvitskii, 2007) and settles on the weighted cells.
-3. One scan scores all starts on all points, and the cheapest per k goes on with Lloyd's iterations over all points.
+1. Equal points are merged into one with a weight.
+2. All starts are seeded by greedy k-means++ (Arthur and Vassilvitskii, 2007), with one scan for each centre.
+3. Lloyd's iterations move all starts over all points until each has settled. Only then is the cheapest chosen.
 
 Nothing depends on row order or partitioning, so the same points and seed give the same clusters.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.columns import every_bucket
 from tillwise.functions.geometry import nearest_centre
 from tillwise.scratch import materialize
 
@@ -28,9 +28,9 @@ MAX_ITERATIONS = 300
 # A fit has settled once no more than this share of the points is nearer to another cluster's mean than to its own.
 SETTLED_SHARE = 0.001
 
-MAX_CELLS = 4096
-# The grids to choose from, in cells per standard deviation around the mean. Cells widen further out.
-RESOLUTIONS = (2**30, 512, 128, 32, 16, 8, 4)
+# Each new centre is the best of this many draws.
+SEED_TRIALS = 3
+SPLITMIX_MULTIPLIERS = (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
 
 
 @dataclass(frozen=True)
@@ -56,15 +56,15 @@ def fit_kmeans(
     points: DataFrame, ks: Sequence[int], n_starts: int = N_STARTS, seed: int = SEED
 ) -> dict[int, Clustering]:
     """The best of ``n_starts`` fits of standardised ``points``, for each k up to the number of distinct points."""
-    cells, n_cells = _grid_cells(points)
-    n_distinct = n_cells if n_cells >= max(ks) else points.distinct().count()
+    weighted = _weighted(points)
+    n_distinct = weighted.count()
     ks = [k for k in ks if k <= n_distinct]
     if not ks:
         return {}
-    starts = [clustering for clustering, _ in _scan(points, _start_centres(cells, points.columns, ks, n_starts, seed))]
-    best = [min((start for start in starts if len(start.sizes) == k), key=lambda fit: fit.costs.sum()) for k in ks]
-    settled = _iterate(points, best, SETTLED_SHARE, MAX_ITERATIONS)
-    return {k: _without_empty_clusters(points, clustering) for k, clustering in zip(ks, settled)}
+    seeds = _seed(weighted, max(ks), n_starts, seed)
+    fits = _settle(weighted, [centres[:k] for k in ks for centres in seeds], SETTLED_SHARE, MAX_ITERATIONS)
+    cheapest = {k: min((fit for fit in fits if len(fit.sizes) == k), key=lambda fit: fit.costs.sum()) for k in ks}
+    return {k: _without_empty_clusters(weighted, fit) for k, fit in cheapest.items()}
 
 
 def refit_kmeans(
@@ -74,14 +74,15 @@ def refit_kmeans(
     settled_share: float = 0,
 ) -> Clustering:
     """Lloyd's iterations from given centres, by default until no point changes cluster. An empty centre stays."""
-    [(start, _)] = _scan(points, [np.array(centres, float)])
-    return _iterate(points, [start], settled_share, max_iterations)[0]
+    return _settle(_weighted(points), [np.array(centres, float)], settled_share, max_iterations)[0]
 
 
-def _iterate(
-    points: DataFrame, clusterings: list[Clustering], settled_share: float, max_iterations: int
-) -> list[Clustering]:
-    clusterings = list(clusterings)
+def _weighted(points: DataFrame) -> DataFrame:
+    return materialize(points.groupBy(*points.columns).agg(F.count("*").alias("_weight")))
+
+
+def _settle(points: DataFrame, starts: list[np.ndarray], settled_share: float, max_iterations: int) -> list[Clustering]:
+    clusterings = [clustering for clustering, _ in _scan(points, starts)]
     moving = list(range(len(clusterings)))
     for _ in range(max_iterations - 1):
         if not moving:
@@ -101,36 +102,48 @@ def _iterate(
 
 def _without_empty_clusters(points: DataFrame, clustering: Clustering) -> Clustering:
     """Move each centre that has no members to the point that is farthest from all centres."""
+    columns = points.columns[:-1]
     while not clustering.sizes.all():
         centres = clustering.centres.copy()
-        distance = nearest_centre(points.columns, dict(enumerate(centres)))["squared_distance"]
-        centres[clustering.sizes.argmin()] = points.orderBy(distance.desc(), *points.columns).first()
-        clustering = refit_kmeans(points, centres, settled_share=SETTLED_SHARE)
+        distance = nearest_centre(columns, dict(enumerate(centres)))["squared_distance"]
+        centres[clustering.sizes.argmin()] = points.select(*columns).orderBy(distance.desc(), *columns).first()
+        [clustering] = _settle(points, [centres], SETTLED_SHARE, MAX_ITERATIONS)
     return clustering
 
 
+def _reduce(points: DataFrame, summarise: Callable, combine: Callable) -> np.ndarray | None:
+    """``summarise(coordinates, weights)`` each batch as a flat array, and ``combine`` those. A task sends one."""
+
+    def in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        columns = ([column.to_numpy() for column in batch.columns] for batch in batches)
+        summaries = (summarise(np.stack(coordinates), weights) for *coordinates, weights in columns)
+        for first in summaries:
+            yield pa.record_batch({"summary": [reduce(combine, summaries, first).tobytes()]})
+
+    tasks = points.coalesce(points.sparkSession.sparkContext.defaultParallelism)
+    parts = [np.frombuffer(row.summary) for row in tasks.mapInArrow(in_task, "summary binary").collect()]
+    return reduce(combine, parts) if parts else None
+
+
 def _scan(
     points: DataFrame, models: list[np.ndarray], earlier: list[np.ndarray] | None = None
 ) -> list[tuple[Clustering, int]]:
     """In one pass, each model's clusters and the number of points that its ``earlier`` centres placed elsewhere."""
 
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            coordinates = np.stack([column.to_numpy() for column in batch.columns])
-            rows = []
-            for model, centres in enumerate(models):
-                cluster, distance = _nearest(coordinates, centres)
-                changed = cluster != (_nearest(coordinates, earlier[model])[0] if earlier else cluster)
-                k = len(centres)
-                sums = [np.bincount(cluster, values, k) for values in (None, changed, distance, *coordinates)]
-                rows.append(np.stack([np.full(k, model), np.arange(k), *sums], dtype=float))
-            yield pa.record_batch(list(np.concatenate(rows, axis=1)), names=fields)
-
-    fields = ["model", "cluster", "size", "changed", "cost", *points.columns]
-    partial = points.mapInArrow(tally, ", ".join(f"{name} double" for name in fields))
-    totals = [np.zeros((len(centres), len(fields) - 2)) for centres in models]
-    for model, cluster, *sums in partial.groupBy(*fields[:2]).sum(*fields[2:]).collect():
-        totals[int(model)][int(cluster)] = sums
+    def tally(coordinates: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        rows = []
+        for model, centres in enumerate(models):
+            cluster, distance = _nearest(coordinates, centres)
+            changed = cluster != (_nearest(coordinates, earlier[model])[0] if earlier else cluster)
+            sums = [np.bincount(cluster, weights * x, len(centres)) for x in (1.0, changed, distance, *coordinates)]
+            rows.append(np.column_stack(sums))
+        return np.concatenate(rows).ravel()
+
+    ends = np.cumsum([len(centres) for centres in models])
+    summary = _reduce(points, tally, np.add)
+    if summary is None:
+        summary = np.zeros(ends[-1] * (3 + models[0].shape[1]))
+    totals = np.split(summary.reshape(ends[-1], -1), ends[:-1])
 
     results = []
     for centres, total in zip(models, totals):
@@ -141,61 +154,55 @@ def _scan(
     return results
 
 
-def _grid_cells(points: DataFrame) -> tuple[DataFrame, int]:
-    """The ``weight`` and coordinate sums of each occupied ``cell``, on the finest grid with at most MAX_CELLS."""
-
-    def cell(resolution: Column | float) -> Column:
-        return F.xxhash64(*(F.floor(F.asinh(name) * resolution + 0.5) for name in points.columns)).alias("cell")
-
-    tried = points.withColumn("resolution", F.explode(F.lit(list(RESOLUTIONS))))
-    estimates = tried.groupBy("resolution").agg(F.approx_count_distinct(cell(F.col("resolution")))).collect()
-    resolution = max((fineness for fineness, n_cells in estimates if n_cells <= MAX_CELLS), default=min(RESOLUTIONS))
-    sums = [F.sum(name).alias(name) for name in points.columns]
-    while True:
-        cells = materialize(points.groupBy(cell(resolution)).agg(F.count("*").alias("weight"), *sums))
-        if (n_cells := cells.count()) <= MAX_CELLS:
-            return cells, n_cells
-        resolution /= 2
-
-
-def _start_centres(cells: DataFrame, columns: list[str], ks: list[int], n_starts: int, seed: int) -> list[np.ndarray]:
-    def run_start(table: pa.Table) -> pa.Table:
-        start = table["start"][0].as_py()
-        table = table.sort_by("cell")
-        weights = table["weight"].to_numpy()
-        coordinates = np.stack([table[name].to_numpy() for name in columns]) / weights
-        seeds = [_seed(coordinates, weights, k, np.random.default_rng([seed, start, k])) for k in ks]
-        settled = [_settle(coordinates, weights, centres).tolist() for centres in seeds]
-        return pa.table({"start": [start] * len(ks), "centres": settled})
-
-    starts = cells.withColumn("start", every_bucket(n_starts)).repartition(n_starts, "start").groupBy("start")
-    rows = starts.applyInArrow(run_start, "start bigint, centres array<array<double>>").collect()
-    return [np.array(row.centres) for row in sorted(rows)]
-
-
-def _seed(coordinates: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
-    """k-means++: draw a few points in proportion to their cost, and take the one that lowers the total most."""
-    centres, distance = [], np.full(len(weights), np.inf)
-    for _ in range(k):
-        odds = weights * distance if centres and distance.any() else weights
-        drawn = coordinates.T[random.choice(len(weights), 3 if centres else 1, p=odds / odds.sum())]
-        outcomes = np.minimum(_squared_distances(coordinates, drawn), distance)
-        best = (outcomes * weights).sum(axis=1).argmin()
-        centres.append(drawn[best])
-        distance = outcomes[best]
-    return np.array(centres)
-
-
-def _settle(coordinates: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    for _ in range(MAX_ITERATIONS):
-        cluster, _ = _nearest(coordinates, centres)
-        sizes = np.bincount(cluster, weights, len(centres))[:, None]
-        sums = np.stack([np.bincount(cluster, weights * values, len(centres)) for values in coordinates], axis=1)
-        means = np.divide(sums, sizes, out=centres.copy(), where=sizes > 0)
-        if np.array_equal(means, centres):
-            break
-        centres = means
-    return centres
+def _seed(points: DataFrame, k: int, n_starts: int, seed: int) -> list[np.ndarray]:
+    """For each start ``k`` centres, of which the first few also seed any smaller k."""
+    trials = np.empty((n_starts, 1, 0, len(points.columns) - 1))
+    for step in range(k + 1):
+        costs, drawn = _cost_and_draws(points, trials, np.random.default_rng([seed, step]))
+        best = np.arange(n_starts), costs.argmin(axis=1)
+        chosen = trials[best]
+        trials = np.concatenate([np.repeat(chosen[:, None], SEED_TRIALS, axis=1), drawn[best][:, :, None]], axis=2)
+    return list(chosen)
+
+
+def _cost_and_draws(points: DataFrame, trials: np.ndarray, random: np.random.Generator) -> tuple[np.ndarray, ...]:
+    """In one pass, the cost of each start's trial centres, and points drawn in proportion to their part of it.
+
+    Each point draws a waiting time, from a hash of its coordinates, at a rate equal to its cost. The shortest wins.
+    """
+    n_starts, n_trials, _, n_dimensions = trials.shape
+    salts = random.integers(2**64, size=(n_starts, SEED_TRIALS, 1), dtype=np.uint64)
+    shape = (n_starts, n_trials, SEED_TRIALS, 2 + n_dimensions)
+
+    def race(coordinates: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        result = np.empty(shape)
+        for start, salt in enumerate(salts):
+            waits = -np.log(_hashed_uniforms(coordinates, salt))
+            for trial, centres in enumerate(trials[start]):
+                costs = weights * (_nearest(coordinates, centres)[1] if len(centres) else 1.0)
+                speeds = costs / waits
+                winners = coordinates.T[speeds.argmax(axis=1)]
+                result[start, trial] = np.column_stack([np.full(SEED_TRIALS, costs.sum()), speeds.max(axis=1), winners])
+        return result.ravel()
+
+    def combine(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        a, b = a.reshape(shape), b.reshape(shape)
+        both = np.where(a[..., [1]] >= b[..., [1]], a, b)
+        both[..., 0] = a[..., 0] + b[..., 0]
+        return both.ravel()
+
+    outcome = _reduce(points, race, combine).reshape(shape)
+    return outcome[:, :, 0, 0], outcome[..., 2:]
+
+
+def _hashed_uniforms(coordinates: np.ndarray, salts: np.ndarray) -> np.ndarray:
+    """For each salt and point, a number strictly between 0 and 1."""
+    state = salts
+    for values in (coordinates + 0.0).view(np.uint64):
+        state = state ^ values
+        for multiplier in SPLITMIX_MULTIPLIERS:
+            state = (state ^ (state >> 31)) * np.uint64(multiplier)
+    return ((state >> 12) + 0.5) / 2**52
 
 
 def _nearest(coordinates: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
