@@ -1,5 +1,7 @@
 """Customers as they stood at earlier times. All snapshots come from one pass over the lines."""
 
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from tillwise.functions.numbers import money
 from tillwise.functions.times import month_from_number, month_number
 from tillwise.operators.customers import LINE_COUNTS, RFM, line_counts, with_daypart_ratios, with_rfm
 from tillwise.scratch import materialize
+from tillwise.sources.tables import literal_table
 
 
 def customer_snapshots(clean: DataFrame, period: Column, quiet_periods: bool = False) -> DataFrame:
@@ -17,17 +20,18 @@ def customer_snapshots(clean: DataFrame, period: Column, quiet_periods: bool = F
     a line in the following period. Periods without any sale get a snapshot only if ``quiet_periods`` is set.
     """
     totals = materialize(_running_totals(clean, period))
-    latest = totals.groupBy("period").agg(F.max("last_purchase_ts").alias("latest_ts"))
-    after_last = F.lit(totals.agg(F.max("period") + 1).first()[0]).cast("int")
-
-    def until(next_period: Column) -> Column:
-        return F.explode(F.sequence("period", F.coalesce(next_period, after_last) - 1))
+    # One row per period with a sale: the calendar bounds them, however many lines there are.
+    latest = dict(sorted(totals.groupBy("period").agg(F.max("last_purchase_ts")).collect()))
+    if quiet_periods and latest:
+        every_period = range(min(latest), max(latest) + 1)
+        latest = dict(zip(every_period, accumulate(map(latest.get, every_period), lambda last, own: own or last)))
+    calendar = literal_table(clean.sparkSession, list(latest.items()), "period int, latest_ts timestamp_ntz")
 
-    if quiet_periods:
-        latest = latest.withColumn("next_period", F.lead("period").over(Window.orderBy("period")))
-        latest = latest.select(until(F.col("next_period")).alias("period"), "latest_ts")
-    # One row per period of the calendar, however many lines there are.
-    snapshots = totals.withColumn("period", until(F.col("next_period"))).join(F.broadcast(latest), "period")
+    periods = calendar.agg(F.sort_array(F.collect_list("period"))).scalar()
+    first = F.array_position(periods, F.col("period"))
+    following = F.coalesce(F.array_position(periods, F.col("next_period")), F.lit(len(latest) + 1))
+    until_next = F.explode(F.slice(periods, first.cast("int"), (following - first).cast("int")))
+    snapshots = totals.withColumn("period", until_next).join(F.broadcast(calendar), "period")
     featured = with_daypart_ratios(with_rfm(snapshots, F.col("latest_ts")))
     return featured.withColumn("buys_next", F.col("next_period").eqNullSafe(F.col("period") + 1))
 
