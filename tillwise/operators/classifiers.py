@@ -1,21 +1,21 @@
 """The three repurchase classifiers on MLlib, and the cross-validation that chooses between them."""
 
 import math
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import product
 
-from pyspark.ml import Estimator, PipelineModel
+from pyspark.ml import Estimator, Model, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.operators.metrics import outcome_counts
+from tillwise.operators.metrics import outcome_figures
 from tillwise.operators.sampling import N_FOLDS
-from tillwise.scratch import materialize
+from tillwise.scratch import materialize, small_rows
 from tillwise.session import run_concurrently
 from tillwise.sources.tables import literal_table
 
@@ -32,6 +32,7 @@ FOLD_SCORES = (
     "model string, fold int, tp bigint, fp bigint, fn bigint, tn bigint, f1 double, mean_f1 double, is_best boolean"
 )
 
+NO_FOLD = -1
 ROWS_PER_PARTITION = 200_000
 MIN_ROWS_PER_PARTITION = 4_000
 PARTITIONS_OF_SMALL_TABLES = 8
@@ -79,30 +80,65 @@ DEFAULT_SETTINGS = ModelSettings()
 
 
 class TrainingSet:
-    """Labelled customers as MLlib examples, prepared once for any number of fits. Features stay unscaled."""
+    """Labelled customers as MLlib examples, laid out once for any number of fits. Features stay unscaled.
+
+    If the customers have a ``fold``, a fit can leave one out.
+    """
 
     def __init__(self, customers: DataFrame, features: Sequence[str]):
-        self.n_rows, n_positive = customers.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-        self.has_both_labels = 0 < n_positive < self.n_rows
+        given = F.col("fold") if "fold" in customers.columns else F.lit(None)
+        fold = F.coalesce(given, F.lit(NO_FOLD)).alias("fold")
+        self._counts = small_rows(customers.groupBy(fold, "label").count(), "folds and labels")
         self.assembler = VectorAssembler(inputCols=list(features), outputCol="features")
 
         # MLlib samples by partition and row position. Fixing both from the rows alone makes a fit repeatable.
+        n_rows = self.label_counts().total()
         n_partitions = max(
-            self.n_rows // ROWS_PER_PARTITION + 1,
-            min(math.ceil(self.n_rows / MIN_ROWS_PER_PARTITION), PARTITIONS_OF_SMALL_TABLES),
+            n_rows // ROWS_PER_PARTITION + 1,
+            min(math.ceil(n_rows / MIN_ROWS_PER_PARTITION), PARTITIONS_OF_SMALL_TABLES),
         )
         laid_out = customers.repartition(n_partitions, "customer_id").sortWithinPartitions("customer_id")
         label = F.col("label").alias("label", metadata=BINARY_LABEL)
-        self.examples = materialize(self.assembler.transform(laid_out).select("features", label))
+        self.examples = materialize(self.assembler.transform(laid_out).select("features", label, fold))
 
-    def fit(self, model: str, settings: ModelSettings = DEFAULT_SETTINGS) -> PipelineModel | None:
+    def label_counts(self, without_fold: int | None = None) -> Counter[int]:
+        """The number of examples of each label that occurs."""
+        return sum((Counter({label: n}) for fold, label, n in self._counts if fold != without_fold), Counter())
+
+    def fit(
+        self, model: str, settings: ModelSettings = DEFAULT_SETTINGS, without_fold: int | None = None
+    ) -> PipelineModel | None:
         """Fit one of ``MODELS``. Without training rows there is no model."""
-        if self.n_rows == 0:
+        counts = self.label_counts(without_fold)
+        if not counts:
             return None
-        if model == LOGISTIC_REGRESSION and not self.has_both_labels:
+        if model == LOGISTIC_REGRESSION and len(counts) == 1:
             # One label has no finite fit, and MLlib would predict 1 whichever it is. A tree gives the right constant.
             model = DECISION_TREE
-        return PipelineModel([self.assembler, settings.estimator(model, self.n_rows).fit(self.examples)])
+        examples = self.examples if without_fold is None else self.examples.where(F.col("fold") != without_fold)
+        return PipelineModel([self.assembler, settings.estimator(model, counts.total()).fit(examples)])
+
+    def cross_validate(
+        self, models: Sequence[str] = MODELS, n_folds: int = N_FOLDS, settings: ModelSettings = DEFAULT_SETTINGS
+    ) -> DataFrame:
+        """The outcomes and F1 of each model on each fold, its ``mean_f1``, and ``is_best`` on the winner's rows.
+
+        All fits run side by side. MLlib's CrossValidator would take the folds in turn and also refit the losers.
+        """
+        spark, folds = self.examples.sparkSession, range(n_folds)
+        scores = run_concurrently(spark, (partial(self._score_fold, fold, models, settings) for fold in folds))
+        mean_f1 = {model: math.fsum(score[model].f1 for score in scores) / n_folds for model in models}
+        winner = max(models, key=mean_f1.__getitem__)
+        rows = [(name, fold, *scores[fold][name], mean_f1[name], name == winner) for name in models for fold in folds]
+        return literal_table(spark, rows, FOLD_SCORES)
+
+    def _score_fold(self, fold: int, models: Sequence[str], settings: ModelSettings) -> Row:
+        """Fit the models without a fold, and count the outcomes of them all in one pass over it."""
+        scored = self.examples.where(F.col("fold") == fold)
+        fits = run_concurrently(scored.sparkSession, (partial(self.fit, name, settings, fold) for name in models))
+        for name, fit in zip(models, fits, strict=True):
+            scored = predict(fit and fit.stages[-1], scored).drop("probability").withColumnRenamed("prediction", name)
+        return scored.agg(*(F.struct(*outcome_figures(name)).alias(name) for name in models)).first()
 
 
 def fit_classifier(
@@ -112,7 +148,7 @@ def fit_classifier(
     return TrainingSet(training, features).fit(model, settings)
 
 
-def predict(model: PipelineModel | None, customers: DataFrame) -> DataFrame:
+def predict(model: Model | None, customers: DataFrame) -> DataFrame:
     """Add the ``probability`` of label 1 and the ``prediction``. With no model, nobody is expected to buy."""
     if model is None:
         scored = customers.withColumn("probability", F.lit(0.0))
@@ -136,24 +172,8 @@ def cross_validate(
     n_folds: int = N_FOLDS,
     settings: ModelSettings = DEFAULT_SETTINGS,
 ) -> DataFrame:
-    """The outcomes and F1 of each model on each fold, the model's ``mean_f1``, and ``is_best`` on the winner's rows.
-
-    All fits run side by side. MLlib's CrossValidator would take the folds in turn and also refit the losers.
-    """
-    spark, folds = split.sparkSession, range(n_folds)
-    others = (split.where(F.col("fold") != fold) for fold in folds)
-    training_sets = run_concurrently(spark, (partial(TrainingSet, customers, features) for customers in others))
-
-    def score(model: str, fold: int) -> Row:
-        fitted = training_sets[fold].fit(model, settings)
-        return outcome_counts(predict(fitted, split.where(F.col("fold") == fold))).first()
-
-    trials = list(product(models, folds))
-    outcomes = dict(zip(trials, run_concurrently(spark, (partial(score, *trial) for trial in trials))))
-    mean_f1 = {model: math.fsum(outcomes[model, fold].f1 for fold in folds) / n_folds for model in models}
-    winner = max(models, key=mean_f1.__getitem__)
-    rows = [(model, fold, *outcomes[model, fold], mean_f1[model], model == winner) for model, fold in trials]
-    return literal_table(spark, rows, FOLD_SCORES)
+    """``TrainingSet.cross_validate`` on the customers who have a ``fold``."""
+    return TrainingSet(split.where(F.col("fold").isNotNull()), features).cross_validate(models, n_folds, settings)
 
 
 def model_scoreboard(fold_scores: DataFrame) -> DataFrame:
@@ -184,7 +204,7 @@ def logistic_weights(
 ) -> DataFrame:
     """The intercept and each raw feature's weight in the log-odds of label 1; no rows unless both labels occur."""
     training, rows = TrainingSet(labelled, features), []
-    if training.has_both_labels:
+    if len(training.label_counts()) == 2:
         fitted = training.fit(LOGISTIC_REGRESSION, settings).stages[-1]
         rows = [("intercept", fitted.intercept), *zip(features, fitted.coefficients.toArray().tolist())]
     return literal_table(labelled.sparkSession, rows, "term string, weight double")

@@ -13,18 +13,24 @@ from tillwise.scratch import materialize
 CELLS = {"tp": (1, 1), "fp": (0, 1), "fn": (1, 0), "tn": (0, 0)}
 
 
-def f1() -> Column:
-    """F1 of label 1 from the columns ``tp``, ``fp`` and ``fn``; 0 if undefined."""
-    return ratio_or_zero(2 * F.col("tp"), 2 * F.col("tp") + F.col("fp") + F.col("fn"))
+def f1(tp: Column, fp: Column, fn: Column) -> Column:
+    """F1 of label 1 from the true positives, false positives and false negatives; 0 if undefined."""
+    return ratio_or_zero(2 * tp, 2 * tp + fp + fn)
+
+
+def outcome_figures(prediction: str = "prediction") -> list[Column]:
+    """The aggregates ``tp``, ``fp``, ``fn``, ``tn`` and ``f1`` of a column of predictions."""
+    counts = {
+        name: F.count_if((F.col("label") == label) & (F.col(prediction) == predicted))
+        for name, (label, predicted) in CELLS.items()
+    }
+    figures = {**counts, "f1": f1(counts["tp"], counts["fp"], counts["fn"])}
+    return [figure.alias(name) for name, figure in figures.items()]
 
 
 def outcome_counts(predictions: DataFrame) -> DataFrame:
-    """One row with ``tp``, ``fp``, ``fn``, ``tn`` and ``f1``."""
-    counts = [
-        F.count_if((F.col("label") == label) & (F.col("prediction") == prediction)).alias(name)
-        for name, (label, prediction) in CELLS.items()
-    ]
-    return predictions.agg(*counts).withColumn("f1", f1())
+    """One row with the ``outcome_figures``."""
+    return predictions.agg(*outcome_figures())
 
 
 def confusion_matrix(predictions: DataFrame) -> DataFrame:
@@ -85,5 +91,5 @@ def recency_thresholds(labelled: DataFrame) -> DataFrame:
         fp.alias("fp"),
         (F.sum("positives").over(everyone) - tp).alias("fn"),
         (F.sum("negatives").over(everyone) - fp).alias("tn"),
-    ).withColumn("f1", f1())
+    ).withColumn("f1", f1(F.col("tp"), F.col("fp"), F.col("fn")))
     return scored.withColumn("is_best", F.row_number().over(Window.orderBy(F.desc("f1"), "threshold")) == 1)
