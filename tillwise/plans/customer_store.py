@@ -9,12 +9,14 @@ from tillwise.operators.joins import sized
 from tillwise.scratch import materialize
 from tillwise.session import run_concurrently
 from tillwise.sources.batch_table import BatchTable
+from tillwise.sources.buckets import touched_buckets
 from tillwise.sources.storage import MissingInputError
 
 TOTALS = (
     "customer_id bigint, last_purchase_ts timestamp_ntz, frequency bigint, spend decimal(38,4), "
     "morning_lines bigint, night_lines bigint, total_lines bigint, feed_lines bigint"
 )
+PURCHASES = "customer_id bigint, invoice_no string"
 SUMMED = ("frequency", "spend", *LINE_COUNTS, "feed_lines")
 PURCHASE = ["customer_id", "invoice_no"]
 
@@ -29,9 +31,9 @@ class CustomerStore:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
-        self.totals = BatchTable(spark, f"{folder}/totals", TOTALS, key=["customer_id"])
-        self.purchases = BatchTable(spark, f"{folder}/purchases", "customer_id bigint, invoice_no string")
-        self.messages = BatchTable(spark, f"{folder}/messages", "message_id bigint")
+        self.totals = BatchTable(spark, f"{folder}/totals", TOTALS, key=["customer_id"], sorted_by="customer_id")
+        self.purchases = BatchTable(spark, f"{folder}/purchases", PURCHASES, sorted_by="invoice_no")
+        self.messages = BatchTable(spark, f"{folder}/messages", "message_id bigint", sorted_by="message_id")
 
     def has_history(self) -> bool:
         """Whether the store has been started."""
@@ -41,7 +43,7 @@ class CustomerStore:
         """Start the store from the clean history, unless that has been done."""
         if not self.has_history():
             purchases = materialize(_purchase_totals(clean).withColumn("is_new", F.col("invoice_no").isNotNull()))
-            self.purchases.replace(0, purchases.where("is_new").select(*PURCHASE).sortWithinPartitions("invoice_no"))
+            self.purchases.replace(0, purchases.where("is_new").select(*PURCHASE))
             self.totals.replace(0, _add_up(_as_totals(purchases, from_feed=False)))
 
     def upsert(self, feed: DataFrame) -> None:
@@ -61,8 +63,9 @@ class CustomerStore:
                 lambda: self.purchases.append(batch_id, purchases.where("is_new").select(*PURCHASE)),
             ],
         )
-        earlier = self.totals.read().join(sized(changes.select("customer_id")), "customer_id", "left_semi")
-        self.totals.upsert(batch_id, _add_up(earlier.unionByName(changes)))
+        nearby = self.totals.read(where=touched_buckets(changes, "customer_id"))
+        earlier = nearby.join(sized(changes.select("customer_id")), "customer_id", "left_semi")
+        self.totals.append(batch_id, _add_up(earlier.unionByName(changes)))
 
     def features(self) -> DataFrame:
         """Every customer's current totals and features, and the ``source`` of their lines.
@@ -77,11 +80,10 @@ class CustomerStore:
 def _marked_new(rows: DataFrame, ledger: DataFrame, serial: str) -> DataFrame:
     """Add ``is_new`` to rows that are unique in the ledger's columns: they have a ``serial`` and are not in it yet.
 
-    Serial numbers mostly rise with time, so their range lets the scan skip old pages. What is left of the ledger is
-    narrowed to the batch before anything is shuffled.
+    Only the ledger's buckets that the batch touches are read, and they are narrowed to the batch before any shuffle.
     """
     rows, key = materialize(rows), ledger.columns
-    nearby = ledger.where(F.col(serial).between(*rows.agg(F.min(serial), F.max(serial)).first()))
+    nearby = ledger.where(touched_buckets(rows, serial))
     known = nearby.join(sized(rows.select(*key)), key, "left_semi").withColumn("is_new", F.lit(False))
     marked = rows.join(known.hint("merge"), key, "left")
     return materialize(marked.withColumn("is_new", F.coalesce("is_new", F.col(serial).isNotNull())))

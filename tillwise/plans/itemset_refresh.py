@@ -23,16 +23,22 @@ class ItemsetStore:
         """The itemsets that were frequent at the last build or refresh."""
         return self.table.read()
 
-    def build(self, lines: DataFrame) -> None:
-        """Mine basket lines and save the result."""
-        self._replace(frequent_itemsets(lines, self.min_support))
+    def build(self, lines: DataFrame) -> int:
+        """Mine basket lines, save the result, and return its version."""
+        last = self.table.last_batch()
+        version = 0 if last is None else last + 1
+        self.table.replace(version, frequent_itemsets(lines, self.min_support))
+        return version
 
-    def refresh(self, old_lines: DataFrame, new_lines: DataFrame) -> DataFrame:
-        """Replace the itemsets of ``old_lines`` by those of both inputs, and tell which were kept, added or dropped.
+    def refresh(self, version: int, old_lines: DataFrame, new_lines: DataFrame) -> DataFrame:
+        """Follow ``version``, mined from ``old_lines``, by one from both inputs; tell what was kept, added or dropped.
 
-        The result has true counts before and after, also below the threshold. The two differ only by what the
-        baskets with new lines gained, so only those are counted a second time.
+        Repeating the call gives the same answer and saves nothing further. The result has true counts before and after,
+        also below the threshold. The two differ only by what the baskets with new lines gained, so only those are
+        counted a second time.
         """
+        if self.table.last_batch() not in (version, version + 1):
+            raise ValueError(f"Version {version} is neither the current one nor the one before it")
         new_lines = materialize(new_lines)
         touched = new_lines.select("invoice_no").distinct()
         touched_before, current = run_concurrently(
@@ -44,7 +50,8 @@ class ItemsetStore:
         )
 
         old, new = F.col("old_freq"), F.col("new_freq")
-        compared = materialize(_counts(self.read(), "old_freq").join(_counts(current, "new_freq"), "items", "full"))
+        earlier = self.table.read(before=version + 1)
+        compared = materialize(_counts(earlier, "old_freq").join(_counts(current, "new_freq"), "items", "full"))
         moved = materialize(compared.where(old.isNull() | new.isNull()).select("items"))
         before, after = run_concurrently(
             self.spark,
@@ -60,13 +67,10 @@ class ItemsetStore:
             F.coalesce(old, new - gain).alias("old_freq"),
             F.coalesce(new, old + gain).alias("new_freq"),
         )
-        self._replace(current)
+        if self.table.last_batch() == version:
+            self.table.replace(version + 1, current)
         return changes
 
-    def _replace(self, itemsets: DataFrame) -> None:
-        last = self.table.last_batch()
-        self.table.replace(0 if last is None else last + 1, itemsets)
-
 
 def _counts(itemsets: DataFrame, name: str) -> DataFrame:
     return itemsets.select("items", F.col("freq").alias(name))

@@ -13,7 +13,7 @@ from tillwise.plans.customer_store import CustomerStore
 from tillwise.plans.itemset_refresh import ItemsetStore
 from tillwise.queries import _sql as sql
 from tillwise.queries._inputs import history
-from tillwise.scratch import materialize, new_folder
+from tillwise.scratch import new_folder, save_table
 from tillwise.sources.tables import read_table
 
 
@@ -57,9 +57,9 @@ FROM customers
 def itemset_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which frequent itemsets the feed keeps, adds and drops, with their true counts before and after."""
     store = ItemsetStore(spark, new_folder(spark, "itemsets"))
-    old_lines = materialize(basket_lines(history(spark, data_dir)))
-    store.build(old_lines)
-    changes = store.refresh(old_lines, basket_lines(clean_lines(read_table(spark, data_dir, "invoice_feed"))))
+    old_lines = save_table(basket_lines(history(spark, data_dir)))
+    new_lines = basket_lines(clean_lines(read_table(spark, data_dir, "invoice_feed")))
+    changes = store.refresh(store.build(old_lines), old_lines, new_lines)
     return changes.select(itemset_text("items").alias("itemset"), "status", "old_freq", "new_freq")
 
 

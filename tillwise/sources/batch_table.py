@@ -1,82 +1,118 @@
 """Parquet tables that change in numbered batches and can be read at any moment."""
 
+import re
 from collections.abc import Sequence
+from functools import cache
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwise.sources import storage
 from tillwise.sources.tables import literal_table
 
-# After this many upserts the next one saves the whole table, so a read never merges more folders than this.
-MAX_PENDING_CHANGES = 16
+# This many folders of a similar age span are merged into one.
+MERGE_FACTOR = 4
+# Folders lie on shelves, so that finding the live ones never lists all that have been written.
+BATCHES_PER_SHELF = 32
+
+_FOLDER_NAME = re.compile(r"(\d+)-(\d+)")
+
+
+class Part(NamedTuple):
+    """The folder that holds what the batches from ``first`` to ``last`` did."""
+
+    first: int
+    last: int
+
+    @property
+    def tier(self) -> int:
+        """How many times its rows have been merged."""
+        n_batches, tier = self.last - self.first + 1, 0
+        while n_batches := n_batches // MERGE_FACTOR:
+            tier += 1
+        return tier
 
 
 class BatchTable:
-    """A table made of ``whole/batch=N`` and ``changes/batch=N`` folders.
+    """A table made of folders that each cover a stretch of batches.
 
-    A batch writes only its own folder, and readers ignore that folder until it is finished. So a batch that stops
-    halfway leaves the previous table intact. It must be written again before the next one, which doubles nothing.
-    Folders older than the newest whole table are no longer read and are left to the storage's retention rules.
+    A batch writes one folder, and readers ignore it until it is finished. So a batch that stops halfway leaves the
+    previous table intact. It must be written again before the next one, which doubles nothing. Now and then a batch
+    takes the latest folders into its own, so both the folders to read and the rewrites of a row grow only with the
+    logarithm of the number of batches. Folders that are no longer read are left to the storage's retention rules.
+
+    Rows are stored in the order of ``sorted_by``, so that a read of a few ranges of that column skips the rest.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str, key: Sequence[str] = ()):
+    def __init__(
+        self, spark: SparkSession, folder: str, schema: str, key: Sequence[str] = (), sorted_by: str | None = None
+    ):
         self.spark = spark
         self.folder = folder
         self.schema = schema
         self.key = list(key)
+        self.sorted_by = sorted_by
 
     def append(self, batch_id: int, rows: DataFrame) -> None:
-        """Add ``rows`` as this batch."""
-        storage.write_parquet(rows, self._path("changes", batch_id))
+        """Add ``rows`` as this batch. If the table has a key, they take the place of earlier rows with theirs."""
+        earlier, merged, part = self.live_parts(batch_id), [], Part(batch_id, batch_id)
+        n_peers = MERGE_FACTOR - 1
+        while len(earlier) >= n_peers and all(peer.tier <= part.tier for peer in earlier[-n_peers:]):
+            merged, earlier = earlier[-n_peers:] + merged, earlier[:-n_peers]
+            part = Part(merged[0].first, batch_id)
+        if merged:
+            rows = self._newest(self._scan(merged).unionByName(rows.withColumn("batch", F.lit(batch_id))))
+            rows = rows.repartitionByRange(self.sorted_by) if self.sorted_by else rows
+        self._write(part, rows)
 
     def replace(self, batch_id: int, rows: DataFrame) -> None:
         """Make ``rows`` the whole table as of this batch."""
-        storage.write_parquet(rows, self._path("whole", batch_id))
-
-    def upsert(self, batch_id: int, rows: DataFrame) -> None:
-        """Insert ``rows``, one per key, in place of any earlier rows with their keys."""
-        _, changes = self._live_batches(batch_id)
-        if len(changes) < MAX_PENDING_CHANGES:
-            self.append(batch_id, rows)
-        else:
-            earlier = self.read(before=batch_id).withColumn("batch", F.lit(batch_id - 1))
-            self.replace(batch_id, self._newest(earlier.unionByName(rows.withColumn("batch", F.lit(batch_id)))))
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table as it stands, or as it stood before the given batch."""
-        whole, changes = self._live_batches(before)
-        parts = [self._scan(kind, ids) for kind, ids in (("whole", whole), ("changes", changes)) if ids]
+        self._write(Part(0, batch_id), rows)
+
+    def read(self, before: int | None = None, where: Column | None = None) -> DataFrame:
+        """The table as it stands, or as it stood before the given batch. In a keyed table, ``where`` tests the key."""
+        parts = self.live_parts(before)
         if not parts:
             return literal_table(self.spark, [], self.schema)
-        rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-        return self._newest(rows) if self.key and len(whole + changes) > 1 else rows.drop("batch")
+        rows = self._scan(parts) if where is None else self._scan(parts).where(where)
+        return self._newest(rows) if len(parts) > 1 else rows.drop("batch")
 
     def last_batch(self) -> int | None:
         """The number of the latest finished batch."""
-        whole, changes = self._live_batches(None)
-        return max(whole + changes, default=None)
+        return max((part.last for part in self.live_parts()), default=None)
+
+    def live_parts(self, before: int | None = None) -> list[Part]:
+        """The folders that make up the table, oldest first."""
+        shelves = sorted(int(name) for name in storage.child_names(self.spark, self.folder) if name.isdigit())
+
+        @cache
+        def on_shelf(shelf: int) -> list[Part]:
+            matches = map(_FOLDER_NAME.fullmatch, storage.child_names(self.spark, f"{self.folder}/{shelf}"))
+            return sorted((Part(*map(int, match.groups())) for match in matches if match), key=lambda part: -part.last)
+
+        def newest(limit: float) -> Part | None:
+            parts = (part for shelf in shelves[::-1] if shelf * BATCHES_PER_SHELF < limit for part in on_shelf(shelf))
+            return next((p for p in parts if p.last < limit and storage.is_finished(self.spark, self.path(p))), None)
 
-    def _path(self, kind: str, batch_id: int) -> str:
-        return f"{self.folder}/{kind}/batch={batch_id}"
+        live, limit = [], float("inf") if before is None else before
+        while part := newest(limit):
+            live, limit = [part, *live], part.first
+        return live
 
-    def _live_batches(self, before: int | None) -> tuple[list[int], list[int]]:
-        whole = self._finished("whole", before)[-1:]
-        changes = [batch_id for batch_id in self._finished("changes", before) if not whole or batch_id > whole[0]]
-        return whole, changes
+    def path(self, part: Part) -> str:
+        """Where a folder lies."""
+        return f"{self.folder}/{part.last // BATCHES_PER_SHELF}/{part.first}-{part.last}"
 
-    def _finished(self, kind: str, before: int | None) -> list[int]:
-        names = storage.child_names(self.spark, f"{self.folder}/{kind}")
-        numbers = (int(name.removeprefix("batch=")) for name in names if name.startswith("batch="))
-        started = sorted(batch_id for batch_id in numbers if before is None or batch_id < before)
-        if started and not storage.is_finished(self.spark, self._path(kind, started[-1])):
-            started.pop()
-        return started
+    def _write(self, part: Part, rows: DataFrame) -> None:
+        rows = rows.sortWithinPartitions(self.sorted_by) if self.sorted_by else rows
+        storage.write_parquet(rows.withColumn("batch", F.lit(part.last).cast("bigint")), self.path(part))
 
-    def _scan(self, kind: str, batch_ids: list[int]) -> DataFrame:
-        reader = self.spark.read.schema(f"{self.schema}, batch bigint").option("basePath", f"{self.folder}/{kind}")
-        return reader.parquet(*(self._path(kind, batch_id) for batch_id in batch_ids))
+    def _scan(self, parts: Sequence[Part]) -> DataFrame:
+        return self.spark.read.schema(f"{self.schema}, batch bigint").parquet(*map(self.path, parts))
 
     def _newest(self, rows: DataFrame) -> DataFrame:
-        age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("batch")))
-        return rows.withColumn("batch", age).where(F.col("batch") == 1).drop("batch")
+        if self.key:
+            age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("batch")))
+            rows = rows.withColumn("batch", age).where(F.col("batch") == 1)
+        return rows.drop("batch")

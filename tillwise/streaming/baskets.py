@@ -16,6 +16,7 @@ from tillwise.operators.rules import MIN_CONFIDENCE, SIDES, association_rules, w
 from tillwise.scratch import materialize
 from tillwise.sources import storage
 from tillwise.sources.batch_table import BatchTable
+from tillwise.sources.buckets import touched_buckets
 from tillwise.streaming.job import StreamJob
 
 RULE_FIGURES = ("freq", "support", "confidence", "lift")
@@ -57,7 +58,7 @@ class BasketSuggestionsJob(StreamJob):
         best = recommend(holdings, "invoice_no", self._offers(), k=1)
         # A changed basket to which no rule applies gets a null, which withdraws its earlier suggestion.
         current = baskets.join(best.hint("merge"), "invoice_no", "left")
-        self.suggestions.upsert(batch_id, current.select("invoice_no", F.col("item").alias("suggestion"), "confidence"))
+        self.suggestions.append(batch_id, current.select("invoice_no", F.col("item").alias("suggestion"), "confidence"))
 
 
 class PairRulesJob(StreamJob):
@@ -66,7 +67,7 @@ class PairRulesJob(StreamJob):
     Counting every pair of every basket would cost the square of its length. A pair can only be frequent if both
     its items are, so pairs are counted among *tracked* items alone. An item is tracked from when it becomes frequent
     until it falls below half the threshold; on entry its earlier lines are replayed from the log of basket items.
-    Each batch recounts only the baskets that gained a tracked item.
+    Otherwise a batch reads only the log's buckets that it touches, and recounts the baskets that gained a tracked item.
     """
 
     def __init__(
@@ -75,7 +76,7 @@ class PairRulesJob(StreamJob):
         super().__init__(spark, folder)
         self.min_support = min_support
         self.min_confidence = min_confidence
-        self.log = BatchTable(spark, f"{folder}/basket_items", "invoice_no string, item string")
+        self.log = BatchTable(spark, f"{folder}/basket_items", "invoice_no string, item string", sorted_by="invoice_no")
         # The row with a null item counts the baskets themselves.
         self.item_counts = BatchTable(spark, f"{folder}/item_counts", "item string, freq bigint", key=["item"])
         self.tracked = BatchTable(spark, f"{folder}/tracked_itemsets", schemas.ITEMSETS)
@@ -113,7 +114,7 @@ class PairRulesJob(StreamJob):
         is_basket_count = F.col("item").isNull()
         parts = earlier.join(sized(gains.select("item")), "item", "left_semi").union(earlier.where(is_basket_count))
         counts = materialize(parts.union(gains).groupBy("item").agg(F.sum("freq").alias("freq")))
-        self.item_counts.upsert(batch_id, counts)
+        self.item_counts.append(batch_id, counts)
         return counts.dropna(), counts.where(is_basket_count).agg(F.sum("freq")).first()[0] or 0
 
     def _count_pairs(self, new_items: DataFrame, frequent: DataFrame, needed: Column, batch_id: int) -> DataFrame:
@@ -130,14 +131,17 @@ class PairRulesJob(StreamJob):
         for end in (F.array_min("items"), F.array_max("items")):
             earlier = lookup(earlier.withColumn("item", end), counted_items, ["item"], "left_semi")
 
-        logged = lookup(self.log.read(before=batch_id), vocabulary, ["item"])
-        arrived = lookup(new_items, vocabulary, ["item"], "left_semi")
-        uncounted = materialize(logged.where(~F.col("is_counted")).drop("is_counted").unionByName(arrived))
-        touched = uncounted.select("invoice_no").distinct()
-        counted = logged.where("is_counted").drop("is_counted")
-        counted = materialize(lookup(counted, touched, ["invoice_no"], "left_semi"))
-
-        after = count_items_and_pairs(counted.unionByName(uncounted))
-        before = count_items_and_pairs(counted).withColumn("freq", -F.col("freq"))
-        changes = earlier.select("items", "freq").union(after).union(before)
-        return changes.groupBy("items").agg(F.sum("freq").alias("freq"))
+        uncounted = lookup(new_items, vocabulary, ["item"], "left_semi")
+        entering = vocabulary.where(~F.col("is_counted")).select("item")
+        if not entering.isEmpty():
+            uncounted = uncounted.unionByName(lookup(self.log.read(before=batch_id), entering, ["item"], "left_semi"))
+        uncounted = materialize(uncounted)
+        touched = materialize(uncounted.select("invoice_no").distinct())
+        nearby = self.log.read(before=batch_id, where=touched_buckets(touched, "invoice_no"))
+        counted = lookup(lookup(nearby, counted_items, ["item"], "left_semi"), touched, ["invoice_no"], "left_semi")
+
+        # The touched baskets are added as they are now, and taken away as they were.
+        versions = counted.withColumn("sign", F.explode(F.lit([1, -1])))
+        versions = materialize(versions.unionByName(uncounted.withColumn("sign", F.lit(1))))
+        changes = count_items_and_pairs(versions, by=["sign"]).select("items", F.col("freq") * F.col("sign"))
+        return earlier.select("items", "freq").union(changes).groupBy("items").agg(F.sum("freq").alias("freq"))

@@ -134,4 +134,4 @@ class WinbackAlertsJob(StreamJob):
             whole_days(F.col("last_purchase_ts"), F.col("returned_ts")).alias("days_away"),
             F.col("amount").cast("double"),
         )
-        self.alerts.upsert(batch_id, alerts)
+        self.alerts.append(batch_id, alerts)

@@ -37,7 +37,7 @@ class ProductFeaturesJob(StreamJob):
             )
         )
         return features.writeStream.outputMode("update").foreachBatch(
-            lambda changed, batch_id: self.products.upsert(batch_id, changed)
+            lambda changed, batch_id: self.products.append(batch_id, changed)
         )
 
     def result(self) -> DataFrame:
