@@ -1,6 +1,6 @@
 """Ranks and running totals over groups of any size."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from tillwise.scratch import materialize
 
 
-def total_before(df: DataFrame, weight: Column, name: str, order: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """Add ``name``: the sum of ``weight`` over the earlier rows of the same ``by`` group.
+def totals_before(
+    df: DataFrame, weights: Mapping[str, Column], order: Sequence[str], by: Sequence[str] = ()
+) -> DataFrame:
+    """Add under each name the sum of its weight over the earlier rows of the same ``by`` group.
 
     A plain window would put a whole group in one task. Here the rows are cut into sorted ranges, each range is
     summed on its own, and only the ranges' totals meet. ``order`` must be unique within a group, and ``by`` not null.
@@ -20,13 +22,21 @@ def total_before(df: DataFrame, weight: Column, name: str, order: Sequence[str],
     # Only a group that runs on from the previous range carries anything in, so there is at most one row per range.
     carried = (
         ranged.groupBy(*by, "_range")
-        .agg(F.sum(weight).alias("_total"))
-        .select(*by, "_range", F.sum("_total").over(earlier_ranges).alias("_carried"))
-        .where(F.col("_carried").isNotNull())
+        .agg(*(F.sum(weight).alias(name) for name, weight in weights.items()))
+        .select(*by, "_range", *(F.sum(name).over(earlier_ranges).alias(f"_{name}") for name in weights))
+        .dropna("all", subset=[f"_{name}" for name in weights])
     )
     earlier_rows = Window.partitionBy(*by, "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    total = F.coalesce(F.sum(weight).over(earlier_rows), F.lit(0)) + F.coalesce("_carried", F.lit(0))
-    return ranged.join(F.broadcast(carried), [*by, "_range"], "left").select(*df.columns, total.alias(name))
+    totals = (
+        (F.coalesce(F.sum(weight).over(earlier_rows), F.lit(0)) + F.coalesce(f"_{name}", F.lit(0))).alias(name)
+        for name, weight in weights.items()
+    )
+    return ranged.join(F.broadcast(carried), [*by, "_range"], "left").select(*df.columns, *totals)
+
+
+def total_before(df: DataFrame, weight: Column, name: str, order: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """``totals_before`` for a single weight."""
+    return totals_before(df, {name: weight}, order, by)
 
 
 def number_rows(df: DataFrame, name: str, order: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
