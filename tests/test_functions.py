@@ -44,6 +44,15 @@ def test_times_skipped_by_daylight_saving_are_kept(spark):
     assert evaluate(spark, lambda text: times.invoice_time(text, "dd.MM.yyyy HH:mm"), cases) == cases
 
 
+def test_the_whole_text_must_fit_one_of_several_layouts(spark):
+    layouts = ("M/d/yyyy H:mm", "yyyy-MM-dd HH:mm:ss", "d.M.yyyy H:mm", "yyyy-MM-dd'T'HH:mm[:ss]")
+    same = ["3/31/2024 1:30", "2024-03-31 01:30:00", "31.3.2024 1:30", "31.03.2024 01:30", "2024-03-31T01:30"]
+    invalid = ["30.2.2024 1:30", "1.003.2024 1:30", "1.3.0000 1:30", "2024-3-31 01:30:00", "2024-03-31 24:00:00"]
+    invalid += ["2024-03-31 01:30:60", "2024-03-31 01:30:00 ", "+12024-03-31 01:30:00"]
+    cases = dict.fromkeys(same, datetime(2024, 3, 31, 1, 30)) | dict.fromkeys(invalid)
+    assert evaluate(spark, lambda text: times.invoice_time(text, *layouts), cases) == cases
+
+
 def test_whole_days_count_elapsed_time(spark):
     cases = {datetime(2024, 3, 30, 12, 1): 1, datetime(2024, 3, 30, 12): 2, datetime(2024, 3, 31, 18): 0}
     later = times.wall_clock(datetime(2024, 4, 1, 12))

@@ -2,7 +2,7 @@
 
 import math
 import shutil
-from datetime import date
+from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,12 +11,14 @@ from tests.support import clean, file_stamps, items_of, line, raw, rows
 from tillwise import cli
 from tillwise.operators.classifiers import ModelSettings
 from tillwise.operators.itemsets import frequent_itemsets
+from tillwise.operators.snapshots import monthly_rfm
 from tillwise.plans import basket_rules, clean_table, publishing
 from tillwise.plans.analysis import run_analysis
 from tillwise.plans.repurchase import run_repurchase
+from tillwise.plans.settings import AnalysisSettings
 from tillwise.plans.workspace import TABLES, Workspace
 from tillwise.queries import jobs, labels
-from tillwise.sources.exports import restore_exports
+from tillwise.sources.exports import HEADER, restore_exports
 from tillwise.sources.storage import MissingInputError
 from tillwise.sources.tables import literal_table, read_table
 
@@ -76,6 +78,53 @@ def test_the_command_line_resumes_unless_told_to_redo(exports, unbroken, finishe
     assert rows(finished_copy.load("clean_lines")) == rows(unbroken[0].load("clean_lines"))
 
 
+def test_a_changed_setting_redoes_exactly_the_tables_that_it_affects(spark, exports, finished_copy):
+    def written(jobs, **settings):
+        return run_analysis(spark, exports, finished_copy.folder, jobs, settings=AnalysisSettings(**settings)).written
+
+    first_three = ["features", "baskets", "segments"]
+    assert written([*first_three, "repurchase"], min_support=0.05) == {"frequent_itemsets"}
+    assert written(first_three, min_support=0.05, label_window_days=60, held_out_share=0.5) == set()
+    with pytest.raises(MissingInputError, match="customer_features was made with other settings"):
+        written(["segments"], time_formats=["d.M.yyyy H:mm"])
+
+
+def test_an_iso_dated_export_runs_end_to_end_with_its_own_settings(spark, tmp_path):
+    def record(number):
+        moment = datetime(2024, 6, 30, 12, 0, 30) - timedelta(days=5 * (number // 2), seconds=number % 2)
+        return f"{number},A,{'MUG' if number % 10 else 'CUP'},{1 + number % 7},{moment},2.5,{number},UK"
+
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "shop.csv").write_text("\n".join([HEADER, *map(record, range(50))]))
+    options = ["--time-formats", "yyyy-MM-dd HH:mm:ss", "--support", "0.2", "--label-window", "60"]
+    options += ["--held-out", "0.25", "--by-header"]
+    assert cli.main(["analyse", str(tmp_path / "in"), str(tmp_path / "out"), *options]) == 0
+
+    saved = Workspace(spark, str(tmp_path / "out"))
+    assert [saved.load(name).count() for name in ("clean_lines", "frequent_itemsets", "predictions")] == [50, 1, 13]
+    rates = saved.load("customer_segments").join(saved.load("segment_strategies"), "cluster_id")
+    assert rates.agg(F.sum("repurchase_rate")).first()[0] == pytest.approx(25, abs=0.3)
+
+
+def test_the_configured_job_returns_every_customer_with_its_settings(spark, small_data):
+    result = jobs.configured_analysis_job(spark, small_data).toPandas()
+    assert result.customer_id.is_unique and result.n_itemsets.min() > 0 and result.n_rules.nunique() == 1
+    assert result.held_out.sum() == math.ceil(len(result) / 4) and result.held_out.equals(result.prediction.notna())
+    assert result[result.label == 1].recency.max() <= 61 <= result[result.label == 0].recency.min()
+
+
+def test_a_line_in_the_far_future_adds_one_snapshot_and_no_empty_months(spark):
+    dates = {1: "1/5/2024 9:00", 2: "3/5/2024 9:00", 3: "12/31/9999 9:00"}
+    snapshots = monthly_rfm(clean(spark, [line(date=text, customer=customer) for customer, text in dates.items()]))
+    months = [date(2024, 1, 1), *[date(2024, 3, 1)] * 2, *[date(9999, 12, 1)] * 3]
+    assert sorted(row.month for row in snapshots.collect()) == months
+
+    node = snapshots._jdf.queryExecution().executedPlan().executedPlan().plan()
+    while node.nodeName() != "Generate":
+        node = node.children().head()
+    assert node.metrics().apply("numOutputRows").value() == len(months)
+
+
 def test_the_command_line_saves_a_query(spark, small_data, tmp_path):
     assert cli.main(["query", "cleaning_audit", small_data, "--output", str(tmp_path / "audit")]) == 0
     assert spark.read.parquet(str(tmp_path / "audit")).count() == 5
@@ -91,7 +140,8 @@ def test_a_job_names_its_missing_input(spark, tmp_path, job, missing):
 
 
 def test_the_basket_job_reuses_saved_clean_lines(finished_copy, tmp_path):
-    reports = basket_rules.run_basket_rules(finished_copy, str(tmp_path / "no_exports"), min_support=0.9)
+    settings = AnalysisSettings(min_support=0.9)
+    reports = basket_rules.run_basket_rules(finished_copy, str(tmp_path / "no_exports"), settings)
     assert finished_copy.written == {"frequent_itemsets"}
     assert reports == {"top_rules": [], "top_itemsets": []}
 
@@ -104,7 +154,8 @@ def test_saved_itemsets_come_back_exactly(spark, tmp_path):
 
 
 def test_history_only_leaves_out_customers_who_are_new_in_the_window(unbroken, finished_copy):
-    [split] = run_repurchase(finished_copy, history_only=True, settings=ModelSettings(forest_trees=5))["split"]
+    settings = AnalysisSettings(history_only=True)
+    [split] = run_repurchase(finished_copy, settings=settings, models=ModelSettings(forest_trees=5))["split"]
     [full_split] = unbroken[1].reports["split"]
     assert split.n_training < full_split.n_training and split.repurchase_rate < full_split.repurchase_rate
 

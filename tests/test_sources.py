@@ -7,10 +7,12 @@ from itertools import product
 import pytest
 
 from tests.support import in_order, rows
+from tillwise.plans.clean_table import clean_by_header
 from tillwise.sources import batch_table, exports, stages
 from tillwise.sources.batch_table import BatchTable
+from tillwise.sources.buckets import touched_buckets
 from tillwise.sources.storage import MissingInputError
-from tillwise.sources.tables import literal_table
+from tillwise.sources.tables import literal_table, read_table
 
 
 def all_texts(alphabet, max_length):
@@ -42,6 +44,60 @@ def test_bad_records_are_set_aside_and_bad_values_become_null(spark, tmp_path):
     assert rows(exports.malformed(records)) == in_order(("a.csv", record) for record in malformed)
 
 
+def test_a_foreign_header_stops_reading_by_position(spark, tmp_path):
+    (tmp_path / "turned.csv").write_text(",".join(reversed(exports.FIELDS)) + "\nX,7,1,1/1/2024 9:00,1,MUG,A,1\n")
+    with pytest.raises(exports.HeaderError, match="turned.csv starts with 'Country,"):
+        exports.read_exports(spark, str(tmp_path))
+
+
+def test_each_file_is_cleaned_by_its_own_header(spark, tmp_path):
+    files = {
+        "a.csv": f'Till.No,{exports.HEADER}\r\n07,1,A," é,""x""",2.0,1/2/2024 9:00,1.5,7,UK\r\n8,short\r\n',
+        "b.csv": '\n"CustomerID",UnitPrice,InvoiceDate,Quantity,Description,StockCode,InvoiceNo,Memo\n'
+        "8,1,1/3/2024 9:00,1,NA,B,2,rush\nguest,1,1/3/2024 9:00,1,MUG,B,3,\n",
+    }
+    (tmp_path / "in").mkdir()
+    for name, text in files.items():
+        (tmp_path / "in" / name).write_bytes(text.encode("latin-1"))
+    clean = clean_by_header(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    assert clean.columns[:3] == ["Memo", "Till.No", "invoice_no"]
+    assert rows(clean) == [
+        ("rush", None, "2", "B", None, 1, datetime(2024, 1, 3, 9), 1, 8, None, 1),
+        (None, "07", "1", "A", ' é,"x"', 2, datetime(2024, 1, 2, 9), 1.5, 7, "UK", 3),
+    ]
+    malformed = stages.read_stage(spark, str(tmp_path / "out" / "malformed_records"), "file_name string, record string")
+    assert rows(malformed) == [("a.csv", "8,short")]
+
+
+@pytest.mark.parametrize(
+    ("header", "complaint"),
+    [(exports.HEADER.replace("Quantity,", ""), "no column Quantity"), (f"{exports.HEADER},record", ".*'record'")],
+)
+def test_an_unusable_header_is_named_with_its_file(spark, tmp_path, header, complaint):
+    (tmp_path / "shop.csv").write_text(header)
+    with pytest.raises(exports.HeaderError, match=f"shop.csv has {complaint}"):
+        clean_by_header(spark, str(tmp_path), str(tmp_path / "out"))
+
+
+def test_reading_a_table_leaves_the_session_alone(spark, small_data):
+    session = spark.newSession()
+    before = session.conf.getAll
+    read_table(session, small_data, "invoice_lines")
+    assert session.conf.getAll == before
+
+
+@pytest.mark.parametrize("touched", [[], [5, 499_990, 499_999], list(range(3, 500_000, 9973))])
+def test_a_sorted_table_is_read_only_where_a_batch_touches_it(spark, tmp_path, touched):
+    table = BatchTable(spark, str(tmp_path), "id bigint", sorted_by="id")
+    table.append(0, spark.range(500_000).repartition(1))
+    batch = literal_table(spark, [(None,), *zip(touched)], "id bigint")
+    nearby = table.read(where=touched_buckets(batch, "id"))
+    assert set(touched) <= {row.id for row in nearby.collect()}
+    if len(touched) == 3:
+        scan = nearby._jdf.queryExecution().executedPlan().collectLeaves().head()
+        assert scan.metrics().apply("numOutputRows").value() <= 50_000
+
+
 def test_missing_inputs_are_named(spark, tmp_path):
     with pytest.raises(MissingInputError, match="no_exports"):
         exports.read_exports(spark, str(tmp_path / "no_exports"))
@@ -82,23 +138,24 @@ def test_spreadsheet_is_one_file_with_one_byte_order_mark(spark, tmp_path):
 
 
 def test_batch_table_upserts_and_folds_changes_into_a_whole_table(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(batch_table, "MAX_PENDING_CHANGES", 2)
+    monkeypatch.setattr(batch_table, "MERGE_FACTOR", 2)
+    monkeypatch.setattr(batch_table, "BATCHES_PER_SHELF", 3)
     table, expected = BatchTable(spark, str(tmp_path), "id int, value int", key=["id"]), {}
     assert rows(table.read()) == []
     for batch_id in range(7):
         before = sorted(expected.items())
         expected[batch_id % 3] = batch_id
-        table.upsert(batch_id, literal_table(spark, [(batch_id % 3, batch_id)], table.schema))
+        table.append(batch_id, literal_table(spark, [(batch_id % 3, batch_id)], table.schema))
         assert rows(table.read()) == sorted(expected.items())
         assert rows(table.read(before=batch_id)) == before
-    assert sorted(path.name for path in (tmp_path / "whole").iterdir()) == ["batch=2", "batch=5"]
+    assert table.live_parts() == [(0, 3), (4, 5), (6, 6)]
 
 
 def test_batch_table_ignores_an_unfinished_batch_and_takes_a_repeat_once(spark, tmp_path):
     table = BatchTable(spark, str(tmp_path), "id int")
     for batch_id in (0, 1):
         table.append(batch_id, literal_table(spark, [(batch_id,)], table.schema))
-    (tmp_path / "changes" / "batch=1" / "_SUCCESS").unlink()
+    (tmp_path / "0" / "1-1" / "_SUCCESS").unlink()
     assert (table.last_batch(), rows(table.read())) == (0, [(0,)])
 
     table.append(1, literal_table(spark, [(1,)], table.schema))

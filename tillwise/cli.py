@@ -7,16 +7,26 @@ import logging
 import pkgutil
 import sys
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise import queries, schemas
 from tillwise.plans.analysis import JOBS, run_analysis
+from tillwise.plans.settings import USUAL_SETTINGS, AnalysisSettings
 from tillwise.session import build_session
+from tillwise.sources.exports import HeaderError
 from tillwise.sources.storage import MissingInputError, require_present
 
 Query = Callable[[SparkSession, str], DataFrame]
 
+SETTING_OPTIONS = (
+    ("--support", "min_support", float, "share of baskets that makes an itemset frequent"),
+    ("--confidence", "min_confidence", float, "least confidence of a rule"),
+    ("--label-window", "label_window_days", int, "last days in which a purchase counts as a repurchase"),
+    ("--held-out", "held_out_share", float, "share of customers kept out of training"),
+)
+
 
 def available_queries() -> dict[str, Query]:
     """Every ready-made query by name."""
@@ -40,6 +50,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     except MissingInputError as error:
         print(f"Missing input: {error}", file=sys.stderr)
         return 1
+    except HeaderError as error:
+        print(f"Unexpected header: {error}", file=sys.stderr)
+        return 1
     return 0
 
 
@@ -52,6 +65,13 @@ def _parser() -> argparse.ArgumentParser:
     analyse.add_argument("output", help="folder for the saved tables")
     analyse.add_argument("--jobs", nargs="+", choices=JOBS, default=JOBS, help="run only these jobs")
     analyse.add_argument("--redo", action="store_true", help="overwrite finished tables instead of resuming")
+    for option, name, kind, meaning in SETTING_OPTIONS:
+        usual = getattr(USUAL_SETTINGS, name)
+        analyse.add_argument(option, dest=name, type=kind, default=usual, help=f"{meaning} (default {usual})")
+    analyse.add_argument(
+        "--time-formats", nargs="+", default=USUAL_SETTINGS.time_formats, help="accepted Spark patterns for InvoiceDate"
+    )
+    analyse.add_argument("--by-header", action="store_true", help="find each export's columns by their names")
     analyse.add_argument("--history-only", action="store_true", help="keep the label window out of the features")
     analyse.add_argument("--strategy-rules", help="Parquet table of rule_no, keyword and strategy")
     analyse.set_defaults(run=_analyse)
@@ -67,6 +87,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _analyse(arguments: argparse.Namespace) -> None:
+    settings = AnalysisSettings(**{field.name: getattr(arguments, field.name) for field in fields(AnalysisSettings)})
     spark, rules = build_session(), None
     if arguments.strategy_rules:
         require_present(spark, arguments.strategy_rules)
@@ -78,7 +99,7 @@ def _analyse(arguments: argparse.Namespace) -> None:
         jobs=arguments.jobs,
         strategy_rules=rules,
         resume=not arguments.redo,
-        history_only=arguments.history_only,
+        settings=settings,
     )
     if not run.written:
         print("All tables were already finished; pass --redo to write them again.")

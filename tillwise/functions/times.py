@@ -1,5 +1,6 @@
 """Wall-clock time. Everything is ``timestamp_ntz``, so the session time zone never shows in a result."""
 
+import re
 from datetime import datetime
 
 from pyspark.sql import Column
@@ -9,6 +10,13 @@ from pyspark.sql import functions as F
 MORNING = (6, 12)
 NIGHT = (18, 24)
 
+USUAL_TIME_FORMATS = ("M/d/yyyy H:mm",)
+DIGITS_OF_FIELDS = {
+    "yyyy": r"(?!0000)\d{4}",
+    **{letter: r"\d\d?" for letter in "MdHhms"},
+    **{letter * 2: r"\d\d" for letter in "yMdHhms"},
+}
+
 # The layout M/d/yyyy H:mm, with nothing before or after it and a slot for the days to accept.
 INVOICE_TIME_LAYOUT = r"\A(?:1[0-2]|0?[1-9])/(?:%s)/(?!0000)\d{4} (?:2[0-3]|[01]?\d):[0-5]\d\z"
 DAYS_OF_EVERY_MONTH = r"1\d|2[0-8]|0?[1-9]"
@@ -29,12 +37,25 @@ def valid_invoice_time(text: Column) -> Column:
     return F.concat(year, F.lit("-"), month_and_day, F.substr(text, space)).try_cast("timestamp_ntz")
 
 
-def invoice_time(text: Column, time_format: str | None = None) -> Column:
-    """Parse ``M/d/yyyy H:mm``, or another Spark pattern if given. Anything but a real day and time gives null."""
-    if time_format is None:
+def invoice_time(text: Column, *time_formats: str) -> Column:
+    """Parse by the first of some Spark patterns that the whole text fits, by default ``M/d/yyyy H:mm``.
+
+    Anything but a real day and time gives null.
+    """
+    return F.coalesce(*(_parse(text, time_format) for time_format in time_formats or USUAL_TIME_FORMATS))
+
+
+def _parse(text: Column, time_format: str) -> Column:
+    if time_format in USUAL_TIME_FORMATS:
         return F.when(is_invoice_time(text), valid_invoice_time(text))
+    # Spark's parser alone would also take signs, extra zeros and the year 0.
+    layout = "".join(
+        DIGITS_OF_FIELDS.get(part, ".*" if part[0].isalpha() or part[0] in "'[" else re.escape(part))
+        for part, _ in re.findall(r"('[^']*'|\[.*\]|(.)\2*)", time_format)
+    )
     instant = F.try_to_timestamp(F.concat(text, F.lit(" Z")), F.lit(f"{time_format} X"))
-    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), wall_clock(datetime(1970, 1, 1)))
+    moment = F.timestamp_add("MICROSECOND", F.unix_micros(instant), wall_clock(datetime(1970, 1, 1)))
+    return F.when(text.rlike(rf"\A{layout}\z"), moment)
 
 
 def wall_clock(moment: datetime | None) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.columns import computed_once
 from tillwise.functions.numbers import money, ratio_or_zero
-from tillwise.functions.times import invoice_time, is_invoice_time, valid_invoice_time
+from tillwise.functions.times import USUAL_TIME_FORMATS, invoice_time, is_invoice_time, valid_invoice_time
 from tillwise.operators.dedup import first_copies
 from tillwise.operators.joins import with_group_totals
 from tillwise.scratch import materialize
@@ -33,11 +33,11 @@ def keep_positive_sales(lines: DataFrame) -> DataFrame:
     return lines.where(_is_positive("quantity") & _is_positive("unit_price"))
 
 
-def parse_invoice_time(lines: DataFrame, time_format: str | None = None) -> DataFrame:
+def parse_invoice_time(lines: DataFrame, time_formats: Sequence[str] = USUAL_TIME_FORMATS) -> DataFrame:
     """Put ``invoice_ts`` in the place of the ``invoice_date`` text and drop the lines where it is not valid."""
     text = F.col("invoice_date")
-    if time_format is not None:
-        return _with_invoice_ts(lines, computed_once(invoice_time(text, time_format))).dropna(subset=["invoice_ts"])
+    if tuple(time_formats) != USUAL_TIME_FORMATS:
+        return _with_invoice_ts(lines, computed_once(invoice_time(text, *time_formats))).dropna(subset=["invoice_ts"])
     # Testing the text rather than the parsed time lets a job that never uses the time skip the parsing.
     return _with_invoice_ts(lines.where(is_invoice_time(text)), valid_invoice_time(text))
 
@@ -47,9 +47,9 @@ def add_line_amount(lines: DataFrame) -> DataFrame:
     return lines.withColumn("total_amount", F.col("quantity") * F.col("unit_price"))
 
 
-def clean_lines(lines: DataFrame, time_format: str | None = None) -> DataFrame:
+def clean_lines(lines: DataFrame, time_formats: Sequence[str] = USUAL_TIME_FORMATS) -> DataFrame:
     """Apply all cleaning steps."""
-    return add_line_amount(parse_invoice_time(keep_positive_sales(drop_anonymous(lines)), time_format))
+    return add_line_amount(parse_invoice_time(keep_positive_sales(drop_anonymous(lines)), time_formats))
 
 
 def clean_messages(feed: DataFrame, columns: Sequence[str] = ()) -> DataFrame:

@@ -5,8 +5,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwise.operators.strategies import default_strategy_rules
 from tillwise.plans import basket_rules, feature_build, repurchase, segmentation
+from tillwise.plans.settings import USUAL_SETTINGS, AnalysisSettings
 from tillwise.plans.workspace import Reports, Workspace
+from tillwise.scratch import small_rows
 
 # Each job with the tables that it saves, in running order.
 JOB_OUTPUTS = {
@@ -33,21 +36,24 @@ def run_analysis(
     jobs: Collection[str] = JOBS,
     strategy_rules: DataFrame | None = None,
     resume: bool = True,
-    history_only: bool = False,
+    settings: AnalysisSettings = USUAL_SETTINGS,
 ) -> AnalysisRun:
     """Run ``jobs`` on the CSV exports in ``input_folder``. They share nothing but the files in ``output_folder``.
 
-    With ``resume``, finished tables stay untouched and half-written ones are redone. All jobs are repeatable, so the
-    outcome equals that of an unbroken run. Turn it off, or take a new output folder, when the input has changed.
+    With ``resume``, finished tables stay untouched; half-written ones are redone, and so are those that a changed
+    setting has made stale. All jobs are repeatable, so the outcome equals that of an unbroken run.
+    Turn it off, or take a new output folder, when the input has changed.
     """
     if unknown := set(jobs) - set(JOBS):
         raise ValueError(f"Unknown jobs {sorted(unknown)}; choose from {', '.join(JOBS)}")
-    workspace = Workspace(spark, output_folder, keep_finished=resume)
+    rules = default_strategy_rules(spark) if strategy_rules is None else strategy_rules
+    versions = settings.versions([tuple(rule) for rule in small_rows(rules, "strategy rules")])
+    workspace = Workspace(spark, output_folder, keep_finished=resume, versions=versions)
     runners = {
-        "features": lambda: feature_build.run_feature_build(workspace, input_folder),
-        "baskets": lambda: basket_rules.run_basket_rules(workspace, input_folder),
+        "features": lambda: feature_build.run_feature_build(workspace, input_folder, settings),
+        "baskets": lambda: basket_rules.run_basket_rules(workspace, input_folder, settings),
         "segments": lambda: segmentation.run_segmentation(workspace),
-        "repurchase": lambda: repurchase.run_repurchase(workspace, strategy_rules, history_only),
+        "repurchase": lambda: repurchase.run_repurchase(workspace, rules, settings),
     }
     reports: Reports = {}
     for job, outputs in JOB_OUTPUTS.items():

@@ -4,27 +4,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.operators.baskets import basket_lines
-from tillwise.operators.itemsets import MIN_SUPPORT, frequent_itemsets, support, top_itemsets
-from tillwise.operators.rules import MIN_CONFIDENCE, association_rules, top_rules
+from tillwise.operators.itemsets import frequent_itemsets, support, top_itemsets
+from tillwise.operators.rules import association_rules, top_rules
 from tillwise.plans.feature_build import clean_exports
+from tillwise.plans.settings import USUAL_SETTINGS, AnalysisSettings
 from tillwise.plans.workspace import Reports, Workspace
-from tillwise.scratch import materialize
+from tillwise.scratch import materialize, save_table
 
 OUTPUTS = ("frequent_itemsets",)
 
 
 def run_basket_rules(
-    workspace: Workspace,
-    exports_folder: str | None = None,
-    min_support: float = MIN_SUPPORT,
-    min_confidence: float = MIN_CONFIDENCE,
+    workspace: Workspace, exports_folder: str | None = None, settings: AnalysisSettings = USUAL_SETTINGS
 ) -> Reports:
     """Mine the saved clean lines. If there are none yet, first clean and save those of ``exports_folder``."""
     if exports_folder is not None and not workspace.has("clean_lines"):
-        workspace.save("clean_lines", clean_exports(workspace, exports_folder))
-    itemsets = frequent_itemsets(materialize(basket_lines(workspace.load("clean_lines"))), min_support)
+        workspace.save("clean_lines", clean_exports(workspace, exports_folder, settings))
+    itemsets = frequent_itemsets(save_table(basket_lines(workspace.load("clean_lines"))), settings.min_support)
     save_itemsets(workspace, itemsets)
-    rules = association_rules(itemsets, min_confidence)
+    rules = association_rules(itemsets, settings.min_confidence)
     return workspace.report({"top_rules": top_rules(rules), "top_itemsets": top_itemsets(itemsets)})
 
 

@@ -9,9 +9,11 @@ from tillwise import schemas
 from tillwise.functions.numbers import money
 from tillwise.functions.times import month_start
 from tillwise.operators.cleaning import KEPT, clean_lines, clean_messages, with_outcome
-from tillwise.scratch import materialize
+from tillwise.scratch import materialize, save_table
 from tillwise.session import run_concurrently
-from tillwise.sources import storage
+from tillwise.sources import exports, storage
+from tillwise.sources.layouts import read_records_by_header
+from tillwise.sources.stages import read_stage, write_stage
 
 MONTHLY_LINES = f"{schemas.CLEAN_MESSAGES}, month date"
 
@@ -28,6 +30,23 @@ def load_or_clean(spark: SparkSession, clean_folder: str, raw_path: str) -> tupl
     return storage.read_parquet(spark, clean_folder, schemas.CLEAN_LINES), source
 
 
+def clean_by_header(spark: SparkSession, exports_folder: str, output_folder: str) -> DataFrame:
+    """Clean exports of any layout into the CSV table ``clean_lines``, further columns first, and return it as saved.
+
+    Records that do not fit their file's header go to ``malformed_records`` beside it.
+    """
+    records = save_table(exports.without_parsed_text(read_records_by_header(spark, exports_folder)))
+    clean = clean_lines(exports.well_formed(records).drop("file_name"))
+    run_concurrently(
+        spark,
+        [
+            lambda: write_stage(exports.malformed(records), f"{output_folder}/malformed_records"),
+            lambda: write_stage(clean, f"{output_folder}/clean_lines"),
+        ],
+    )
+    return read_stage(spark, f"{output_folder}/clean_lines", clean.schema)
+
+
 def quarantine_records(records: DataFrame, clean_folder: str, quarantine_folder: str) -> DataFrame:
     """Save each archived record either as a clean line or in quarantine with its reason; return the quarantine."""
     spark = records.sparkSession

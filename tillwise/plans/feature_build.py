@@ -6,24 +6,29 @@ from tillwise.operators.cleaning import clean_lines, preview_lines
 from tillwise.operators.customers import customer_features
 from tillwise.operators.products import product_features
 from tillwise.operators.summaries import table_counts
+from tillwise.plans.settings import USUAL_SETTINGS, AnalysisSettings
 from tillwise.plans.workspace import Reports, Workspace
-from tillwise.scratch import materialize
+from tillwise.scratch import save_table
 from tillwise.session import run_concurrently
 from tillwise.sources import exports
+from tillwise.sources.layouts import read_records_by_header
 
 OUTPUTS = ("clean_lines", "customer_features", "product_features")
 
 
-def run_feature_build(workspace: Workspace, exports_folder: str) -> Reports:
+def run_feature_build(
+    workspace: Workspace, exports_folder: str, settings: AnalysisSettings = USUAL_SETTINGS
+) -> Reports:
     """Read the exports, set malformed records aside and save the three tables."""
-    return save_features(workspace, clean_exports(workspace, exports_folder))
+    return save_features(workspace, clean_exports(workspace, exports_folder, settings))
 
 
-def clean_exports(workspace: Workspace, exports_folder: str) -> DataFrame:
+def clean_exports(workspace: Workspace, exports_folder: str, settings: AnalysisSettings = USUAL_SETTINGS) -> DataFrame:
     """Parse the exports once, save their malformed records and return their clean lines."""
-    records = materialize(exports.without_parsed_text(exports.read_export_records(workspace.spark, exports_folder)))
+    read = read_records_by_header if settings.by_header else exports.read_export_records
+    records = save_table(exports.without_parsed_text(read(workspace.spark, exports_folder)))
     workspace.save("malformed_records", exports.malformed(records))
-    return clean_lines(exports.well_formed(records))
+    return clean_lines(exports.well_formed(records), settings.time_formats)
 
 
 def save_features(workspace: Workspace, clean: DataFrame) -> Reports:

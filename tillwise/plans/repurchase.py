@@ -12,6 +12,7 @@ from tillwise.operators.repurchase import MODEL_FEATURES, model_table
 from tillwise.operators.sampling import split_summary, stratified_split
 from tillwise.operators.segments import fit_segments, with_segment_flags
 from tillwise.operators.strategies import default_strategy_rules, segment_strategies
+from tillwise.plans.settings import USUAL_SETTINGS, AnalysisSettings
 from tillwise.plans.workspace import Reports, Workspace
 from tillwise.scratch import materialize
 
@@ -22,38 +23,39 @@ OUTPUTS = ("segment_strategies", "predictions")
 def run_repurchase(
     workspace: Workspace,
     strategy_rules: DataFrame | None = None,
-    history_only: bool = False,
-    settings: ModelSettings = DEFAULT_SETTINGS,
+    settings: AnalysisSettings = USUAL_SETTINGS,
+    models: ModelSettings = DEFAULT_SETTINGS,
 ) -> Reports:
     """Run the job on the saved clean lines, features and segments.
 
     The saved features include the label window, so recency all but decides the label and scores come out near
     perfect. ``history_only`` rebuilds features and segments from the lines before that window, for honest scores.
     """
-    return predict_and_save(workspace, load_split(workspace, history_only), strategy_rules, settings)
+    return predict_and_save(workspace, load_split(workspace, settings), strategy_rules, models)
 
 
-def load_split(workspace: Workspace, history_only: bool = False) -> DataFrame:
+def load_split(workspace: Workspace, settings: AnalysisSettings = USUAL_SETTINGS) -> DataFrame:
     """The model table of all customers, with ``held_out`` and ``fold``."""
     clean, features, segments = map(workspace.load, INPUTS)
-    if history_only:
-        table = with_segment_flags(fit_segments(labelled_history(clean)))
+    if settings.history_only:
+        table = with_segment_flags(fit_segments(labelled_history(clean, settings.label_window_days)))
     else:
-        table = model_table(features, segments, repurchase_labels(clean))
-    return stratified_split(materialize(table.select("customer_id", "cluster_id", "segment", *MODEL_FEATURES, "label")))
+        table = model_table(features, segments, repurchase_labels(clean, settings.label_window_days))
+    labelled = materialize(table.select("customer_id", "cluster_id", "segment", *MODEL_FEATURES, "label"))
+    return stratified_split(labelled, settings.held_out_share)
 
 
 def predict_and_save(
     workspace: Workspace,
     split: DataFrame,
     strategy_rules: DataFrame | None = None,
-    settings: ModelSettings = DEFAULT_SETTINGS,
+    models: ModelSettings = DEFAULT_SETTINGS,
 ) -> Reports:
     """Cross-validate the three models, refit the best, and save its held-out predictions and the strategies."""
     spark = workspace.spark
-    fold_scores = classifiers.cross_validate(split, MODEL_FEATURES, settings=settings)
-    winner = classifiers.best_model(fold_scores)
-    model = classifiers.fit_classifier(split.where(~F.col("held_out")), MODEL_FEATURES, winner, settings)
+    training = classifiers.TrainingSet(split.where(~F.col("held_out")), MODEL_FEATURES)
+    fold_scores = training.cross_validate(settings=models)
+    model = training.fit(classifiers.best_model(fold_scores), models)
     predictions = classifiers.predict(model, split.where("held_out"))
 
     rules = default_strategy_rules(spark) if strategy_rules is None else strategy_rules

@@ -34,13 +34,17 @@ class Workspace:
     """A folder with one CSV table for each name in ``TABLES``.
 
     With ``keep_finished``, saving leaves a completely written table alone, which is how a restart resumes.
+    With ``versions``, tables are labelled when saved, and one with another label or none is stale and never used.
     ``written`` names the tables that this object has saved.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, keep_finished: bool = False):
+    def __init__(
+        self, spark: SparkSession, folder: str, keep_finished: bool = False, versions: Mapping[str, str] | None = None
+    ):
         self.spark = spark
         self.folder = folder.rstrip("/")
         self.keep_finished = keep_finished
+        self.versions = versions
         self.written: set[str] = set()
 
     def path(self, name: str) -> str:
@@ -48,12 +52,15 @@ class Workspace:
         return f"{self.folder}/{name}"
 
     def has(self, name: str) -> bool:
-        """Whether a table is completely written."""
-        return storage.is_finished(self.spark, self.path(name))
+        """Whether a table is completely written and not stale."""
+        return storage.is_finished(self.spark, self.path(name)) and not self._is_stale(name)
 
     def load(self, name: str) -> DataFrame:
-        """Read a table with its declared schema, or stop and name it if it is missing or half written."""
-        return read_stage(self.spark, self.path(name), TABLES[name])
+        """Read a table with its declared schema, or stop and name it if it is missing, half written or stale."""
+        table = read_stage(self.spark, self.path(name), TABLES[name])
+        if self._is_stale(name):
+            raise storage.MissingInputError(f"{self.path(name)} was made with other settings; run its job again")
+        return table
 
     def save(self, name: str, df: DataFrame) -> None:
         """Write a table's declared columns in place of any earlier version."""
@@ -62,6 +69,8 @@ class Workspace:
             return
         write = write_spreadsheet if name in SPREADSHEETS else write_stage
         write(df.select(*StructType.fromDDL(TABLES[name]).names), self.path(name))
+        if self.versions:
+            storage.mark_version(self.spark, self.path(name), self.versions[name])
         self.written.add(name)
         logger.info("Wrote %s", self.path(name))
 
@@ -73,6 +82,9 @@ class Workspace:
             logger.info("%s\n%s", title, format_rows(rows))
         return reports
 
+    def _is_stale(self, name: str) -> bool:
+        return bool(self.versions) and storage.version_of(self.spark, self.path(name)) != self.versions[name]
+
 
 def format_rows(rows: list[Row]) -> str:
     """A report as aligned text."""

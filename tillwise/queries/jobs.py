@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.functions.itemsets import itemset_text
-from tillwise.operators.customers import customer_features
+from tillwise.operators.customers import RFM, customer_features
 from tillwise.operators.itemsets import support
 from tillwise.operators.rules import association_rules, rules_per_itemset
 from tillwise.operators.summaries import table_counts
@@ -12,7 +12,9 @@ from tillwise.plans import repurchase
 from tillwise.plans.analysis import JOB_OUTPUTS, run_analysis
 from tillwise.plans.basket_rules import load_itemsets, run_basket_rules
 from tillwise.plans.feature_build import run_feature_build
+from tillwise.plans.net_sales import run_net_sales
 from tillwise.plans.segmentation import run_segmentation
+from tillwise.plans.settings import AnalysisSettings
 from tillwise.plans.workspace import Workspace
 from tillwise.queries import _sql as sql
 from tillwise.queries._inputs import export_files, history
@@ -20,6 +22,14 @@ from tillwise.scratch import new_folder
 from tillwise.session import run_concurrently
 from tillwise.sources.tables import literal_table, read_table
 
+BRANCH_SETTINGS = AnalysisSettings(
+    min_support=0.008,
+    min_confidence=0.3,
+    label_window_days=60,
+    held_out_share=0.25,
+    time_formats=("M/d/yyyy H:mm", "yyyy-MM-dd HH:mm:ss", "d.M.yyyy H:mm"),
+)
+
 
 def feature_build_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """From CSV exports to saved clean lines, customer features and product features; returns the customers."""
@@ -97,6 +107,26 @@ UNION ALL SELECT 'predictions', (count(DISTINCT customer_id) + 4) // 5, 2 FROM c
 """
 
 
+def configured_analysis_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole analysis for branches with three date layouts and a 60-day window; returns all customers' results."""
+    workspace, rules = _new_workspace(spark), read_table(spark, data_dir, "strategy_rules")
+    run_analysis(spark, export_files(spark, data_dir), workspace.folder, strategy_rules=rules, settings=BRANCH_SETTINGS)
+
+    itemsets = load_itemsets(workspace)
+    n_itemsets, n_rules = itemsets.count(), association_rules(itemsets, BRANCH_SETTINGS.min_confidence).count()
+    split = repurchase.load_split(workspace, BRANCH_SETTINGS)
+    return (
+        split.select("customer_id", *RFM, "segment", "label", "held_out")
+        .join(workspace.load("predictions").select("customer_id", "prediction"), "customer_id", "left")
+        .withColumns({"n_itemsets": F.lit(n_itemsets).cast("bigint"), "n_rules": F.lit(n_rules).cast("bigint")})
+    )
+
+
+def net_sales_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Match returns to sales and save both sides; returns each customer's spend with and without their returns."""
+    return run_net_sales(read_table(spark, data_dir, "invoice_lines"), new_folder(spark, "net_sales"))
+
+
 def _new_workspace(spark: SparkSession) -> Workspace:
     return Workspace(spark, new_folder(spark, "analysis"))
 

@@ -1,12 +1,16 @@
 """UTF-8 CSV tables that one job hands to the next, or to a spreadsheet."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tillwise.scratch import MAX_SMALL_ROWS, materialize
 from tillwise.sources import storage
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
+# Text may hold line breaks, so one task has to read a whole file.
+ROWS_PER_FILE = 250_000
+
 # Spark's defaults would change descriptions: they trim text, treat a backslash as an escape and drop NULs.
 CSV_OPTIONS = {
     "header": "true",
@@ -22,10 +26,10 @@ CSV_OPTIONS = {
 
 def write_stage(df: DataFrame, folder: str) -> None:
     """Replace a folder of CSV files with headers. Every value survives, except that empty text becomes null."""
-    storage.replacing_writer(df, folder).options(**CSV_OPTIONS).csv(folder)
+    storage.replacing_writer(df, folder).options(**CSV_OPTIONS, maxRecordsPerFile=ROWS_PER_FILE).csv(folder)
 
 
-def read_stage(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+def read_stage(spark: SparkSession, folder: str, schema: str | StructType) -> DataFrame:
     """Read a finished CSV table. A header or a value that does not fit ``schema`` is an error."""
     storage.require_finished(spark, folder)
     reader = spark.read.schema(schema).options(**CSV_OPTIONS)

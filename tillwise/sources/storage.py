@@ -6,9 +6,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 FINISHED_MARKER = "_SUCCESS"
+VERSION_MARKER = "_VERSION-"
 
-# What Spark puts in a table's folder: part files, partition folders, its markers and their checksums.
-TABLE_ENTRY = re.compile(r"part-.+|\w+=.*|_SUCCESS|_temporary|\.spark-staging-.+|\..+\.crc")
+# What a table's folder holds: part files, partition folders, markers and their checksums.
+TABLE_ENTRY = re.compile(r"part-.+|\w+=.*|_SUCCESS|_VERSION-\w+|_temporary|\.spark-staging-.+|\..+\.crc")
 
 
 class MissingInputError(FileNotFoundError):
@@ -45,6 +46,18 @@ def is_finished(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/{FINISHED_MARKER}")
 
 
+def mark_version(spark: SparkSession, folder: str, version: str) -> None:
+    """Label the table in ``folder``. Replacing the table also removes the label."""
+    file_system, location = _locate(spark, f"{folder}/{VERSION_MARKER}{version}")
+    file_system.create(location).close()
+
+
+def version_of(spark: SparkSession, folder: str) -> str | None:
+    """The label that ``mark_version`` has given the table in ``folder``."""
+    markers = (name for name in child_names(spark, folder) if name.startswith(VERSION_MARKER))
+    return next((name.removeprefix(VERSION_MARKER) for name in markers), None)
+
+
 def require_present(spark: SparkSession, path: str) -> None:
     """Stop, naming ``path``, if nothing is there."""
     if not exists(spark, path):
