@@ -77,7 +77,8 @@ def test_odd_rows(spark):
     source = F.when(F.col("doc_id") > 3, "worded").when(F.col("doc_id") > 0, "wordless")
     docs = with_clashing_columns(documents(spark, odd_rows())).withColumns({"source": source, "size": F.lit("large")})
     rows = plan_mix(docs, queries.TRAINING_CURRICULUM).collect()
-    assert bag((row.doc_id, row.size) for row in rows) == bag((n, len((t or "").encode().split())) for n, t in odd_rows())
+    sizes = ((doc_id, len((text or "").encode().split())) for doc_id, text in odd_rows())
+    assert bag((row.doc_id, row.size) for row in rows) == bag(sizes)
     assert_meets_targets(rows)
     mixed = mix(docs, queries.TRAINING_CURRICULUM)
     assert mixed.count() == sum(len(row.positions) for row in rows)
