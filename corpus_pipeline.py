@@ -26,17 +26,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out every passage of 400 bytes or more that occurs twice. A document that this empties goes."""
-    cut = suffix_dedup.remove_repeated_bytes(docs.select("doc_id", "text", F.struct("*").alias("original")))
+    cut = suffix_dedup.remove_repeated_bytes(_wrapped(docs))
     remaining = cut.where((F.size("removed_spans") == 0) | (F.col("text") != ""))
-    updated = F.col("original").withField("text", F.col("text")).withField("n_chars", F.length("text").cast("bigint"))
-    return remaining.select(updated.alias("updated")).select("updated.*")
+    return _unwrapped(remaining).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put the documents in training order, each as often as the curriculum takes it. Wordless ones are not taken."""
-    wrapped = docs.select("doc_id", "text", "source", F.struct("*").withField("text", F.lit("")).alias("original"))
-    mixed = curriculum.mix(wrapped, TRAINING_CURRICULUM)
-    return mixed.select(F.col("original").withField("text", F.col("text")).alias("copy")).select("copy.*")
+    return _unwrapped(curriculum.mix(_wrapped(docs), TRAINING_CURRICULUM))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -69,3 +66,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         result.write.parquet(path)
         docs = spark.read.schema(result.schema).parquet(path)
     return docs
+
+
+def _wrapped(docs: DataFrame) -> DataFrame:
+    """Put the row aside, but for its text, so that no column is lost to an operator's result of the same name."""
+    return docs.select("doc_id", "text", "source", F.struct("*").withField("text", F.lit("")).alias("original"))
+
+
+def _unwrapped(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("original").withField("text", F.col("text")).alias("updated")).select("updated.*")
