@@ -10,6 +10,9 @@ from tillwise.llm import bpe, curriculum, frames, language, simhash, suffix_dedu
 from tillwise.llm.queries import TRAINING_CURRICULUM, read_corpus_table
 from tillwise.scratch import new_folder
 
+# Fifty short words with their spaces.
+MIN_PASSAGE_BYTES = 250
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the corpus's languages from its ``lang`` tags, and drop the documents that are in none of them.
@@ -25,8 +28,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every passage of 400 bytes or more that occurs twice. A document that this empties goes."""
-    cut = suffix_dedup.remove_repeated_bytes(_wrapped(docs))
+    """Cut out every passage of ``MIN_PASSAGE_BYTES`` or more that occurs twice. A document that this empties goes."""
+    cut = suffix_dedup.remove_repeated_bytes(_wrapped(docs), MIN_PASSAGE_BYTES)
     remaining = cut.where((F.size("removed_spans") == 0) | (F.col("text") != ""))
     return _unwrapped(remaining).withColumn("n_chars", F.length("text").cast("bigint"))
 
