@@ -26,6 +26,7 @@ from tillwise.llm.batches import each_row
 from tillwise.llm.spans import SPANS_TYPE, gaps, merge_spans
 from tillwise.llm.string_runs import Entry, front_code, merge_runs, read_frames, sorted_run
 from tillwise.llm.suffixes import SEPARATOR, Sampling, fragment_text
+from tillwise.operators.dealing import dealt_out
 from tillwise.scratch import materialize
 from tillwise.session import shuffle_partitions
 
@@ -97,8 +98,8 @@ def repeated_spans(texts: DataFrame, min_length: int, limits: SortLimits = SortL
     )
     spans = texts.select("row", F.lit(0).alias("start"), F.lit(0).alias("end")).limit(0)
     sampling = Sampling.sparsest(min_length)
-    while n_bytes := frames.total_bytes(pieces, "text"):
-        outcome = materialize(_Sort.plan(pieces, n_bytes, sampling, limits).run(pieces).drop("task", "run"))
+    while n_windows := pieces.agg(F.sum(last_window + 1)).first()[0]:
+        outcome = materialize(_Sort.plan(pieces, n_windows, sampling, limits).run(pieces).drop("task", "run"))
         spans = spans.unionByName(outcome.where(F.col("text").isNull()).drop("text"))
         pieces, sampling = outcome.where(F.col("text").isNotNull()), sampling.denser()
     return spans
@@ -121,20 +122,23 @@ class _Sort:
     splitters: list[bytes]
 
     @classmethod
-    def plan(cls, pieces: DataFrame, n_bytes: int, sampling: Sampling, limits: SortLimits) -> "_Sort":
+    def plan(cls, pieces: DataFrame, n_windows: int, sampling: Sampling, limits: SortLimits) -> "_Sort":
         """Choose splitters from a sample. They fall between groups, unless a group fills a whole range."""
-        n_fragments = n_bytes / sampling.windows_per_fragment
-        by_size = math.ceil((n_bytes + n_fragments * sampling.length) / limits.run_bytes)
+        n_fragments = n_windows / sampling.windows_per_fragment
+        by_size = math.ceil((n_windows + n_fragments * sampling.length) / limits.run_bytes)
         n_ranges = min(max(by_size, shuffle_partitions(pieces.sparkSession)), MAX_RANGES)
         n_samples = min(SAMPLES_PER_RANGE * n_ranges, MAX_SAMPLES)
+        # Far more pieces than needed are drawn and then thinned, so that a few long ones cannot dominate the sample.
+        share = min(1.0, 32 * n_samples / n_fragments)
+        one_in = max(1, round(share * n_fragments / n_samples))
 
         def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             found = (key for (text,) in each_row(batches, "text") for _, key in sampling.fragments(text))
-            return (pa.record_batch({"key": some}) for some in batched(found, 4096))
+            thinned = {key for key in found if zlib.crc32(key) % one_in == 0}
+            yield pa.record_batch({"key": pa.array(thinned, pa.binary())})
 
-        # Far more pieces than needed, so that a few long ones cannot dominate the sample.
-        drawn = pieces.sample(min(1.0, 32 * n_samples / n_fragments), seed=0).mapInArrow(keys, "key binary")
-        sample = sorted(set(drawn.orderBy(F.xxhash64("key")).limit(n_samples).toArrow()["key"].to_pylist()))
+        drawn = pieces.select("text").sample(share, seed=0).mapInArrow(keys, "key binary").distinct()
+        sample = sorted(drawn.limit(2 * n_samples).toArrow()["key"].to_pylist())
         step = max(len(sample) // n_ranges, n_samples // n_ranges // 2)
         chosen, core = sample[step::step], sampling.core
         hot = {a[:core] for a, b in pairwise(chosen) if a[:core] == b[:core]}
@@ -184,7 +188,7 @@ class _Sort:
                 yield from _to_batches(self._read_groups(merged))
             yield from _to_batches(self._span_messages(copies))
 
-        return messages.groupBy("task").applyInArrow(merge, _MESSAGES)
+        return dealt_out(messages, "task", F.col("task"), len(self.splitters) + 1).applyInArrow(merge, _MESSAGES)
 
     def _read_groups(self, merged: Iterator[Entry]) -> Iterator[dict]:
         core, most = self.sampling.core, self.limits.group_size
