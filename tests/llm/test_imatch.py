@@ -9,7 +9,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import assert_clashing_columns_survive, bag, documents, odd_rows, prose, with_clashing_columns
-from tillwise.llm.imatch import add_fingerprint, fit_lexicon, likeness
+from tillwise.llm.imatch import add_fingerprints, fit_lexicon, likeness
 from tillwise.sources.tables import literal_table
 
 
@@ -26,7 +26,7 @@ def lexicon(spark, texts):
 
 def likenesses(spark, lexicon, pairs):
     both = literal_table(spark, list(pairs), "first string, second string")
-    signed = add_fingerprint(add_fingerprint(both, lexicon, "first", "a"), lexicon, "second", "b")
+    signed = add_fingerprints(both, lexicon, {"a": "first", "b": "second"})
     return np.array([row[0] for row in signed.select(likeness(F.col("a"), F.col("b"))).collect()])
 
 
@@ -34,15 +34,15 @@ def test_the_first_signature_hashes_the_sorted_terms_of_the_band(spark, texts, l
     frequencies = Counter(term for text in texts for term in set(text.split()))
     band = {term for term, n in frequencies.items() if n >= 2 and math.log(len(texts) / n) >= math.log(20)}
     assert lexicon.terms.count() == len(band)
-    for row in add_fingerprint(documents(spark, enumerate(texts[:20])), lexicon).collect():
+    for row in add_fingerprints(documents(spark, enumerate(texts[:20])), lexicon).collect():
         digests = [xxhash.xxh3_64_digest(term) for term in band & set(row.text.split())]
         digests.sort(key=lambda digest: int.from_bytes(digest, "little", signed=True))
         assert row.fingerprint.startswith(xxhash.xxh32_hexdigest(b"".join(digests)))
 
 
 def test_order_case_and_terms_outside_the_band_do_not_matter(spark, texts, lexicon):
-    reworded = ", ".join(reversed(texts[0].upper().split())) + " the of neverseenbefore"
-    prints = add_fingerprint(documents(spark, enumerate([texts[0], reworded])), lexicon)
+    reworded = "”, “".join(reversed(texts[0].upper().split())) + " the of neverseenbefore"
+    prints = add_fingerprints(documents(spark, enumerate([texts[0], reworded])), lexicon)
     assert prints.select("fingerprint").distinct().count() == 1
 
 
@@ -60,12 +60,12 @@ def test_likeness_falls_with_the_size_of_the_edit(spark, texts, lexicon):
 def test_a_joined_lexicon_gives_the_same_fingerprints(spark, texts, lexicon, as_at_scale):
     docs = with_clashing_columns(documents(spark, [*enumerate(texts[:30], 100), *odd_rows()]))
     joined = replace(lexicon, settings=replace(lexicon.settings, max_broadcast_terms=10))
-    assert bag(add_fingerprint(docs, joined).collect()) == bag(add_fingerprint(docs, lexicon).collect())
+    assert bag(add_fingerprints(docs, joined).collect()) == bag(add_fingerprints(docs, lexicon).collect())
 
 
 def test_odd_rows(spark):
     docs = with_clashing_columns(documents(spark, odd_rows()))
-    result = add_fingerprint(docs, fit_lexicon(docs))
+    result = add_fingerprints(docs, fit_lexicon(docs))
     assert_clashing_columns_survive(result)
     prints = {((row.text or "").strip(), row.fingerprint) for row in result.collect()}
     assert len(prints) == len(dict(prints)) == len(set(dict(prints).values()))
@@ -77,4 +77,4 @@ def test_likeness_of_texts_without_terms(spark, lexicon):
 
 
 def test_an_empty_table(spark):
-    assert add_fingerprint(documents(spark, []), fit_lexicon(documents(spark, []))).collect() == []
+    assert add_fingerprints(documents(spark, []), fit_lexicon(documents(spark, []))).collect() == []

@@ -8,19 +8,20 @@ subsets get ever thinner: dense ones survive small edits, and thin ones let even
 
 import math
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from functools import cache
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import regex
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.llm import frames
 from tillwise.llm.batches import each_row, pack
+from tillwise.llm.words import spaced_words
 from tillwise.operators.joins import lookup
 from tillwise.scratch import materialize
 from tillwise.session import shuffle_partitions
@@ -30,8 +31,6 @@ NO_TERMS = "0" * SIGNATURE_DIGITS
 COMPARED_SUBSETS = 16
 TERMS_PER_BLOCK = 2**19
 
-_BETWEEN_TERMS = regex.compile(r"[^\p{L}\p{M}\p{N} ]+")
-
 
 @dataclass(frozen=True)
 class IMatchSettings:
@@ -91,34 +90,31 @@ def fit_lexicon(docs: DataFrame, settings: IMatchSettings = IMatchSettings()) ->
     return Lexicon(settings, materialize(totals.where(in_band).drop("bucket")))
 
 
-def add_fingerprint(docs: DataFrame, lexicon: Lexicon, text: str = "text", name: str = "fingerprint") -> DataFrame:
-    """Add the column ``name``: the signatures of the whole ``text``, in hex, from the densest subset to the thinnest.
+def add_fingerprints(docs: DataFrame, lexicon: Lexicon, columns: Mapping[str, str] | None = None) -> DataFrame:
+    """Add the ``fingerprint`` of each whole ``text``: its signatures in hex, from the densest subset to the thinnest.
 
-    Texts with the same terms, such as those of repeated rows, get the same fingerprint. Null texts and texts without
-    terms get all zeros.
+    ``columns`` may instead map several new columns to the text columns that they sign. Texts with the same terms, such
+    as those of repeated rows, get the same fingerprint. Null texts and texts without terms get all zeros.
     """
-    subsets = _Subsets(lexicon.settings)
-    if lexicon.terms.count() <= lexicon.settings.max_broadcast_terms:
-        known = np.sort(lexicon.terms.select("term").toArrow()["term"].to_numpy())
-
-        def fingerprint(content: str) -> str:
-            terms = np.sort(_hashes(_terms(content)))
+    columns, subsets = columns or {"fingerprint": "text"}, _Subsets(lexicon.settings)
+    if lexicon.terms.count() > lexicon.settings.max_broadcast_terms:
+        for name, text in columns.items():
+            docs = _sign_by_join(docs, lexicon.terms, subsets, name, frames.text_or_empty(text))
+        return docs
+
+    known = np.sort(lexicon.terms.select("term").toArrow()["term"].to_numpy())
+
+    def sign(*texts: pa.Array) -> list[tuple[str, ...]]:
+        @cache
+        def fingerprint(text: str) -> str:
+            terms = _sorted_hashes(text)
             in_band = terms[known.take(known.searchsorted(terms), mode="clip") == terms] if len(known) else known
             return subsets.sign(terms, in_band)
 
-        return docs.withColumn(name, frames.per_document(fingerprint, "string", frames.text_or_empty(text)))
+        return list(zip(*(map(fingerprint, column.to_pylist()) for column in texts), strict=True))
 
-    def fingerprint_from(content: str, in_band: list[int] | None) -> str:
-        return subsets.sign(np.sort(_hashes(_terms(content))), np.sort(np.array(in_band or [], np.int64)))
-
-    keyed, key = frames.with_row_key(docs)
-    found = frames.free_name(docs, "in_band")
-    hashes = frames.per_document(lambda content: _hashes(_terms(content)), "array<bigint>", frames.text_or_empty(text))
-    terms = keyed.select(F.col(key).alias("row"), F.explode(hashes).alias("term"))
-    matched = lookup(terms, lexicon.terms, ["term"], "left_semi", facts_per_key="n_documents")
-    joined = keyed.join(matched.groupBy("row").agg(F.collect_list("term")).toDF(key, found), key, "left")
-    result = frames.per_document(fingerprint_from, "string", frames.text_or_empty(text), found)
-    return joined.withColumn(name, result).drop(key, found)
+    result_type = f"struct<{', '.join(f'`{name}`: string' for name in columns)}>"
+    return frames.with_fields(docs, frames.per_slice(sign, result_type, *map(frames.text_or_empty, columns.values())))
 
 
 def likeness(a: Column, b: Column) -> Column:
@@ -145,8 +141,24 @@ def likeness(a: Column, b: Column) -> Column:
     return F.when(a == b, 1.0).when(a != b, share)
 
 
+def _sign_by_join(docs: DataFrame, lexicon_terms: DataFrame, subsets: "_Subsets", name: str, text: Column) -> DataFrame:
+    def fingerprint(content: str, in_band: list[int] | None) -> str:
+        return subsets.sign(_sorted_hashes(content), np.sort(np.array(in_band or [], np.int64)))
+
+    keyed, key = frames.with_row_key(docs)
+    found = frames.free_name(docs, "in_band")
+    terms = keyed.select(key, F.explode(frames.per_document(_sorted_hashes, "array<bigint>", text))).toDF("row", "term")
+    matched = lookup(terms, lexicon_terms, ["term"], "left_semi", facts_per_key="n_documents")
+    joined = keyed.join(matched.groupBy("row").agg(F.collect_list("term")).toDF(key, found), key, "left")
+    return joined.withColumn(name, frames.per_document(fingerprint, "string", text, found)).drop(key, found)
+
+
 def _terms(text: str) -> set[bytes]:
-    return set(_BETWEEN_TERMS.sub(" ", text.lower()).encode().split())
+    return set(spaced_words(text.lower(), with_digits=True).split())
+
+
+def _sorted_hashes(text: str) -> np.ndarray:
+    return np.sort(_hashes(_terms(text)))
 
 
 def _hashes(terms: set[bytes] | Counter) -> np.ndarray:
