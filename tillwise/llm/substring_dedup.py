@@ -72,7 +72,8 @@ def remove_repeated_words(docs: DataFrame, window: int = 35) -> DataFrame:
             positions = positions[(positions >= 0) & (positions <= len(words) - window)]
             yield row, positions, _digests(words, positions, window, xxhash.xxh3_128_digest)
 
-    around_anchors = _repeated(texts, anchors, ["digest"], (1 - period, 1), n_buckets)
+    # A fixed order makes a task that is run again form the same blocks. The merge join gives one too.
+    around_anchors = _repeated(texts.sortWithinPartitions(key), anchors, ["digest"], (1 - period, 1), n_buckets)
     candidates = keyed.join(around_anchors.toDF(key, starts, ends), key).withColumn("text", frames.text_bytes())
     # The other columns ride along, as Spark shuffles the texts only once for two joins that take the same columns.
     names = (name if name in (key, "text", starts, ends) else f"other{n}" for n, name in enumerate(candidates.columns))

@@ -170,7 +170,8 @@ class _Sort:
                 yield from self._run_messages(sorted_run(places), width)
                 yield from self._span_messages(copies)
 
-        return pieces.mapInArrow(lambda batches: _to_batches(sort(batches)), _MESSAGES)
+        # A fixed order makes a task that is run again send the same runs to the same places.
+        return pieces.sortWithinPartitions("row", "start").mapInArrow(lambda rows: _to_batches(sort(rows)), _MESSAGES)
 
     def _exchange(self, messages: DataFrame, width: int) -> DataFrame:
         """Merge each task's runs, then cut them to ``width`` ranges or, at width 0, read off the repeats."""
@@ -179,8 +180,8 @@ class _Sort:
             runs, copies = [], []
             for batch in batches:
                 yield batch.filter(batch["run"].is_null()).cast(_ARROW_MESSAGES)
-                runs += map(read_frames, batch["run"].drop_null().to_pylist())
-            merged = _without_copies(merge_runs(runs), copies)
+                runs += batch["run"].drop_null().to_pylist()
+            merged = _without_copies(merge_runs([read_frames(run) for run in sorted(runs)]), copies)
             if width:
                 for run in batched(merged, 2 * self._run_entries):
                     yield from _to_batches(self._run_messages(run, width))
