@@ -6,7 +6,7 @@ is also queried by the fingerprints whose search radius reaches over its boundar
 
 import math
 from collections.abc import Iterator
-from itertools import batched, groupby, pairwise, repeat
+from itertools import batched, groupby, islice, pairwise, repeat
 from operator import itemgetter
 
 import numpy as np
@@ -37,7 +37,7 @@ def simhash(shingle_words: int = 3) -> Column:
 
     def fingerprint(text: bytes) -> int:
         words = text.lower().split()
-        shingles = zip(*(words[skip:] for skip in range(min(shingle_words, len(words)))), strict=False)
+        shingles = zip(*(islice(words, skip, None) for skip in range(min(shingle_words, len(words)))), strict=False)
         margin = np.zeros(64, np.int64)
         for digests in batched(map(xxhash.xxh64_digest, map(b" ".join, shingles), repeat(SHINGLE_SEED)), 2**14):
             bits = np.unpackbits(np.frombuffer(b"".join(digests), np.uint8)).reshape(-1, 64)
