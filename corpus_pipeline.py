@@ -3,12 +3,15 @@
 Every stage takes ``(spark, docs, sf_dir)``. All but the last return the columns that they were given.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.llm import bpe, curriculum, frames, language, simhash, suffix_dedup
 from tillwise.llm.queries import TRAINING_CURRICULUM, read_corpus_table
 from tillwise.scratch import new_folder
+from tillwise.session import build_session
 
 # Fifty short words with their spaces.
 MIN_PASSAGE_BYTES = 250
@@ -71,6 +74,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into tokenized training data.")
+    parser.add_argument("data_dir", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="new folder for the result, in Parquet")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data_dir).write.parquet(arguments.output)
+
+
 def _wrapped(docs: DataFrame) -> DataFrame:
     """Put the row aside, but for its text, so that no column is lost to an operator's result of the same name."""
     return docs.select("doc_id", "text", "source", F.struct("*").withField("text", F.lit("")).alias("original"))
@@ -78,3 +90,7 @@ def _wrapped(docs: DataFrame) -> DataFrame:
 
 def _unwrapped(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("original").withField("text", F.col("text")).alias("updated")).select("updated.*")
+
+
+if __name__ == "__main__":
+    main()
