@@ -1,5 +1,7 @@
 """Small helpers for the Arrow batches inside a task."""
 
+import ctypes
+import platform
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -15,6 +17,13 @@ def each_row(batches: Iterable[pa.RecordBatch], *names: str) -> Iterator[tuple]:
             yield tuple(value.as_py() for value in values)
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. A Python worker outlives its task, and would otherwise keep its peak."""
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
+
+
 def pack(buckets: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
     """One row per ``bucket`` with its values as lists, which shuffle at a fraction of the cost of single rows."""
     order = np.argsort(buckets, kind="stable")

@@ -28,7 +28,8 @@ from tokenizers.pre_tokenizers import ByteLevel
 from tillwise.llm import frames
 
 DEFAULT_FILE = "byte_bpe_50k.json"
-BLOCK_BYTES = 10 * 2**20
+# Encoding a block takes about forty times its size in memory.
+BLOCK_BYTES = 4 * 2**20
 
 # How a byte-level tokenizer splits text into the pieces that merges stay within.
 PIECE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""

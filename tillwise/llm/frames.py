@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType, IntegralType
 
-from tillwise.llm.batches import CELLS, sparse_cells
+from tillwise.llm.batches import CELLS, release_memory, sparse_cells
 from tillwise.scratch import materialize
 
 # A word is a run of anything but ASCII white space, which is also how ``bytes.split`` cuts.
@@ -69,6 +69,7 @@ def per_slice(function: Callable, result_type: str, *columns: Column | str, slic
             step = max(1, len(batch) * slice_bytes // max(batch.nbytes, 1))
             for start in range(0, len(batch), step):
                 yield pa.array(function(*batch.slice(start, step).flatten()), arrow_type)
+        release_memory()
 
     return F.arrow_udf(apply, result_type)(F.struct(*columns))
 

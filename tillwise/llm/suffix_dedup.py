@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.llm import frames
-from tillwise.llm.batches import each_row
+from tillwise.llm.batches import each_row, release_memory
 from tillwise.llm.spans import SPANS_TYPE, gaps, merge_spans
 from tillwise.llm.string_runs import Entry, front_code, merge_runs, read_frames, sorted_run
 from tillwise.llm.suffixes import SEPARATOR, Sampling, fragment_text
@@ -156,22 +156,26 @@ class _Sort:
         return messages
 
     def _first_runs(self, pieces: DataFrame, width: int) -> DataFrame:
-        def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             found = (
-                (key, row, start + offset)
+                (key, (row, start + offset))
                 for row, start, text in each_row(batches, "row", "start", "text")
                 for offset, key in self.sampling.fragments(text)
             )
             for first in found:
-                places, copies = {}, []
-                for key, *place in chain([first], islice(found, self._run_entries)):
-                    if (earlier := places.setdefault(key, place)) is not place:
-                        copies += _whole(key, *earlier), _whole(key, *place)
-                yield from self._run_messages(sorted_run(places), width)
-                yield from self._span_messages(copies)
+                yield from _to_batches(self._sort_run(chain([first], islice(found, self._run_entries)), width))
+            release_memory()
 
         # A fixed order makes a task that is run again send the same runs to the same places.
-        return pieces.sortWithinPartitions("row", "start").mapInArrow(lambda rows: _to_batches(sort(rows)), _MESSAGES)
+        return pieces.sortWithinPartitions("row", "start").mapInArrow(sort, _MESSAGES)
+
+    def _sort_run(self, fragments: Iterable[tuple[bytes, tuple[int, int]]], width: int) -> Iterator[dict]:
+        places, copies = {}, []
+        for key, place in fragments:
+            if (earlier := places.setdefault(key, place)) is not place:
+                copies += _whole(key, *earlier), _whole(key, *place)
+        yield from self._run_messages(sorted_run(places), width)
+        yield from self._span_messages(copies)
 
     def _exchange(self, messages: DataFrame, width: int) -> DataFrame:
         """Merge each task's runs, then cut them to ``width`` ranges or, at width 0, read off the repeats."""
@@ -188,6 +192,7 @@ class _Sort:
             else:
                 yield from _to_batches(self._read_groups(merged))
             yield from _to_batches(self._span_messages(copies))
+            release_memory()
 
         return dealt_out(messages, "task", F.col("task"), len(self.splitters) + 1).applyInArrow(merge, _MESSAGES)
 
