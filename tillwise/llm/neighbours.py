@@ -27,7 +27,7 @@ from tillwise.scratch import materialize
 # Windows grow by whole pages of the sorted arrays, so that their members can be looked up as bit sets.
 PAGES_PER_LINE = 128
 QUERIES_PER_STEP = 128
-VALUES_PER_VERIFICATION = 2**17
+MIN_RADIUS = 0.01
 
 
 @dataclass(frozen=True)
@@ -71,14 +71,10 @@ def nearest_neighbours(
     shards = vectors.withColumns({"length": length, "shard": hash_bucket(n_shards, "vec_id")})
 
     def search(block: pa.Table, shard: pa.Table) -> pa.Table:
-        found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
+        found = [np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)]
         if len(block) and len(shard):
-            index = _CollisionIndex(*_ids_and_matrix(shard), settings)
-            ids, matrix = _ids_and_matrix(block)
-            for first in range(0, len(ids), QUERIES_PER_STEP):
-                step = slice(first, first + QUERIES_PER_STEP)
-                found.append(index.search(ids[step], matrix[step], k))
-        return pa.table(list(map(np.concatenate, zip(*found, strict=True))), ["query_id", "vec_id", "score"])
+            found = _CollisionIndex(*_ids_and_matrix(shard), settings).search(*_ids_and_matrix(block), k)
+        return pa.table(found, ["query_id", "vec_id", "score"])
 
     tile = ["length", "block", "shard"]
     found = (
@@ -124,34 +120,39 @@ class _CollisionIndex:
             lows, highs = projected[order[page_starts]], np.maximum.reduceat(projected[order], page_starts)
             self._pages.append((lows, highs, members.cumsum(axis=0)))
 
-    def search(self, ids: np.ndarray, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def search(self, ids: np.ndarray, queries: np.ndarray, k: int) -> list[np.ndarray]:
         """The query id, vector id and score of up to ``k`` results per query."""
-        k = min(k, len(self._ids))
+        results, radius = [], self._settings.first_radius
+        for first in range(0, len(ids), QUERIES_PER_STEP):
+            step = slice(first, first + QUERIES_PER_STEP)
+            best, distances = self._search_some(ids[step], queries[step], k, radius)
+            results += ((np.full(len(at), own), self._ids[at], scores) for own, (at, scores) in zip(ids[step], best))
+            # Later queries skip the radii that were too small for most of these. A wider start cannot lose a result.
+            radius = max(float(np.median(distances)), MIN_RADIUS)
+        return [np.concatenate(column) for column in zip(*results, strict=True)]
+
+    def _search_some(self, ids: np.ndarray, queries: np.ndarray, k: int, start: float) -> tuple[list, np.ndarray]:
+        """For each query the positions and scores of its best vectors, and the distance of the last of them."""
         norms = np.hypot.reduce(queries, axis=1, initial=0.0)
         projected = self._lines[:, :-1] @ (queries / norms[:, None]).T
-        scores = np.full((len(ids), len(self._ids)), -np.inf)
-        seen = ids[:, None] == self._ids
-        kth_score = np.full(len(ids), -np.inf)
+        unseen = ids[:, None] != self._ids
+        best = [(np.empty(0, np.intp), np.empty(0))] * len(ids)
+        kth_distance = np.full(len(ids), np.inf)
 
-        active, radius = np.arange(len(ids)), np.full(len(ids), self._settings.first_radius)
+        active, radius = np.arange(len(ids)), np.full(len(ids), start)
         while len(active):
-            row, vector = np.nonzero(self._frequent(projected[:, active], radius) & ~seen[active])
-            seen[active[row], vector] = True
-            scores[active[row], vector] = self._verify(queries, active[row], vector)
-            n_seen = seen[active].sum(axis=1)
-            filled = active[n_seen >= k]
-            kth_score[filled] = -np.partition(-scores[filled], k - 1, axis=1)[:, k - 1]
-
-            kth_distance = np.sqrt(np.maximum(2 - 2 * kth_score[active] / norms[active] / self._scale, 0))
-            unfinished = (kth_distance > radius) & (n_seen < len(self._ids))
-            # Candidates multiply quickly once the first have appeared, so the windows then widen by half steps.
-            growth = self._settings.growth ** np.where(n_seen > 1, 0.5, 1)
-            active, radius = active[unfinished], np.minimum(radius * growth, kth_distance)[unfinished]
+            for query, frequent in zip(active, self._frequent(projected[:, active], radius), strict=True):
+                if len(candidates := np.flatnonzero(frequent & unseen[query])):
+                    unseen[query, candidates] = False
+                    _, scores = best[query] = self._verify(queries[query], candidates, best[query], k)
+                    if len(scores) == k:
+                        kth_distance[query] = math.sqrt(max(2 - 2 * scores[-1] / norms[query] / self._scale, 0))
 
-        row, vector = np.nonzero((scores >= kth_score[:, None]) & (scores > -np.inf))
-        order = np.lexsort((-scores[row, vector], row))
-        best = order[np.arange(len(row)) - np.searchsorted(row, row) < k]
-        return ids[row[best]], self._ids[vector[best]], scores[row[best], vector[best]]
+            # Candidates multiply quickly once the first have appeared, so the windows then widen by half steps.
+            growth = self._settings.growth ** np.array([0.5 if len(best[query][0]) else 1 for query in active])
+            unfinished = (kth_distance[active] > radius) & unseen[active].any(axis=1)
+            active, radius = active[unfinished], np.minimum(radius * growth, kth_distance[active])[unfinished]
+        return best, kth_distance
 
     def _frequent(self, projected: np.ndarray, radius: np.ndarray) -> np.ndarray:
         """For each query and vector, whether they collide on enough lines at the query's radius."""
@@ -163,12 +164,15 @@ class _CollisionIndex:
         frequent = _in_at_least(self._settings.collision_threshold, windows)
         return np.unpackbits(frequent.view(np.uint8), axis=1, count=len(self._ids), bitorder="little").view(bool)
 
-    def _verify(self, queries: np.ndarray, row: np.ndarray, vector: np.ndarray) -> np.ndarray:
-        scores = np.empty(len(row))
-        step = math.ceil(VALUES_PER_VERIFICATION / queries.shape[1])
-        for part in (slice(first, first + step) for first in range(0, len(row), step)):
-            scores[part] = (queries[row[part]] * self._vectors[vector[part]]).sum(axis=1)
-        return scores
+    def _verify(self, query: np.ndarray, candidates: np.ndarray, best: tuple, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """Score the candidates exactly, and merge them into the ``best`` so far."""
+        at = np.concatenate([best[0], candidates])
+        scores = np.concatenate([best[1], np.vecdot(self._vectors.take(candidates, axis=0), query)])
+        if len(scores) > k:
+            beaten = scores < np.partition(scores, -k)[-k]
+            at, scores = at[~beaten], scores[~beaten]
+        order = np.lexsort((at, -scores))[:k]
+        return at[order], scores[order]
 
 
 def _in_at_least(threshold: int, bit_sets: Iterable[np.ndarray]) -> np.ndarray:
