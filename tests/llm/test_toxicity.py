@@ -93,5 +93,5 @@ def test_the_query_separates_held_out_documents(spark, medium_data):
     rows = queries.toxicity_scores(spark, medium_data).collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 5 == 0) for row in rows)
     tested = [row for row in rows if row.held_out and row.doc_id in labels]
-    assert brute_auc([row.score for row in tested], [labels[row.doc_id] for row in tested]) > 0.8
+    assert brute_auc([row.score for row in tested], [labels[row.doc_id] for row in tested]) > 0.9
     assert sum(row.predicted == labels[row.doc_id] for row in tested) > 0.93 * len(tested)

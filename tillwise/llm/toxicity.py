@@ -1,29 +1,29 @@
 """Score texts for toxicity after undoing their disguises (see ``deobfuscation``).
 
-One insult makes a text toxic, however long it is. The score is therefore a noisy-or: each *cue* in the restored text,
-a word or the beginning of one, makes it toxic with a learned chance of its own. Spark finds and counts the cues of the
-labelled texts; expectation-maximisation then shares the blame for each toxic text among the cues that it holds.
+One insult makes a text toxic, however long it is. The score is therefore a noisy-or over the distinct words of the
+restored text: each *cue* in a word, which is the word or its beginning, makes the text toxic with a learned chance.
+Spark finds and counts the cues of the labelled texts; expectation-maximisation then shares the blame for each toxic
+text among the cues that it holds.
 """
 
 import math
+from collections import Counter
 from dataclasses import dataclass
 from functools import cached_property
 
 import ahocorasick
 import numpy as np
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.llm import frames
 from tillwise.llm.deobfuscation import CharacterModel, fit_character_model
+from tillwise.llm.words import spaced_words
 from tillwise.scratch import materialize
 
 STEM_LENGTHS = range(4, 9)
 EM_STEPS = 100
 
-_BETWEEN_WORDS = regex.compile(r"[^\p{L}\p{M} ]+")
-
 
 @dataclass(frozen=True)
 class ToxicitySettings:
@@ -47,12 +47,12 @@ class ToxicityModel:
 
     def score(self, text: str) -> float:
         """The chance that a text is toxic."""
-        found = sorted(self.cues_in(_plain_words(self.characters.restore(text))))
+        found = self.cues_in(_plain_words(self.characters.restore(text)))
         return 1 - (1 - self.leak) * math.prod(1 - self.chances[cue] for cue in found)
 
-    def cues_in(self, words: str) -> set[str]:
-        """The model's cues in the plain words of a restored text."""
-        return {cue for _, cue in self._automaton.iter(words)} if self.chances else set()
+    def cues_in(self, words: str) -> list[str]:
+        """The model's cues in the plain words of a restored text, once for each word that has them."""
+        return [cue for _, cue in self._automaton.iter(words)] if self.chances else []
 
     @cached_property
     def _automaton(self) -> ahocorasick.Automaton:
@@ -68,7 +68,8 @@ def fit_toxicity_model(
 ) -> ToxicityModel:
     """Count characters over all ``docs``, and learn cues from those that ``labels`` (``doc_id``, ``toxic``) marks.
 
-    Null ids and null labels teach nothing. An id with both labels counts as toxic, and copies of a text count once.
+    Null ids and null labels teach nothing. A repeated id stands for its least text, and is toxic if any of its labels
+    says so. Copies of a text count once.
     """
     characters = fit_character_model(docs)
     by_id = labels.where(F.col("doc_id").isNotNull()).groupBy("doc_id")
@@ -80,7 +81,7 @@ def fit_toxicity_model(
     if not n_toxic:
         return ToxicityModel(characters, {}, 0.0)
 
-    in_clean = _suspicious_cues(examples, n_toxic, n_clean, settings)
+    in_clean = _suspicious_cues(examples, settings)
     numbers = {cue: number for number, cue in enumerate(in_clean)}
     finder = ToxicityModel(CharacterModel(np.empty(0)), dict.fromkeys(numbers, 0.0), 0.0)
 
@@ -107,15 +108,16 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def _plain_words(restored: str) -> str:
-    """The words between single spaces. Doubled letters are made single, as the decoder leaves a lone pair alone."""
-    points = np.frombuffer(f" {_BETWEEN_WORDS.sub(' ', restored)} ".encode("utf-32-le"), "<u4")
-    return points[np.append(True, points[1:] != points[:-1])].tobytes().decode("utf-32-le")
+    """The distinct words between spaces. Doubled letters are made single, as the decoder leaves a lone pair alone."""
+    points = np.frombuffer(f" {spaced_words(restored).decode()}".encode("utf-32-le"), "<u4")
+    squeezed = points[np.append(True, points[1:] != points[:-1])].tobytes().decode("utf-32-le")
+    return " ".join(["", *dict.fromkeys(squeezed.split()), ""])
 
 
-def _all_cues(words: str) -> list[str]:
-    distinct = set(words.split())
-    stems = {f" {word[:length]}" for word in distinct for length in STEM_LENGTHS if length <= len(word)}
-    return [*stems, *(f" {word} " for word in distinct)]
+def _all_cues(words: str) -> list[tuple[str, int]]:
+    cues = Counter(f" {word} " for word in words.split())
+    cues.update([cue[: length + 1] for cue in cues for length in STEM_LENGTHS if length <= len(cue) - 2])
+    return list(cues.items())
 
 
 def _draw_examples(
@@ -127,27 +129,29 @@ def _draw_examples(
     )
     # The limits bound what is broadcast.
     drawn = docs.select("doc_id", "text").join(F.broadcast(toxic.unionByName(clean)), "doc_id")
+    one_per_id = drawn.groupBy("doc_id", "toxic").agg(F.min("text").alias("text"))
     words = frames.per_document(lambda text: _plain_words(characters.restore(text)), "string", frames.text_or_empty())
-    return materialize(drawn.select("toxic", "text").distinct().select("toxic", words.alias("words")))
+    return materialize(one_per_id.drop("doc_id").distinct().select("toxic", words.alias("words")))
 
 
-def _suspicious_cues(examples: DataFrame, n_toxic: int, n_clean: int, settings: ToxicitySettings) -> dict[str, int]:
-    """The cues most clearly commoner in toxic texts, each with the number of clean texts that hold it."""
-    cues = examples.select("toxic", frames.per_document(_all_cues, "array<string>", "words").alias("cues"))
+def _suspicious_cues(examples: DataFrame, settings: ToxicitySettings) -> dict[str, int]:
+    """The cues most clearly commoner in toxic texts, and in more than one, with how often clean texts hold them."""
+    toxic, length = F.col("toxic").cast("int"), F.octet_length("words")
+    usual = examples.agg(F.sum(toxic * length) / (F.sum(length) + 1)).first()[0]
+    cues = frames.per_document(_all_cues, "array<struct<cue: string, n: int>>", "words")
     counts = (
-        cues.select("toxic", F.explode_outer("cues").alias("cue"))
+        examples.select("toxic", F.inline(cues))
         .groupBy("cue")
-        .agg(F.count_if("toxic").alias("in_toxic"), F.count_if(~F.col("toxic")).alias("in_clean"))
+        .agg(F.sum(toxic * F.col("n")).alias("in_toxic"), F.sum("n").alias("n"), F.sum(toxic).alias("n_toxic_texts"))
     )
-    in_toxic, in_clean = F.col("in_toxic"), F.col("in_clean")
-    share, usual = in_toxic / (in_toxic + in_clean), n_toxic / (n_toxic + n_clean + 1)
+    in_toxic, in_clean, share = F.col("in_toxic"), F.col("n") - F.col("in_toxic"), F.col("in_toxic") / F.col("n")
     evidence = in_toxic * F.log(share / usual) + F.coalesce(in_clean * F.log((1 - share) / (1 - usual)), F.lit(0))
-    suspicious = counts.where(F.col("cue").isNotNull() & (share > usual) & (evidence >= settings.min_evidence))
-    return dict(suspicious.orderBy(evidence.desc(), "cue").limit(settings.max_cues).select("cue", "in_clean").collect())
+    suspicious = counts.where((F.col("n_toxic_texts") > 1) & (share > usual) & (evidence >= settings.min_evidence))
+    return dict(suspicious.orderBy(evidence.desc(), "cue").limit(settings.max_cues).select("cue", in_clean).collect())
 
 
 def _share_blame(toxic_texts: list[list[int]], acquittals: np.ndarray) -> np.ndarray:
-    """Fit each cue's chance, given the cues of each toxic text and how many clean texts hold each cue."""
+    """Fit each cue's chance, given the cues of each toxic text and how often clean texts hold each cue."""
     cue = np.concatenate(toxic_texts)
     text = np.repeat(np.arange(len(toxic_texts)), list(map(len, toxic_texts)))
     convictions = np.bincount(cue, minlength=len(acquittals))
