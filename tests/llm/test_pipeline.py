@@ -46,6 +46,12 @@ def test_odd_rows_pass_through_every_stage(spark):
     assert counts[:3] == [9, 9, 9] and counts[3] >= 9 and counts[4] == len(rows)
 
 
+def test_a_shared_passage_of_fifty_short_words_is_cut(spark):
+    passage = " ".join(f"w{n:03}" for n in range(51))
+    docs = literal_table(spark, [(n, f"{n}{passage}{n}", "aa", "web", 256) for n in (1, 2)], SCHEMA)
+    assert sorted(row.text for row in corpus_pipeline.cut_repeated_passages(spark, docs, "").collect()) == ["11", "22"]
+
+
 def test_an_empty_corpus(spark, tmp_path):
     literal_table(spark, [], SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
