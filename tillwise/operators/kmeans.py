@@ -78,7 +78,9 @@ def refit_kmeans(
 
 
 def _weighted(points: DataFrame) -> DataFrame:
-    return materialize(points.groupBy(*points.columns).agg(F.count("*").alias("_weight")))
+    """The distinct points with their number as last column, in one partition for each core."""
+    distinct = points.groupBy(*points.columns).agg(F.count("*").alias("_weight"))
+    return materialize(distinct.repartition(points.sparkSession.sparkContext.defaultParallelism, *points.columns))
 
 
 def _settle(points: DataFrame, starts: list[np.ndarray], settled_share: float, max_iterations: int) -> list[Clustering]:
@@ -120,8 +122,7 @@ def _reduce(points: DataFrame, summarise: Callable, combine: Callable) -> np.nda
         for first in summaries:
             yield pa.record_batch({"summary": [reduce(combine, summaries, first).tobytes()]})
 
-    tasks = points.coalesce(points.sparkSession.sparkContext.defaultParallelism)
-    parts = [np.frombuffer(row.summary) for row in tasks.mapInArrow(in_task, "summary binary").collect()]
+    parts = [np.frombuffer(row.summary) for row in points.mapInArrow(in_task, "summary binary").collect()]
     return reduce(combine, parts) if parts else None
 
 
