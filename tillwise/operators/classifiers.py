@@ -85,7 +85,7 @@ class TrainingSet:
     If the customers have a ``fold``, a fit can leave one out.
     """
 
-    def __init__(self, customers: DataFrame, features: Sequence[str]):
+    def __init__(self, customers: DataFrame, features: Sequence[str], n_concurrent_fits: int = 1):
         given = F.col("fold") if "fold" in customers.columns else F.lit(None)
         fold = F.coalesce(given, F.lit(NO_FOLD)).alias("fold")
         self._counts = small_rows(customers.groupBy(fold, "label").count(), "folds and labels")
@@ -93,10 +93,9 @@ class TrainingSet:
 
         # MLlib samples by partition and row position. Fixing both from the rows alone makes a fit repeatable.
         n_rows = self.label_counts().total()
-        n_partitions = max(
-            n_rows // ROWS_PER_PARTITION + 1,
-            min(math.ceil(n_rows / MIN_ROWS_PER_PARTITION), PARTITIONS_OF_SMALL_TABLES),
-        )
+        # Every partition sends statistics for every tree node, so a small table is split only to fill idle cores.
+        to_fill_cores = min(math.ceil(n_rows / MIN_ROWS_PER_PARTITION), PARTITIONS_OF_SMALL_TABLES // n_concurrent_fits)
+        n_partitions = max(n_rows // ROWS_PER_PARTITION + 1, to_fill_cores)
         laid_out = customers.repartition(n_partitions, "customer_id").sortWithinPartitions("customer_id")
         label = F.col("label").alias("label", metadata=BINARY_LABEL)
         self.examples = materialize(self.assembler.transform(laid_out).select("features", label, fold))
@@ -173,7 +172,8 @@ def cross_validate(
     settings: ModelSettings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """``TrainingSet.cross_validate`` on the customers who have a ``fold``."""
-    return TrainingSet(split.where(F.col("fold").isNotNull()), features).cross_validate(models, n_folds, settings)
+    training = TrainingSet(split.where(F.col("fold").isNotNull()), features, n_folds)
+    return training.cross_validate(models, n_folds, settings)
 
 
 def model_scoreboard(fold_scores: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from tillwise.operators.classifiers import DEFAULT_SETTINGS, ModelSettings
 from tillwise.operators.customers import labelled_history, repurchase_labels
 from tillwise.operators.metrics import confusion_matrix
 from tillwise.operators.repurchase import MODEL_FEATURES, model_table
-from tillwise.operators.sampling import split_summary, stratified_split
+from tillwise.operators.sampling import N_FOLDS, split_summary, stratified_split
 from tillwise.operators.segments import fit_segments, with_segment_flags
 from tillwise.operators.strategies import default_strategy_rules, segment_strategies
 from tillwise.plans.settings import USUAL_SETTINGS, AnalysisSettings
@@ -53,7 +53,7 @@ def predict_and_save(
 ) -> Reports:
     """Cross-validate the three models, refit the best, and save its held-out predictions and the strategies."""
     spark = workspace.spark
-    training = classifiers.TrainingSet(split.where(~F.col("held_out")), MODEL_FEATURES)
+    training = classifiers.TrainingSet(split.where(~F.col("held_out")), MODEL_FEATURES, N_FOLDS)
     fold_scores = training.cross_validate(settings=models)
     model = training.fit(classifiers.best_model(fold_scores), models)
     predictions = classifiers.predict(model, split.where("held_out"))
