@@ -21,6 +21,9 @@ STARTUP_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # No job adds classes of its own, and a class loader per session slows down every compilation of a plan.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC",
 }
 
 MAX_CONCURRENT_JOBS = 16
