@@ -149,6 +149,14 @@ def test_pair_rules_stay_exact_as_items_enter_leave_and_return(spark, till, mess
         assert_matches_sql(rules, expected, so_far)
 
 
+def test_pair_rules_stay_exact_when_the_basket_log_is_compacted(spark, till, messages, medium_data):
+    job = PairRulesJob(spark, str(till.job_folder))
+    for part in range(5):
+        rules = till.send(job, messages[part::5])
+    assert job.log.live_parts() == [(0, 3), (4, 4)]
+    assert_matches_sql(rules, streams.STREAM_PAIR_RULES_SQL, medium_data)
+
+
 def test_export_files_are_read_once(spark, till, small_data):
     files = {}
     for _, name, raw_line in sorted(table_rows(small_data, "invoice_exports")):
