@@ -43,6 +43,18 @@ def test_the_whole_text_decides(model):
     assert model.predict(f"{prose(draw, 100, 'aa')} {prose(draw, 50_000, 'bb')}")[0] == "bb"
 
 
+def test_numbers_and_addresses_do_not_weaken_a_short_text(model):
+    # These contact details and this key are made up for the test.
+    clutter = "+1 (555) 555-0100 kim@example.com https://example.com/xyzzy key=9f86d081884c7d659a2f | 192.0.2.7"
+    for text, _ in examples(6, 20):
+        assert model.predict(f"{text} {clutter}") == model.predict(text)
+
+
+def test_a_script_without_spaces_keeps_the_words_around_a_number(spark):
+    known = [("今日は晴れです", "ja"), ("the sky is clear", "en")]
+    assert fit_language_model(literal_table(spark, known, SCHEMA)).predict("a 今日は3時に晴れです")[0] == "ja"
+
+
 def test_a_stronger_l1_penalty_leaves_fewer_weights(spark, model):
     sparse = fit_language_model(literal_table(spark, examples(1, 1500), SCHEMA), LanguageSettings(l1=0.5))
     assert 0 < np.count_nonzero(sparse.weights) < np.count_nonzero(model.weights) / 3

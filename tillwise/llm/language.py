@@ -6,6 +6,7 @@ then choose the softmax temperature, so that scores can be read as probabilities
 """
 
 import math
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tillwise.llm import frames
 from tillwise.llm.batches import CELLS, each_row, sparse_cells
+from tillwise.llm.words import spaced_words
 from tillwise.scratch import materialize, small_rows
 
 UNDETERMINED = "und"
@@ -25,6 +27,7 @@ CALIBRATION_ONE_IN = 5
 TEMPERATURES = np.geomspace(1 / 16, 16, 81)
 
 _MULTIPLIER = np.uint32(0x9E3779B1)
+_IDENTIFIER_MARK = re.compile(r"[0-9@]|://")
 
 
 @dataclass(frozen=True)
@@ -101,9 +104,16 @@ def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.
     return docs.where(frames.per_document(is_identified, "boolean", frames.text_or_empty()))
 
 
+def _prose(text: str) -> str:
+    """The words in lower case. Numbers, addresses and keys are in no language, and their high IDF would drown those."""
+    tokens = text.lower().split()
+    words = [token for token in tokens if token.isalpha() or not (token.isascii() and _IDENTIFIER_MARK.search(token))]
+    return b" ".join(spaced_words(" ".join(words or tokens)).split()).decode()
+
+
 def _ngrams(text: str, settings: LanguageSettings) -> np.ndarray:
-    """The feature number of every n-gram of the lower-cased text, with repeats."""
-    letters = np.frombuffer(f" {text.lower()} ".encode("utf-32-le"), "<u4")
+    """The feature number of every n-gram of the text's words, with repeats."""
+    letters = np.frombuffer(f" {_prose(text)} ".encode("utf-32-le"), "<u4")
     hashes = [letters * _MULTIPLIER]
     for n in range(1, settings.max_ngram):
         shorter = hashes[-1][:-1]
