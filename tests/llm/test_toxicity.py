@@ -2,6 +2,7 @@
 
 import random
 import zlib
+from itertools import combinations
 
 import pytest
 
@@ -66,6 +67,25 @@ def test_one_insult_at_the_end_of_a_very_long_text_counts(spark, model):
     assert bag(scored.select("doc_id", "predicted").collect()) == [(1, 0), (2, 1), (3, 0)]
 
 
+def test_a_word_that_only_begins_like_an_insult_is_harmless(model):
+    assert model.score("a morose idiom, a stupendous way to lose") < 0.05
+    assert model.score("idiots") > 0.5
+
+
+def fitted_on(spark, toxic_endings):
+    draw, endings = random.Random(3), toxic_endings + [""] * 1000
+    texts = [(n, " ".join([*draw.choices(HARMLESS, k=30), ending])) for n, ending in enumerate(endings)]
+    labels = literal_table(spark, [(n, int(bool(ending))) for n, ending in enumerate(endings)], LABELS)
+    return fit_toxicity_model(documents(spark, texts), labels)
+
+
+def test_varied_company_convicts_a_word_but_one_copied_phrase_does_not(spark):
+    varied = [" ".join([*company, "scum"]) for size in (1, 2, 3) for company in combinations(INSULTS, size)]
+    fitted = fitted_on(spark, INSULTS * 10 + varied + ["stupid umbrella"] * 40)
+    assert fitted.score("you scum") > 0.5
+    assert fitted.score("your umbrella") < 0.05
+
+
 def test_odd_rows(spark, model):
     docs = with_clashing_columns(documents(spark, odd_rows()))
     scored = score_toxicity(restore_text(docs.withColumn("score", docs.text), model.characters), model)

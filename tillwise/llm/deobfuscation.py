@@ -38,7 +38,7 @@ LOOKALIKES = {
     "*": "aeiou",
 }
 # What may be put between letters: spaces, punctuation, the soft hyphen and zero-width characters.
-SPACERS = " .-_*~­​‌‍"
+SPACERS = " .-_*~\N{SOFT HYPHEN}\N{ZERO WIDTH SPACE}\N{ZERO WIDTH NON-JOINER}\N{ZERO WIDTH JOINER}"
 
 # Channel costs, as negative log probabilities.
 LOOKALIKE_COST = 1.5

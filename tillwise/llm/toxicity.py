@@ -7,13 +7,13 @@ text among the cues that it holds.
 """
 
 import math
-from collections import Counter
+from collections import Counter, defaultdict
 from dataclasses import dataclass
 from functools import cached_property
 
 import ahocorasick
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillwise.llm import frames
@@ -22,7 +22,13 @@ from tillwise.llm.words import spaced_words
 from tillwise.scratch import materialize
 
 STEM_LENGTHS = range(4, 9)
-EM_STEPS = 100
+MAX_EM_STEPS, EM_TOLERANCE = 1000, 1e-4
+# Among a million cues, luck alone gives one this much evidence.
+LUCKY_EVIDENCE = 14.0
+# A cue's share of toxic uses, raised to this power, is a cautious guess at what the cue does alone.
+CAUTION = 4
+# A cue with more than this chance is a culprit of the texts that hold it.
+CULPRIT_CHANCE = 0.1
 
 
 @dataclass(frozen=True)
@@ -81,8 +87,8 @@ def fit_toxicity_model(
     if not n_toxic:
         return ToxicityModel(characters, {}, 0.0)
 
-    in_clean = _suspicious_cues(examples, settings)
-    numbers = {cue: number for number, cue in enumerate(in_clean)}
+    suspects = _without_needless_stems(_suspicious_cues(examples, settings))
+    numbers = {suspect.cue: number for number, suspect in enumerate(suspects)}
     finder = ToxicityModel(CharacterModel(np.empty(0)), dict.fromkeys(numbers, 0.0), 0.0)
 
     def cue_numbers(words: str) -> list[int]:
@@ -92,8 +98,9 @@ def fit_toxicity_model(
     held = examples.where("toxic").select(frames.per_document(cue_numbers, "array<int>", "words").alias("cues"))
     # The sample favours the rarer label; this restores the proportions of all labelled texts.
     clean_weight = n_known.get(False, 0) / max(n_clean, 1) * n_toxic / n_known[True]
-    acquittals = clean_weight * np.array([*in_clean.values(), n_clean])
-    *chances, leak = _share_blame(sorted(held.toArrow()["cues"].to_pylist()), acquittals).tolist()
+    acquittals = clean_weight * np.array([*(suspect.in_clean for suspect in suspects), n_clean])
+    evidence = np.array([*(suspect.evidence for suspect in suspects), 0.0])
+    *chances, leak = _share_blame(sorted(held.toArrow()["cues"].to_pylist()), acquittals, evidence).tolist()
     return ToxicityModel(characters, {cue: p for cue, p in zip(numbers, chances, strict=True) if p}, leak)
 
 
@@ -134,8 +141,8 @@ def _draw_examples(
     return materialize(one_per_id.drop("doc_id").distinct().select("toxic", words.alias("words")))
 
 
-def _suspicious_cues(examples: DataFrame, settings: ToxicitySettings) -> dict[str, int]:
-    """The cues most clearly commoner in toxic texts, and in more than one, with how often clean texts hold them."""
+def _suspicious_cues(examples: DataFrame, settings: ToxicitySettings) -> list[Row]:
+    """The cues most clearly commoner in toxic texts, and in more than one, with their counts and ``evidence``."""
     toxic, length = F.col("toxic").cast("int"), F.octet_length("words")
     usual = examples.agg(F.sum(toxic * length) / (F.sum(length) + 1)).first()[0]
     cues = frames.per_document(_all_cues, "array<struct<cue: string, n: int>>", "words")
@@ -147,17 +154,43 @@ def _suspicious_cues(examples: DataFrame, settings: ToxicitySettings) -> dict[st
     in_toxic, in_clean, share = F.col("in_toxic"), F.col("n") - F.col("in_toxic"), F.col("in_toxic") / F.col("n")
     evidence = in_toxic * F.log(share / usual) + F.coalesce(in_clean * F.log((1 - share) / (1 - usual)), F.lit(0))
     suspicious = counts.where((F.col("n_toxic_texts") > 1) & (share > usual) & (evidence >= settings.min_evidence))
-    return dict(suspicious.orderBy(evidence.desc(), "cue").limit(settings.max_cues).select("cue", in_clean).collect())
+    described = suspicious.select("cue", in_toxic, in_clean.alias("in_clean"), evidence.alias("evidence"))
+    return described.orderBy(F.desc("evidence"), "cue").take(settings.max_cues)
 
 
-def _share_blame(toxic_texts: list[list[int]], acquittals: np.ndarray) -> np.ndarray:
-    """Fit each cue's chance, given the cues of each toxic text and how often clean texts hold each cue."""
+def _without_needless_stems(suspects: list[Row]) -> list[Row]:
+    """A stem that finds no more toxic words than a longer one can only add harmless words, as "path" to "pathetic"."""
+    needless = {(suspect.cue[:-1], suspect.in_toxic) for suspect in suspects if not suspect.cue.endswith(" ")}
+    return [suspect for suspect in suspects if (suspect.cue, suspect.in_toxic) not in needless]
+
+
+def _share_blame(toxic_texts: list[list[int]], acquittals: np.ndarray, evidence: np.ndarray) -> np.ndarray:
+    """Fit each cue's chance, given the cues of each toxic text and how often clean texts hold each cue.
+
+    Insults come in company, and the commoner ones would take all the blame. A second fit therefore gives each cue one
+    imagined trial on its own, which it can win only as far as its ``evidence`` is beyond luck. Texts with the same
+    culprits count as one case there, or near copies of a toxic text would incriminate all its words.
+    """
     cue = np.concatenate(toxic_texts)
     text = np.repeat(np.arange(len(toxic_texts)), list(map(len, toxic_texts)))
     convictions = np.bincount(cue, minlength=len(acquittals))
     trials = convictions + acquittals + 1
-    chances = convictions / trials
-    for _ in range(EM_STEPS):
-        explained = -np.expm1(np.bincount(text, np.log1p(-chances)[cue]))
-        chances = np.bincount(cue, chances[cue] / explained[text], len(chances)) / trials
-    return chances
+
+    def fit(chances: np.ndarray, won_alone: np.ndarray | float = 0.0) -> np.ndarray:
+        for _ in range(MAX_EM_STEPS):
+            explained = -np.expm1(np.bincount(text, np.log1p(-chances)[cue]))
+            blame = np.bincount(cue, chances[cue] / explained[text], len(chances))
+            before, chances = chances, (blame + won_alone) / trials
+            if np.abs(chances - before).max() < EM_TOLERANCE:
+                break
+        return chances
+
+    first_fit = fit(convictions / trials)
+    culprits = frozenset(np.flatnonzero(first_fit > CULPRIT_CHANCE).tolist())
+    cases = defaultdict(set)
+    for cues in toxic_texts:
+        cases[culprits.intersection(cues)].update(cues)
+    n_cases = np.bincount([number for cues in cases.values() for number in cues], minlength=len(trials))
+    odds_of_luck = np.exp(LUCKY_EVIDENCE - evidence * n_cases / convictions)
+    won_alone = (convictions / trials) ** CAUTION / (1 + odds_of_luck)
+    return fit(np.maximum(first_fit, won_alone), won_alone)
