@@ -10,6 +10,7 @@ import time
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests.support import assert_matches_sql, clean, duck, line, rows, table_rows, write_data_dir
 from tillwise import schemas
@@ -17,7 +18,7 @@ from tillwise.operators.cleaning import clean_lines
 from tillwise.operators.customers import RFM
 from tillwise.operators.scaling import RFM_Z
 from tillwise.queries import features, streams, updates
-from tillwise.sources.exports import stream_export_records
+from tillwise.sources.exports import HEADER, stream_export_records
 from tillwise.sources.tables import literal_table, read_table, stream_feed
 from tillwise.streaming.baskets import BasketSuggestionsJob, PairRulesJob
 from tillwise.streaming.customers import CustomerSegmentsJob, SegmentRefitJob, WinbackAlertsJob
@@ -174,3 +175,17 @@ def test_export_files_are_read_once(spark, till, small_data):
     assert_matches_sql(receipts, streams.STREAM_EXPORT_FILES_SQL, small_data)
     assert job.lines.read().count() == sum(row.n_clean for row in receipts.collect())
     assert job.malformed.read().count() == sum(row.n_malformed for row in receipts.collect())
+
+
+def test_a_foreign_header_stops_the_export_stream_until_the_file_is_corrected(spark, till):
+    job, record = ExportFilesJob(spark, str(till.job_folder)), "1,A,Quantity,2,1/5/2024 9:00,3,7,UK"
+    swapped = "InvoiceNo,StockCode,Description,UnitPrice,InvoiceDate,Quantity,CustomerID,Country"
+    (till.inbox / "north.csv").write_text(f"{HEADER}\n{record}\n")
+    (till.inbox / "south [5%].csv").write_text(f"{swapped}\n{record}\n")
+    with pytest.raises(StreamingQueryException, match="south.* starts with"):
+        job.catch_up(stream_export_records(spark, str(till.inbox)))
+    assert job.lines.read().isEmpty() and job.result().isEmpty()
+
+    (till.inbox / "south [5%].csv").write_text(f"{HEADER}\n{record}\n{record}\n")
+    receipts = job.catch_up(stream_export_records(spark, str(till.inbox)))
+    assert rows(receipts) == [("north.csv", 1, 0, 1, 6.0), ("south [5%].csv", 2, 0, 2, 12.0)]

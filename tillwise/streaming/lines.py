@@ -25,7 +25,10 @@ class CleanFeedJob(StreamJob):
 
 
 class ExportFilesJob(StreamJob):
-    """Append the clean lines of arriving exports to one table and their malformed records to another."""
+    """Append the clean lines of arriving exports to one table and their malformed records to another.
+
+    A file with a foreign header stops the job before its batch is saved. Correct the file in place and start again.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
@@ -46,7 +49,7 @@ class ExportFilesJob(StreamJob):
         return self.receipts.read().groupBy("file_name").agg(*counts, money(F.sum("amount")).alias("amount"))
 
     def _save(self, records: DataFrame, batch_id: int) -> None:
-        records = materialize(records)
+        records = exports.checked_batch(materialize(records))
         is_clean = ~F.col("malformed") & (F.col("outcome") == KEPT)
         receipts = records.groupBy("file_name").agg(
             F.count("*").alias("n_records"),
