@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpora import assert_clashing_columns_survive, bag, documents, odd_rows, with_clashing_columns
 from tillwise.llm import queries
-from tillwise.llm.curriculum import Curriculum, mix, named_schedules, plan_mix, rotating_schedules
+from tillwise.llm.curriculum import Curriculum, mix, named_schedules, plan_mix, rotating_schedules, with_training_order
 from tillwise.sources.tables import literal_table
 
 SCHEMA = "doc_id bigint, text string, source string"
@@ -97,3 +97,20 @@ def test_a_negative_weight_is_refused(spark):
 
 def test_the_query_meets_its_targets(spark, medium_data):
     assert_meets_targets(queries.source_mix_plan(spark, medium_data).collect())
+
+
+def test_the_training_order_survives_saving_and_reading(spark, tmp_path, as_at_scale):
+    docs = with_clashing_columns(corpus(spark, {"a": 300, "b": 200, None: 100}))
+    clashes = {name: F.lit(name) for name in ("_metadata", "_file", "_start", "path")}
+    mixed = mix(docs.withColumns(clashes), queries.TRAINING_CURRICULUM)
+    mixed.write.option("maxRecordsPerFile", 70).parquet(str(tmp_path / "the mix"))
+
+    numbered = with_training_order(spark.read.parquet(str(tmp_path / "the mix")))
+    rows = numbered.orderBy("position", "source").collect()
+    assert [row.training_order for row in rows] == list(range(mixed.count()))
+    assert numbered.columns == [*mixed.columns, "training_order"]
+    assert_clashing_columns_survive(numbered)
+
+
+def test_rows_that_were_not_saved_have_no_training_order(spark):
+    assert [row.training_order for row in with_training_order(corpus(spark, {"a": 2})).collect()] == [None, None]

@@ -9,11 +9,12 @@ for words over time. A source supplies its documents in a fixed pseudo-random or
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.llm import frames
-from tillwise.operators.joins import lookup
+from tillwise.operators.joins import lookup, sized
 from tillwise.operators.ranking import number_rows, total_before
 from tillwise.scratch import materialize
 
@@ -70,6 +71,26 @@ def mix(docs: DataFrame, curriculum: Curriculum) -> DataFrame:
     return copies.drop(key, positions, copy).orderBy("position", "source")
 
 
+def with_training_order(saved_mix: DataFrame) -> DataFrame:
+    """Number the rows of a mix that was read back from Parquet, from 0 and in the order in which they were written.
+
+    Spark reads files by size and not by name, so without ``training_order`` the next step would lose the curriculum.
+    Only the files' row counts are sorted. Rows that do not come straight from Parquet files get null.
+    """
+    try:
+        origin = saved_mix.metadataColumn("_metadata")
+        places = saved_mix.select(origin["file_path"].alias("path"), origin["row_index"].alias("index"))
+    except AnalysisException:
+        return saved_mix.withColumn("training_order", F.lit(None).cast("bigint"))
+    part = F.regexp_extract("path", r"/part-(\d+)[^/]*$", 1).try_cast("bigint")
+    files = materialize(places.groupBy("path").agg((F.max("index") + 1).alias("n_rows")).withColumn("part", part))
+    file, start = frames.free_name(saved_mix, "file"), frames.free_name(saved_mix, "start")
+    starts = total_before(files, F.col("n_rows"), "start", ["part", "path"]).select(F.xxhash64("path"), "start")
+    placed = saved_mix.withColumns({file: F.xxhash64(origin["file_path"]), "training_order": origin["row_index"]})
+    joined = placed.join(sized(materialize(starts.toDF(file, start))), file)
+    return joined.withColumn("training_order", F.col(start) + F.col("training_order")).drop(file, start)
+
+
 def _plan(keyed: DataFrame, key: str, curriculum: Curriculum) -> DataFrame:
     if curriculum.budget < 0 or curriculum.max_epochs < 0:
         raise ValueError("budget and max_epochs must not be negative")
