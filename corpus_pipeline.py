@@ -43,9 +43,13 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its token ids, and say whether they decode to it. A null text has no tokens."""
-    return bpe.round_trip(docs, bpe.Vocabulary.load()).select(
+    """Replace each text by its token ids, and say whether they decode to it. A null text has no tokens.
+
+    ``training_order`` numbers the rows as the saved mix had them, and is null if ``docs`` is not a saved table.
+    """
+    return bpe.round_trip(curriculum.with_training_order(docs), bpe.Vocabulary.load()).select(
         "doc_id",
+        "training_order",
         "lang",
         "source",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
