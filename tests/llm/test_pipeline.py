@@ -55,3 +55,13 @@ def test_a_shared_passage_of_fifty_short_words_is_cut(spark):
 def test_an_empty_corpus(spark, tmp_path):
     literal_table(spark, [], SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_the_tokens_are_numbered_in_the_order_of_the_mix(spark, tmp_path, as_at_scale):
+    draw = random.Random(2)
+    rows = [(n, prose(draw, draw.randint(1, 60)), "aa", f"source{n % 4}", None) for n in range(200)]
+    mixed = corpus_pipeline.mix_sources(spark, literal_table(spark, rows, SCHEMA), "unused")
+    mixed.write.parquet(str(tmp_path / "mix"))
+    tokens = corpus_pipeline.tokenize(spark, spark.read.parquet(str(tmp_path / "mix")), "unused").collect()
+    in_order = [(number, row.doc_id) for number, row in enumerate(mixed.collect())]
+    assert sorted((row.training_order, row.doc_id) for row in tokens) == in_order
