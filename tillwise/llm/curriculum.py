@@ -87,7 +87,7 @@ def with_training_order(saved_mix: DataFrame) -> DataFrame:
     file, start = frames.free_name(saved_mix, "file"), frames.free_name(saved_mix, "start")
     starts = total_before(files, F.col("n_rows"), "start", ["part", "path"]).select(F.xxhash64("path"), "start")
     placed = saved_mix.withColumns({file: F.xxhash64(origin["file_path"]), "training_order": origin["row_index"]})
-    joined = placed.join(sized(materialize(starts.toDF(file, start))), file)
+    joined = placed.join(sized(materialize(starts.toDF(file, start))), file, "left")
     return joined.withColumn("training_order", F.col(start) + F.col("training_order")).drop(file, start)
 
 
