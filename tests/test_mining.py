@@ -2,6 +2,7 @@ import math
 import random
 from itertools import combinations
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -91,7 +92,7 @@ def test_a_large_hamper_just_under_the_threshold_is_not_searched(spark, pass_siz
     assert sum(pass_sizes) < 10_000
 
 
-def test_the_pairs_of_one_wide_basket_come_from_several_tasks(spark, monkeypatch, pass_sizes):
+def test_the_pairs_of_one_wide_basket_come_from_several_passes(spark, monkeypatch, pass_sizes):
     monkeypatch.setattr(itemsets, "CANDIDATES_PER_PASS", 2000)
     wide = [f"{n:03}" for n in range(120)]
     counts = as_counts(itemsets.count_items_and_pairs(items_of(spark, [wide, wide[:2]])))
@@ -99,6 +100,15 @@ def test_the_pairs_of_one_wide_basket_come_from_several_tasks(spark, monkeypatch
     assert len(pass_sizes) >= 4 and max(pass_sizes) <= 2000 + 2 * 120
 
 
+def test_one_pass_over_one_wide_basket_is_shared_by_several_tasks(spark):
+    basket = spark.range(600).selectExpr("0L AS group", "'1' AS invoice_no", "id AS item", "1L AS n_chunks")
+    pairs = np.array([(0, 1, *pair) for pair in combinations(range(600), 2)])
+    counts = levels.counts_by_task(levels.basket_chunks(basket), [pairs]).withColumn("task", F.spark_partition_id())
+    counts = counts.toArrow()
+    assert np.bincount(counts["task"]).max() <= len(pairs) / 3
+    assert np.array_equal(*levels.as_levels(counts["row"]), pairs) and set(counts["freq"].to_pylist()) == {1}
+
+
 def test_approximate_supports_hold_right_at_their_bounds(spark, small_data, tmp_path):
     baskets = ["ab"] * 120 + ["cd"] * 79 + ["c", "d"] * 41 + ["efg"] * 120 + ["h"] * 79
     baskets += ["z"] * (10_000 - len(baskets))

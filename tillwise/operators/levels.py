@@ -4,6 +4,7 @@ A row holds a group's code, the count that the group's threshold asks for, and t
 order. A *level* is a sorted matrix of such rows with equally many items.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -11,12 +12,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.columns import hash_bucket
+from tillwise.functions.columns import every_bucket, hash_bucket
 from tillwise.operators.bitsets import ItemBits, count_bits
+from tillwise.session import shuffle_partitions
 
 GROUP, NEEDED, FIRST_ITEM = 0, 1, 2
 
 WORDS_PER_STEP = 2**15
+MIN_CANDIDATES_PER_SLICE = 2**15
 
 
 def as_levels(rows: pa.ChunkedArray) -> list[np.ndarray]:
@@ -64,22 +67,41 @@ def basket_chunks(coded: DataFrame) -> DataFrame:
 
 def count_levels(chunks: DataFrame, levels: Sequence[np.ndarray]) -> DataFrame:
     """Each ``row`` of the levels that some basket holds, with its ``freq``. The levels go to every task."""
+    return counts_by_task(chunks, levels).groupBy("row").agg(F.sum("freq").alias("freq"))
+
+
+def counts_by_task(chunks: DataFrame, levels: Sequence[np.ndarray]) -> DataFrame:
+    """What each task adds to ``count_levels``.
+
+    Many candidates in few chunks, such as the pairs of one wide basket, are cut into slices for several tasks.
+    """
+    n_slices = _n_slices(chunks, sum(map(len, levels)))
+    sliced = chunks.withColumn("slice", every_bucket(n_slices))
+    if n_slices > 1:
+        sliced = sliced.repartition(shuffle_partitions(chunks.sparkSession))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = [np.zeros(len(level), np.int64) for level in levels]
         for batch in batches:
-            for group, items, bits in zip(*batch.columns, strict=True):
+            for group, items, bits, own_slice in zip(*batch.columns, strict=True):
                 codes = items.values.to_numpy()
                 matrix = np.frombuffer(bits.as_buffer(), np.uint64).reshape(len(codes) + 1, -1)
                 for level, total in zip(levels, totals, strict=True):
-                    own = np.flatnonzero(level[:, GROUP] == group.as_py())
+                    own = np.flatnonzero(level[:, GROUP] == group.as_py())[own_slice.as_py() :: n_slices]
                     total[own] += _count_in_chunk(level[own, FIRST_ITEM:], codes, matrix)
         for level, total in zip(levels, totals, strict=True):
             seen = level[total > 0]
             rows = pa.ListArray.from_arrays(np.arange(len(seen) + 1, dtype=np.int32) * level.shape[1], seen.ravel())
             yield pa.record_batch({"row": rows, "freq": total[total > 0]})
 
-    return chunks.mapInArrow(count, "row array<bigint>, freq bigint").groupBy("row").agg(F.sum("freq").alias("freq"))
+    return sliced.mapInArrow(count, "row array<bigint>, freq bigint")
+
+
+def _n_slices(chunks: DataFrame, n_candidates: int) -> int:
+    most = n_candidates // MIN_CANDIDATES_PER_SLICE
+    if most < 2:
+        return 1
+    return min(most, math.ceil(shuffle_partitions(chunks.sparkSession) / max(chunks.count(), 1)))
 
 
 def _count_in_chunk(itemsets: np.ndarray, codes: np.ndarray, matrix: np.ndarray) -> np.ndarray:
