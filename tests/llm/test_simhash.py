@@ -9,7 +9,7 @@ from tests.llm.corpora import assert_clashing_columns_survive, bag, documents, o
 from tests.support import table_rows
 from tillwise.llm import queries
 from tillwise.llm.simhash import drop_near_duplicates, near_duplicate_groups, near_pairs
-from tillwise.llm.vantage import VantageTree
+from tillwise.llm.vantage import BITS, VantageIndex, VantageTree
 from tillwise.sources.tables import literal_table
 
 
@@ -53,6 +53,31 @@ def test_triangle_bounds_prune_most_leaves():
     assert len(tree.reachable_leaves(points[:1000], 2)[0]) < 0.05 * 1000 * 2**10
 
 
+@pytest.mark.parametrize("depth", [8, 12, 15])
+def test_the_leaves_to_visit_grow_only_with_the_square_of_the_depth(depth):
+    points = np.random.default_rng(depth).integers(-(2**63), 2**63, 32 * 2**depth)
+    index, _, _ = VantageTree.fit(points, depth).reachable_leaves(points[:1000], 2)
+    assert len(index) / 1000 < depth**2 / 3
+
+
+def test_points_that_differ_in_few_bits_are_still_spread_over_the_leaves():
+    draw = np.random.default_rng(4)
+    crowd = 12345 ^ (draw.choice(2**20, 20_000, replace=False) << 40)
+    points = np.concatenate([crowd, draw.integers(-(2**63), 2**63, 40_000)])
+    assert np.bincount(VantageTree.fit(points, 6, BITS[:30]).leaves(points)).max() < 3 * len(points) / 2**6
+
+
+@pytest.mark.parametrize("reach", [0, 1, 2, 5, 64])
+@pytest.mark.parametrize("bits", [BITS, BITS[40:], BITS[62:], BITS[64:]])
+def test_an_index_is_exact_however_few_bits_its_levels_share(reach, bits):
+    draw = np.random.default_rng(reach)
+    flips = np.bitwise_xor.reduce(1 << draw.integers(0, 64, (700, 3)), axis=1, where=draw.random((700, 3)) < 0.5)
+    points = np.unique(draw.choice(draw.integers(-(2**63), 2**63, 60), 700) ^ flips)
+    close = np.argwhere(np.bitwise_count((points[:, None] ^ points).view(np.uint64)) <= reach)
+    found = VantageIndex(points, bits).search(points, np.zeros(len(points), int), reach)
+    assert sorted(np.concatenate([np.column_stack(pairs) for pairs in found]).tolist()) == points[close].tolist()
+
+
 def test_chains_of_edits_and_a_hot_group_equal_brute_force(spark, as_at_scale):
     draw = random.Random(3)
     words, texts = prose(draw, 300).split(), [prose(draw, 50)] * 60 + [prose(draw, 40) for _ in range(40)]

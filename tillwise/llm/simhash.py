@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.llm import frames
-from tillwise.llm.vantage import VantageIndex, VantageTree
+from tillwise.llm.vantage import BITS, VantageIndex, VantageTree, depth_for
 from tillwise.operators.components import connected_components
 from tillwise.operators.joins import lookup, sized
 from tillwise.scratch import materialize
@@ -76,41 +76,43 @@ def near_pairs(fingerprints: DataFrame, max_distance: int, shard_size: int | Non
     depth = math.ceil(math.log2(min(max(n / shard_size, 1), MAX_SAMPLES)))
     n_samples = min(SAMPLES_PER_SHARD * 2**depth, MAX_SAMPLES)
     sample = fingerprints.where(F.xxhash64("fingerprint") % max(1, n // n_samples) == 0).limit(2 * n_samples)
-    shards = VantageTree.fit(sample.toArrow()["fingerprint"].to_numpy(), depth)
+    n_top_bits = len(BITS) * depth // max(depth_for(n), depth, 1)
+    shards = VantageTree.fit(sample.toArrow()["fingerprint"].to_numpy(), depth, BITS[:n_top_bits])
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             points = batch["fingerprint"].to_numpy()
-            index, shard = shards.reachable_leaves(points, max_distance)
+            index, shard, spent = shards.reachable_leaves(points, max_distance)
             home = shards.leaves(points)[index]
             # Two linked fingerprints reach each other's shards, so one visit will do. Parity spreads the hosting.
             needed = (shard == home) | ((shard < home) == ((shard + home) % 2 == 0))
-            routes = pa.record_batch({"shard": shard, "visits": shard != home, "fingerprint": points[index]})
-            yield routes.filter(needed)
+            routes = {"shard": shard, "visits": shard != home, "fingerprint": points[index], "spent": spent}
+            yield pa.record_batch(routes).filter(needed)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         indexed_shard = index = None
         for (shard, visits), parts in groupby(_stretches(batches), itemgetter(0)):
             arrays = map(itemgetter(1), parts)
             if not visits:
-                arrays = [np.concatenate(list(arrays))]
-                indexed_shard, index = shard, VantageIndex(arrays[0])
+                arrays = list(arrays)
+                members = np.concatenate([points for points, _ in arrays])
+                indexed_shard, index = shard, VantageIndex(members, BITS[n_top_bits:])
             if shard == indexed_shard:
-                for a, b in (pairs for queries in arrays for pairs in index.search(queries, max_distance)):
+                for a, b in (pairs for queries in arrays for pairs in index.search(*queries, max_distance)):
                     if (wanted := (a < b) | visits).any():
                         yield pa.record_batch({"a": a[wanted], "b": b[wanted]})
 
-    routed = fingerprints.mapInArrow(route, "shard bigint, visits boolean, fingerprint bigint")
+    routed = fingerprints.mapInArrow(route, "shard bigint, visits boolean, fingerprint bigint, spent smallint")
     by_shard = routed.repartition(n_tasks, "shard").sortWithinPartitions("shard", "visits")
     return by_shard.mapInArrow(search, "a bigint, b bigint")
 
 
-def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[int, bool], np.ndarray]]:
+def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[int, bool], tuple[np.ndarray, np.ndarray]]]:
     for batch in batches:
-        shard, visits, points = (column.to_numpy(zero_copy_only=False) for column in batch.columns)
+        shard, visits, points, spent = (column.to_numpy(zero_copy_only=False) for column in batch.columns)
         starts = np.flatnonzero(np.diff(2 * shard + visits, prepend=-1))
         for start, end in pairwise([*starts, len(points)]):
-            yield (shard[start], visits[start]), points[start:end]
+            yield (shard[start], visits[start]), (points[start:end], spent[start:end])
 
 
 def _group(keyed: DataFrame, key: str, shingle_words: int, max_distance: int) -> DataFrame:

@@ -1,4 +1,10 @@
-"""Vantage-point trees over 64-bit fingerprints under Hamming distance (Yianilos, 1993)."""
+"""Vantage-point trees over 64-bit fingerprints under Hamming distance (Yianilos, 1993).
+
+Distances from a vantage point crowd around their median, so a search often has to cross a node's boundary. If every
+node measured all 64 bits, it could do so at every level, and the leaves to visit would multiply with the depth. Here
+each level measures its own block of bits. Hamming distance is the sum over the blocks, so the triangle bounds along a
+path add up, and a search within r bits crosses at most r such boundaries, however deep the tree is.
+"""
 
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -6,9 +12,13 @@ from dataclasses import dataclass
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
+BITS = range(64)
 LEAF_SIZE = 32
 QUERIES_PER_STEP = 512
-_N_DISTANCES = 65
+# A block that leaves less than this share of a node's points on one side, as among near copies, is not used there.
+MIN_SIDE = 1 / 3
+_WHOLE = -1
+_N_DISTANCES = len(BITS) + 1
 
 
 def distance(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -16,64 +26,90 @@ def distance(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.bitwise_count((a ^ b).view(np.uint64)).view(np.int8)
 
 
+def depth_for(n_points: int) -> int:
+    """The levels that it takes to get down to leaves of at most ``LEAF_SIZE`` points on average."""
+    return (n_points // LEAF_SIZE).bit_length()
+
+
 @dataclass(frozen=True)
 class VantageTree:
-    """A complete tree. Node ``n`` sends points within ``radius[n]`` of ``vantage[n]`` to node 2n, others to 2n + 1."""
+    """A complete tree. Node ``n`` sends points within ``radius[n]`` of ``vantage[n]`` to node 2n, others to 2n + 1.
+
+    It measures the bits of ``mask[n]``: its level's block, or the whole fingerprint where that block divides badly.
+    """
 
     depth: int
     vantage: np.ndarray
+    mask: np.ndarray
     radius: np.ndarray
 
     @classmethod
-    def fit(cls, points: np.ndarray, depth: int) -> "VantageTree":
-        """Split each node at the median distance from one of its points, a whole level at a time."""
+    def fit(cls, points: np.ndarray, depth: int, bits: range = BITS) -> "VantageTree":
+        """Split each node at the median distance from one of its points. The levels share out ``bits`` as blocks."""
         points = np.random.default_rng(0).permutation(np.sort(points))
-        vantage, radius = np.zeros(2**depth, np.int64), np.zeros(2**depth, np.int8)
+        tree = cls(depth, np.zeros(2**depth, np.int64), np.zeros(2**depth, np.int64), np.zeros(2**depth, np.int8))
         node = np.ones(len(points), np.int64)
-        for level in range(depth):
+        for level, block in enumerate(_blocks(bits, depth)):
             # Rolling makes the choice fall on other points than those of the levels above.
             points, node = np.roll(points, len(points) // (depth + 1)), np.roll(node, len(points) // (depth + 1))
             width = 2**level
-            vantage[node] = points
-            apart = distance(points, vantage[node])
-            counts = np.bincount((node - width) * _N_DISTANCES + apart, minlength=width * _N_DISTANCES)
-            within = counts.reshape(width, _N_DISTANCES).cumsum(axis=1)
-            radius[width : 2 * width] = np.abs(2 * within - within[:, -1:]).argmin(axis=1)
-            node = 2 * node + (apart > radius[node])
-        return cls(depth, vantage, radius)
+            tree.vantage[node] = points
+            _, is_lopsided = _medians(distance(points & block, tree.vantage[node] & block), node - width, width)
+            tree.mask[width : 2 * width] = np.where(is_lopsided, _WHOLE, block)
+            apart = tree._from_vantage(points, node)
+            tree.radius[width : 2 * width], _ = _medians(apart, node - width, width)
+            node = 2 * node + (apart > tree.radius[node])
+        return tree
 
     def leaves(self, points: np.ndarray) -> np.ndarray:
         """The leaf that each point belongs to."""
-        index, leaf = self.reachable_leaves(points, 0)
-        return leaf[np.argsort(index)]
+        return self.reachable_leaves(points, 0)[1]
+
+    def reachable_leaves(
+        self, points: np.ndarray, reach: int, spent: np.ndarray | int = 0
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """A point's index, a leaf that the triangle bounds allow to lie within ``reach`` of it, and what was spent.
 
-    def reachable_leaves(self, points: np.ndarray, reach: int) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of a point's index and a leaf that the triangle inequality allows to lie within ``reach`` of it."""
+        ``spent`` is a lower bound of the distance within the blocks passed so far. A tree that continues another one
+        on other bits starts from what was spent there.
+        """
         index, node = np.arange(len(points)), np.ones(len(points), np.int64)
+        spent = np.full(len(points), spent, np.int16)
         for _ in range(self.depth):
-            beyond = distance(points[index], self.vantage[node]) - self.radius[node]
-            inner, outer = beyond <= reach, beyond > -reach
-            index = np.concatenate([index[inner], index[outer]])
-            node = np.concatenate([2 * node[inner], 2 * node[outer] + 1])
-        return index, node - 2**self.depth
+            beyond = self._from_vantage(points[index], node) - self.radius[node]
+            to_other_side, is_block = np.maximum(beyond, 1 - beyond), self.mask[node] != _WHOLE
+            # A bound over the whole fingerprint overlaps those of the blocks, so it only counts on its own.
+            crosses = to_other_side + is_block * spent <= reach
+            own_side = 2 * node + (beyond > 0)
+            index = np.concatenate([index, index[crosses]])
+            node = np.concatenate([own_side, own_side[crosses] ^ 1])
+            spent = np.concatenate([spent, (spent + is_block * to_other_side)[crosses]])
+        return index, node - 2**self.depth, spent
+
+    def _from_vantage(self, points: np.ndarray, node: np.ndarray) -> np.ndarray:
+        mask = self.mask[node]
+        return distance(points & mask, self.vantage[node] & mask)
 
 
 class VantageIndex:
     """Points laid out by the leaves of their tree, for exact range searches."""
 
-    def __init__(self, points: np.ndarray):
-        self._tree = VantageTree.fit(points, (len(points) // LEAF_SIZE).bit_length())
+    def __init__(self, points: np.ndarray, bits: range = BITS):
+        self._tree = VantageTree.fit(points, depth_for(len(points)), bits)
         leaves = self._tree.leaves(points)
         self._bounds = np.append(0, np.bincount(leaves, minlength=2**self._tree.depth).cumsum())
         self._points = np.pad(points[np.argsort(leaves)], (0, LEAF_SIZE))
 
-    def search(self, queries: np.ndarray, reach: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Batches of pairs of a query and an indexed point at most ``reach`` bits from it."""
+    def search(self, queries: np.ndarray, spent: np.ndarray, reach: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Batches of pairs of a query and an indexed point at most ``reach`` bits from it.
+
+        Each query is known to differ from all points in at least ``spent`` bits other than those of this index.
+        """
         stretches = sliding_window_view(self._points, LEAF_SIZE)
         for first in range(0, len(queries), QUERIES_PER_STEP):
-            some = queries[first : first + QUERIES_PER_STEP]
-            index, leaf = self._tree.reachable_leaves(some, reach)
-            asking, start, end = some[index], self._bounds[leaf], self._bounds[leaf + 1]
+            some = slice(first, first + QUERIES_PER_STEP)
+            index, leaf, _ = self._tree.reachable_leaves(queries[some], reach, spent[some])
+            asking, start, end = queries[some][index], self._bounds[leaf], self._bounds[leaf + 1]
             while len(asking):
                 visit, step = np.nonzero(distance(stretches[start], asking[:, None]) <= reach)
                 at = start[visit] + step
@@ -81,3 +117,20 @@ class VantageIndex:
                 yield asking[visit[in_leaf]], self._points[at[in_leaf]]
                 unfinished = start + LEAF_SIZE < end
                 asking, start, end = asking[unfinished], start[unfinished] + LEAF_SIZE, end[unfinished]
+
+
+def _blocks(bits: range, depth: int) -> np.ndarray:
+    """A mask for each level. Widths are odd, so that the median halves a node. Levels left without a bit take all."""
+    widths = np.ones(min(depth, len(bits)), np.uint64)
+    if depth:
+        np.add.at(widths, np.arange((len(bits) - len(widths)) // 2) % depth, 2)
+    masks = ((1 << widths) - 1) << (bits.start + widths.cumsum() - widths)
+    return np.pad(masks.view(np.int64), (0, depth - len(masks)), constant_values=_WHOLE)
+
+
+def _medians(apart: np.ndarray, node: np.ndarray, n_nodes: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each node, the distance that divides its points most evenly, and whether that is still lopsided."""
+    counts = np.bincount(node * _N_DISTANCES + apart, minlength=n_nodes * _N_DISTANCES)
+    within = counts.reshape(n_nodes, _N_DISTANCES).cumsum(axis=1)
+    smaller_side = np.minimum(within, within[:, -1:] - within)
+    return smaller_side.argmax(axis=1), smaller_side.max(axis=1) < MIN_SIDE * within[:, -1]
