@@ -1,6 +1,7 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpora import with_clashing_columns
@@ -27,7 +28,7 @@ def recall(rows, matrix, k=20):
 
 
 @pytest.mark.parametrize("shape", ["sphere", "clusters", "uneven norms"])
-@pytest.mark.parametrize("rows_per_shard", [700, 5000])
+@pytest.mark.parametrize("rows_per_shard", [60, 700, 5000])
 def test_recall_against_brute_force(spark, shape, rows_per_shard):
     draw = np.random.default_rng(1)
     matrix = draw.standard_normal((2000, 48))
@@ -69,12 +70,33 @@ def test_odd_rows_and_ties(spark):
     assert sorted(found.collect()) == [(0, 1, 2, 2.0), (0, 2, 3, 2.0), (0, 3, 1, -1.0)]
 
 
-def test_many_copies_of_one_vector_rank_by_id(spark):
+@pytest.mark.parametrize("first_wave_shards", [1, 8])
+def test_many_copies_of_one_vector_rank_by_id(spark, first_wave_shards):
     vectors = literal_table(spark, [(n, [0.3, 0.1, 0.7]) for n in range(500)], SCHEMA)
-    found = nearest_neighbours(vectors.where("vec_id = 1"), vectors, 3, SearchSettings(rows_per_shard=100))
+    settings = SearchSettings(rows_per_shard=100, first_wave_shards=first_wave_shards)
+    found = nearest_neighbours(vectors.where("vec_id = 1"), vectors, 3, settings)
     assert [row.vec_id for row in sorted(found.collect())] == [0, 2, 3]
 
 
+def test_a_query_with_too_few_results_keeps_all_that_later_waves_find(spark, as_at_scale):
+    vectors = literal_table(spark, [(n, [6.5 - n, 1.0]) for n in range(15)], SCHEMA)
+    settings = SearchSettings(rows_per_shard=3, first_wave_shards=1)
+    found = nearest_neighbours(vectors.where("vec_id = 0"), vectors, 20, settings)
+    assert [row.vec_id for row in sorted(found.collect())] == list(range(1, 15))
+
+
+def test_a_later_wave_returns_only_what_beats_the_floor():
+    matrix = np.random.default_rng(3).standard_normal((20_000, 32))
+    scores = matrix[:100] @ matrix[100:].T
+    floors = np.sort(scores[:, 1000:])[:, -20]
+    block = {"vec_id": range(100), "embedding": list(matrix[:100]), "floor": floors, "floor_id": [0] * 100}
+    shard = {"vec_id": range(100, 1100), "embedding": list(matrix[100:1100])}
+    found = neighbours._search_tile(pa.table(block), pa.table(shard), 20, SearchSettings())
+    pairs = set(zip(found["query_id"].to_pylist(), found["vec_id"].to_pylist()))
+    better = {(query, 100 + at) for query, at in np.argwhere(scores[:, :1000] > floors[:, None]).tolist()}
+    assert pairs <= better and len(pairs) > 0.95 * len(better)
+
+
 @pytest.mark.parametrize("rows", [[], [(0, [1.0])]])
 def test_nothing_to_find(spark, rows):
     vectors = literal_table(spark, rows, SCHEMA)

@@ -6,11 +6,13 @@ verified with the exact measure. If too few turn out to be near, the windows wid
 with larger buckets (*virtual rehashing*).
 
 The table is cut into shards and the queries into blocks, both of bounded size. One task searches one shard for one
-block, and a query's best results from all shards are then merged.
+block. Shards are searched in waves of growing size, and the best results are merged after each. The last of a query's
+results so far is its *floor*: later waves open the windows straight to its distance, and return only what beats it. So
+a query gets a few times k rows from each wave, and not k from each shard.
 """
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from statistics import NormalDist
 
@@ -28,6 +30,9 @@ from tillwise.scratch import materialize
 PAGES_PER_LINE = 128
 QUERIES_PER_STEP = 128
 MIN_RADIUS = 0.01
+WAVE_GROWTH = 4
+
+_RESULTS = "query_id bigint, vec_id bigint, score double"
 
 
 @dataclass(frozen=True)
@@ -41,6 +46,7 @@ class SearchSettings:
     growth: float = 1.25
     rows_per_shard: int = 2**13
     queries_per_block: int = 2**14
+    first_wave_shards: int = 8
     seed: int = 42
 
     @property
@@ -61,8 +67,8 @@ def nearest_neighbours(
     empty, zero, or has a null or non-finite component. An id that repeats counts once, with its least vector. Only
     vectors of the same length are compared.
     """
-    if k < 1 or settings.growth <= 1 or settings.first_radius <= 0:
-        raise ValueError("k and first_radius must be positive, and growth above 1")
+    if min(k, settings.first_radius, settings.first_wave_shards) <= 0 or settings.growth <= 1:
+        raise ValueError("k, first_radius and first_wave_shards must be positive, and growth above 1")
     queries, vectors = _usable(queries), _usable(vectors)
     n_blocks = max(1, math.ceil(queries.count() / settings.queries_per_block))
     n_shards = max(1, math.ceil(vectors.count() / settings.rows_per_shard))
@@ -70,23 +76,47 @@ def nearest_neighbours(
     blocks = queries.withColumns({"length": length, "block": hash_bucket(n_blocks, "vec_id")})
     shards = vectors.withColumns({"length": length, "shard": hash_bucket(n_shards, "vec_id")})
 
-    def search(block: pa.Table, shard: pa.Table) -> pa.Table:
-        found = [np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)]
-        if len(block) and len(shard):
-            found = _CollisionIndex(*_ids_and_matrix(shard), settings).search(*_ids_and_matrix(block), k)
-        return pa.table(found, ["query_id", "vec_id", "score"])
-
-    tile = ["length", "block", "shard"]
-    found = (
-        blocks.withColumn("shard", every_bucket(n_shards))
-        .groupBy(*tile)
-        .cogroup(shards.withColumn("block", every_bucket(n_blocks)).groupBy(*tile))
-        .applyInArrow(search, "query_id bigint, vec_id bigint, score double")
-    )
-    best = top_per_group(found, k, [F.desc("score"), "vec_id"], ["query_id"])
+    def search(asking: DataFrame, wave: range) -> DataFrame:
+        tile = ["length", "block", "shard"]
+        asking = asking.withColumn("shard", F.explode(F.sequence(F.lit(wave[0]).cast("bigint"), F.lit(wave[-1]))))
+        asked = shards.where(F.col("shard").between(wave[0], wave[-1])).withColumn("block", every_bucket(n_blocks))
+        tiles = asking.groupBy(*tile).cogroup(asked.groupBy(*tile))
+        return tiles.applyInArrow(lambda block, shard: _search_tile(block, shard, k, settings), _RESULTS)
+
+    def best_of(found: DataFrame) -> DataFrame:
+        return top_per_group(found, k, [F.desc("score"), "vec_id"], ["query_id"])
+
+    first_wave, *later_waves = _waves(n_shards, settings.first_wave_shards)
+    best = best_of(search(blocks.withColumns({"floor_id": F.lit(0), "floor": F.lit(-math.inf)}), first_wave))
+    for wave in later_waves:
+        best = materialize(best)
+        floors = best.where(F.col("position") == k).drop("position").toDF("vec_id", "floor_id", "floor")
+        best = best_of(search(blocks.join(floors, "vec_id", "left"), wave).union(best.drop("position")))
     return best.select("query_id", F.col("position").alias("rank"), "vec_id", "score")
 
 
+def _waves(n_shards: int, n_first: int) -> Iterator[range]:
+    start, end = 0, n_first
+    while start < n_shards:
+        yield range(start, min(end, n_shards))
+        start, end = end, end * WAVE_GROWTH
+
+
+def _search_tile(block: pa.Table, shard: pa.Table, k: int, settings: SearchSettings) -> pa.Table:
+    """The results in a shard that beat the floors of a block's queries. One with too few so far has no floor."""
+    found = [np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)]
+    if len(block) and len(shard):
+        block = block.sort_by("vec_id")
+        ids, queries = _ids_and_matrix(block)
+        floors, floor_ids = block["floor"].fill_null(-math.inf).to_numpy(), block["floor_id"].fill_null(0).to_numpy()
+        index = _CollisionIndex(*_ids_and_matrix(shard.sort_by("vec_id")), settings)
+        query_id, vec_id, score = index.search(ids, queries, k, floors)
+        own = ids.searchsorted(query_id)
+        loses_tie = (score == floors[own]) & (vec_id > floor_ids[own]) & (score > -math.inf)
+        found = [column[~((score < floors[own]) | loses_tie)] for column in (query_id, vec_id, score)]
+    return pa.table(found, ["query_id", "vec_id", "score"])
+
+
 def _usable(vectors: DataFrame) -> DataFrame:
     is_finite = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < math.inf))
     usable = vectors.where(F.col("vec_id").isNotNull() & is_finite & F.exists("embedding", lambda x: x != 0))
@@ -95,7 +125,6 @@ def _usable(vectors: DataFrame) -> DataFrame:
 
 
 def _ids_and_matrix(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    rows = rows.sort_by("vec_id")
     return rows["vec_id"].to_numpy(), unpack(rows, "embedding")[0].astype(np.float64).reshape(len(rows), -1)
 
 
@@ -120,33 +149,38 @@ class _CollisionIndex:
             lows, highs = projected[order[page_starts]], np.maximum.reduceat(projected[order], page_starts)
             self._pages.append((lows, highs, members.cumsum(axis=0)))
 
-    def search(self, ids: np.ndarray, queries: np.ndarray, k: int) -> list[np.ndarray]:
-        """The query id, vector id and score of up to ``k`` results per query."""
-        results, radius = [], self._settings.first_radius
+    def search(
+        self, ids: np.ndarray, queries: np.ndarray, k: int, floors: np.ndarray | float = -math.inf
+    ) -> list[np.ndarray]:
+        """Query id, vector id and score of up to ``k`` results per query. Scores under ``floors`` are not sought."""
+        results, radius, floors = [], self._settings.first_radius, np.broadcast_to(floors, len(ids))
         for first in range(0, len(ids), QUERIES_PER_STEP):
             step = slice(first, first + QUERIES_PER_STEP)
-            best, distances = self._search_some(ids[step], queries[step], k, radius)
+            best, distances = self._search_some(ids[step], queries[step], floors[step], k, radius)
             results += ((np.full(len(at), own), self._ids[at], scores) for own, (at, scores) in zip(ids[step], best))
             # Later queries skip the radii that were too small for most of these. A wider start cannot lose a result.
             radius = max(float(np.median(distances)), MIN_RADIUS)
         return [np.concatenate(column) for column in zip(*results, strict=True)]
 
-    def _search_some(self, ids: np.ndarray, queries: np.ndarray, k: int, start: float) -> tuple[list, np.ndarray]:
-        """For each query the positions and scores of its best vectors, and the distance of the last of them."""
+    def _search_some(
+        self, ids: np.ndarray, queries: np.ndarray, floors: np.ndarray, k: int, start: float
+    ) -> tuple[list, np.ndarray]:
+        """For each query the positions and scores of its best vectors, and the distance that it had to search."""
         norms = np.hypot.reduce(queries, axis=1, initial=0.0)
         projected = self._lines[:, :-1] @ (queries / norms[:, None]).T
         unseen = ids[:, None] != self._ids
         best = [(np.empty(0, np.intp), np.empty(0))] * len(ids)
-        kth_distance = np.full(len(ids), np.inf)
+        kth_distance = self._distance(floors / norms)
 
-        active, radius = np.arange(len(ids)), np.full(len(ids), start)
+        active = np.arange(len(ids))
+        radius = np.where(np.isfinite(kth_distance), np.maximum(kth_distance, MIN_RADIUS), start)
         while len(active):
             for query, frequent in zip(active, self._frequent(projected[:, active], radius), strict=True):
                 if len(candidates := np.flatnonzero(frequent & unseen[query])):
                     unseen[query, candidates] = False
                     _, scores = best[query] = self._verify(queries[query], candidates, best[query], k)
                     if len(scores) == k:
-                        kth_distance[query] = math.sqrt(max(2 - 2 * scores[-1] / norms[query] / self._scale, 0))
+                        kth_distance[query] = min(kth_distance[query], self._distance(scores[-1] / norms[query]))
 
             # Candidates multiply quickly once the first have appeared, so the windows then widen by half steps.
             growth = self._settings.growth ** np.array([0.5 if len(best[query][0]) else 1 for query in active])
@@ -154,6 +188,10 @@ class _CollisionIndex:
             active, radius = active[unfinished], np.minimum(radius * growth, kth_distance[active])[unfinished]
         return best, kth_distance
 
+    def _distance(self, score: np.ndarray) -> np.ndarray:
+        """How far on the sphere a vector with this score is from a query of length 1."""
+        return np.sqrt(np.maximum(2 - 2 * score / self._scale, 0))
+
     def _frequent(self, projected: np.ndarray, radius: np.ndarray) -> np.ndarray:
         """For each query and vector, whether they collide on enough lines at the query's radius."""
         reach = self._settings.window_width * radius / 2
