@@ -2,6 +2,8 @@ import random
 from collections import Counter, defaultdict, deque
 
 from tests.support import in_order, line, raw, rows
+from tillwise.operators import dealing, joins
+from tillwise.operators.returns import match_returns, net_spend, sales_and_returns
 from tillwise.plans.net_sales import run_net_sales
 
 
@@ -43,3 +45,26 @@ def test_the_saved_tables_hold_what_is_left(spark, tmp_path):
 
 def test_no_lines(spark, tmp_path):
     assert rows(run_net_sales(raw(spark, []), str(tmp_path))) == []
+
+
+def test_reading_matched_lines_shuffles_nothing_even_if_no_table_may_be_broadcast(spark, as_at_scale, capsys):
+    movements = [(customer, "A", 1, 2, 5) for customer in range(50)] + [(1, "A", 2, -1, 5)]
+    matched = match_returns(sales_and_returns(lines_of(spark, movements)))
+    matched.explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
+    assert rows(net_spend(matched)) == in_order(unit_by_unit(movements))
+
+
+def test_crowded_accounts_and_false_hits_of_the_filter_change_no_line(spark, monkeypatch):
+    draw = random.Random(2)
+    choices = ([1] * 20 + list(range(30)), ["A", "A", "a", None], range(1, 8), [-3, -2, -1, 1, 1, 2, 3], [1, 2, 5])
+    movements = [tuple(map(draw.choice, choices)) for _ in range(600)]
+    movements += [(customer, "A", 1, 2, 5) for customer in [*range(40, 60), *[97, 98, 99] * 60]]
+    lines = sales_and_returns(lines_of(spark, movements))
+    usual = rows(match_returns(lines))
+
+    monkeypatch.setattr(dealing, "ROWS_PER_TASK", 50)
+    monkeypatch.setattr(joins, "MAX_FILTER_WORDS", 1)
+    matched = match_returns(lines)
+    assert rows(matched) == usual
+    assert rows(net_spend(matched)) == in_order(unit_by_unit(movements))

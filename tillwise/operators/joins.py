@@ -21,6 +21,10 @@ MAX_SALTS = 512
 BYTES_PER_FIELD = 8
 SLICE_BYTES = 16 * 2**20
 
+# Up to four million keys, about one row in 50 is a false hit. More keys give more of those, not a larger filter.
+KEYS_PER_WORD = 4
+MAX_FILTER_WORDS = 2**20
+
 _known_sizes: weakref.WeakKeyDictionary[DataFrame, int] = weakref.WeakKeyDictionary()
 
 
@@ -89,6 +93,22 @@ def lookup(
     return salted.join(repeated.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
+def flag_possible_matches(facts: DataFrame, keys: DataFrame, name: str) -> DataFrame:
+    """Add a flag that is true for all ``facts`` that match a row of ``keys``, and for a few others.
+
+    The keys are folded into a Bloom filter of bounded size, so the facts are not shuffled however many keys there are.
+    """
+    key = F.xxhash64(*(F.col(column).try_cast(facts.schema[column].dataType) for column in keys.columns))
+    hashes = materialize(keys.select(key.alias("_hash")))
+    n_words = min(hashes.count() // KEYS_PER_WORD + 1, MAX_FILTER_WORDS)
+    word, one = hash_bucket(n_words, "_hash"), F.lit(1).cast("bigint")
+    first, second = (F.call_function("shiftleft", one, hash_bucket(64, "_hash", F.lit(n)).cast("int")) for n in (1, 2))
+    bits = first.bitwiseOR(second)
+    words = materialize(hashes.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+    probed = facts.withColumn("_hash", key).withColumn("_word", word).join(F.broadcast(words), "_word", "left")
+    return probed.select(*facts.columns, F.col("_bits").bitwiseAND(bits).eqNullSafe(bits).alias(name))
+
+
 def with_group_totals(rows: DataFrame, totals: DataFrame, by: Sequence[str]) -> DataFrame:
     """Attach the columns of an aggregate grouped by ``by``. With no grouping it has one row and needs no join."""
     if by:

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.numbers import money
 from tillwise.operators.cleaning import drop_anonymous, parse_invoice_time
-from tillwise.operators.joins import lookup
+from tillwise.operators.dealing import per_key
+from tillwise.operators.joins import flag_possible_matches, lookup
 from tillwise.operators.ranking import totals_before
-from tillwise.scratch import materialize
+from tillwise.scratch import save_table
 
 ACCOUNT = ["customer_id", "stock_code"]
 
@@ -26,27 +27,56 @@ def match_returns(movements: DataFrame) -> DataFrame:
     """Add ``open_units``: of a sale those that no return cancels, and of a return those that cancel no sale.
 
     Sales at the same time are cancelled from the lowest price up. A line without a stock code matches nothing.
+    Only the lines of accounts that may have a return are shuffled.
     """
-    quantity = F.col("quantity").cast("bigint")
-    units, is_return = F.abs(quantity), quantity < 0
+    returned = movements.where(F.col("quantity") < 0).select(*ACCOUNT)
+    flagged = flag_possible_matches(movements, returned, "_may_have_returns")
+    may_match = F.col("_may_have_returns") & F.col("customer_id").isNotNull() & F.col("stock_code").isNotNull()
+    _, units, _ = _movement()
+    unaffected = _with_open_units(flagged.where(~may_match), movements.columns, units)
+    affected = save_table(flagged.where(may_match).select(*movements.columns))
+    return unaffected.union(save_table(per_key(affected, ACCOUNT, _match_in_windows, _match_in_ranges)))
+
+
+def net_spend(matched: DataFrame) -> DataFrame:
+    """Per customer: spend before and after returns, and how many returned units did and did not find a sale."""
+    quantity, open_units, price = F.col("quantity").cast("bigint"), F.col("open_units"), F.col("unit_price")
+    return matched.groupBy("customer_id").agg(
+        money(F.sum(F.when(quantity > 0, quantity * price))).alias("monetary"),
+        money(F.sum(F.when(quantity > 0, open_units * price))).alias("net_monetary"),
+        F.sum(F.when(quantity < 0, -quantity - open_units).otherwise(0)).alias("matched_units"),
+        F.sum(F.when(quantity < 0, open_units).otherwise(0)).alias("unmatched_units"),
+    )
+
+
+def _match_in_windows(lines: DataFrame) -> DataFrame:
+    """Match accounts that each fit in a task, with a single sort."""
+    quantity, units, is_return = _movement()
+    in_order = Window.partitionBy(*ACCOUNT).orderBy(*_matching_order(lines))
+    so_far, earlier, account = (
+        in_order.rowsBetween(Window.unboundedPreceding, last) for last in (0, -1, Window.unboundedFollowing)
+    )
+    totals = {"sold": F.sum(F.greatest(quantity, F.lit(0))).over(so_far), "shortfall": -F.sum(quantity).over(so_far)}
+    history = lines.withColumn("is_return", is_return).withColumns(totals)
 
-    def with_open_units(lines: DataFrame, uncovered: Column) -> DataFrame:
-        return lines.select(*movements.columns, F.least(F.greatest(uncovered, F.lit(0)), units).alias("open_units"))
+    deepest = F.max(F.greatest("shortfall", F.lit(0)))
+    cancelled = F.sum(F.when(is_return, units).otherwise(0)).over(account) - deepest.over(account)
+    written_off = F.coalesce(deepest.over(earlier), F.lit(0))
+    uncovered = F.when(is_return, F.col("shortfall") - written_off).otherwise(F.col("sold") - cancelled)
+    return _with_open_units(history, lines.columns, uncovered)
 
-    returned = movements.where(is_return).select(*ACCOUNT, F.lit(True).alias("has_returns")).distinct()
-    flagged = lookup(movements, returned, ACCOUNT, "left")
-    unaffected = with_open_units(flagged.where(F.col("has_returns").isNull()), units)
 
-    tie_breaks = {"is_return": is_return, "copy": F.monotonically_increasing_id()}
-    affected = materialize(flagged.where("has_returns").withColumns(tie_breaks))
-    order = list(dict.fromkeys(["invoice_ts", "is_return", "unit_price", *movements.columns, "copy"]))
+def _match_in_ranges(lines: DataFrame) -> DataFrame:
+    """Match accounts of any size, each spread over many tasks."""
+    quantity, units, is_return = _movement()
+    told_apart = save_table(lines.withColumns({"is_return": is_return, "copy": F.monotonically_increasing_id()}))
     weights = {"sold_before": F.greatest(quantity, F.lit(0)), "held_before": quantity}
-    history = materialize(totals_before(affected, weights, order, ACCOUNT))
+    history = save_table(totals_before(told_apart, weights, [*_matching_order(lines), "copy"], ACCOUNT))
 
     shortfall = -F.col("held_before") - quantity
-    cancelled = F.sum(F.when(is_return, units)) - F.greatest(F.max(shortfall), F.lit(0))
+    cancelled = F.sum(F.when(is_return, units).otherwise(0)) - F.greatest(F.max(shortfall), F.lit(0))
     sales = lookup(history.where(~is_return), history.groupBy(*ACCOUNT).agg(cancelled.alias("cancelled")), ACCOUNT)
-    sales = with_open_units(sales, F.col("sold_before") + units - F.col("cancelled"))
+    sales = _with_open_units(sales, lines.columns, F.col("sold_before") + units - F.col("cancelled"))
 
     # One row per moment with a shortfall, so the calendar bounds an account's window.
     moment = [*ACCOUNT, "invoice_ts"]
@@ -54,16 +84,19 @@ def match_returns(movements: DataFrame) -> DataFrame:
     shortfalls = history.where(is_return & (shortfall > 0)).groupBy(*moment).agg(F.max(shortfall).alias("deepest"))
     written_off = shortfalls.select(*moment, F.max("deepest").over(earlier).alias("written_off"))
     returns = lookup(history.where(is_return), written_off, moment, "left")
-    returns = with_open_units(returns, shortfall - F.coalesce("written_off", F.lit(0)))
-    return unaffected.union(sales).union(returns)
+    return sales.union(_with_open_units(returns, lines.columns, shortfall - F.coalesce("written_off", F.lit(0))))
 
 
-def net_spend(matched: DataFrame) -> DataFrame:
-    """Per customer: spend before and after returns, and how many returned units did and did not find a sale."""
-    quantity, open_units, price = F.col("quantity").cast("bigint"), F.col("open_units"), F.col("unit_price")
-    return matched.groupBy("customer_id").agg(
-        money(F.sum(F.when(quantity > 0, quantity * price))).alias("monetary"),
-        money(F.sum(F.when(quantity > 0, open_units * price))).alias("net_monetary"),
-        F.sum(F.when(quantity < 0, -quantity - open_units).otherwise(0)).alias("matched_units"),
-        F.sum(F.when(quantity < 0, open_units).otherwise(0)).alias("unmatched_units"),
-    )
+def _movement() -> tuple[Column, Column, Column]:
+    """A line's signed quantity, its units, and whether it is a return."""
+    quantity = F.col("quantity").cast("bigint")
+    return quantity, F.abs(quantity), quantity < 0
+
+
+def _matching_order(lines: DataFrame) -> list[str]:
+    return list(dict.fromkeys(["invoice_ts", "is_return", "unit_price", *lines.drop(*ACCOUNT).columns]))
+
+
+def _with_open_units(lines: DataFrame, columns: list[str], uncovered: Column) -> DataFrame:
+    _, units, _ = _movement()
+    return lines.select(*columns, F.least(F.greatest(uncovered, F.lit(0)), units).alias("open_units"))
