@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.operators.dealing import per_key
+
 
 def product_features(clean: DataFrame) -> DataFrame:
     """Per stock code: the invoices it is on, and its mean quantity per line."""
@@ -18,11 +20,9 @@ def product_features(clean: DataFrame) -> DataFrame:
 
 def product_repurchase_rates(clean: DataFrame) -> DataFrame:
     """Per stock code: its buyers, and the share of them who have it on more than one invoice."""
-    buyers = (
-        clean.where(F.col("stock_code").isNotNull())
-        .groupBy("stock_code", "customer_id")
-        .agg((F.count_distinct("invoice_no") > 1).alias("came_back"))
-    )
+    buyer, came_back = ["stock_code", "customer_id"], (F.count_distinct("invoice_no") > 1).alias("came_back")
+    purchases = clean.where(F.col("stock_code").isNotNull()).select(*buyer, "invoice_no")
+    buyers = per_key(purchases, buyer, lambda lines: lines.groupBy(*buyer).agg(came_back))
     return (
         buyers.groupBy("stock_code")
         .agg(F.count("*").alias("n_buyers"), F.count_if("came_back").alias("n_repeat_buyers"))
