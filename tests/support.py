@@ -11,6 +11,7 @@ from pathlib import Path
 import duckdb
 import numpy as np
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from tillwise import schemas
 from tillwise.operators.cleaning import clean_lines
@@ -41,6 +42,11 @@ def rows(df):
     return in_order(zip(*(column.to_pylist() for column in df.toArrow().columns)))
 
 
+def rows_per_task(df):
+    """How many rows each task of the last stage yields."""
+    return Counter(row[0] for row in df.select(F.spark_partition_id(), "*").collect())
+
+
 def in_order(tuples):
     return sorted(tuples, key=lambda row: [repr(value) for value in row if not isinstance(value, float)])
 

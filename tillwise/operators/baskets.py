@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.operators.dealing import per_key
 from tillwise.operators.joins import lookup
 from tillwise.operators.ranking import number_rows
 from tillwise.scratch import materialize
@@ -19,8 +20,8 @@ def basket_lines(clean: DataFrame, item: str = "description", keep: Sequence[str
 
 
 def basket_items(clean: DataFrame, item: str = "description") -> DataFrame:
-    """The distinct items of each invoice, compared exactly."""
-    return basket_lines(clean, item).distinct()
+    """The distinct items of each invoice, compared exactly. Those of an invoice that fits in a task lie together."""
+    return per_key(basket_lines(clean, item), ["invoice_no"], lambda lines: lines.distinct())
 
 
 def basket_arrays(items: DataFrame) -> DataFrame:
