@@ -26,3 +26,11 @@ def test_an_invoice_too_long_for_one_task_is_spread_and_stays_whole(spark, as_at
     items = baskets.basket_items(clean(spark, [line(invoice, description=item) for invoice, _, item in cells * 2]))
     assert max(rows_per_task(items).values()) <= 200
     assert rows(baskets.incidence_matrix(items)) == in_order(cells)
+
+
+def test_baskets_are_gathered_in_tasks_of_bounded_size_after_one_shuffle(lines, capsys):
+    arrays = baskets.basket_arrays(baskets.basket_items(lines))
+    arrays.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+    assert max(rows_per_task(arrays).values()) <= 100
+    assert rows(arrays) == in_order((str(n), ["CUP", "MUG"]) for n in range(N_INVOICES))
