@@ -1,7 +1,10 @@
 import random
+import tracemalloc
 from collections import Counter
 from itertools import pairwise
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.support import in_order, items_of, rows
@@ -62,6 +65,21 @@ def test_a_giant_basket_is_not_squared(spark):
     assert [by_item["000001", 1], by_item["000001", 2]] == [("000000", 1), ("000002", 1)]
 
 
+def test_the_largest_chunk_is_counted_in_little_memory():
+    place = np.arange(cooccurrence.CHUNK_LINES)
+    alike = dict(block=stripes.UNCUT, is_item=True, is_partner=True, n_tiles=1, may_gain=False, chunk=0)
+    columns = {name: np.full(len(place), value) for name, value in alike.items()}
+    chunk = pa.table({"basket": place // 8, "id": place % 1000, **columns})
+    tracemalloc.start()
+    try:
+        n_added = sum(batch["counts"].flatten().sum().as_py() for batch in stripes.chunk_stripes(chunk.to_batches()))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert n_added == 9 * len(place)
+    assert peak < 100 * 2**20
+
+
 @pytest.mark.parametrize("is_small", [True, False])
 def test_components_follow_chains_of_any_length(spark, monkeypatch, is_small):
     monkeypatch.setattr(components, "fits_broadcast", lambda _: is_small)
