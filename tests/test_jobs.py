@@ -2,6 +2,7 @@
 
 import math
 import shutil
+import threading
 from datetime import date, datetime, timedelta
 
 import pytest
@@ -10,15 +11,16 @@ from pyspark.sql import functions as F
 from tests.support import clean, file_stamps, items_of, line, raw, rows
 from tillwise import cli
 from tillwise.operators.classifiers import ModelSettings
+from tillwise.operators.cleaning import clean_lines
 from tillwise.operators.itemsets import frequent_itemsets
 from tillwise.operators.snapshots import monthly_rfm
-from tillwise.plans import basket_rules, clean_table, publishing
+from tillwise.plans import basket_rules, clean_table, feature_build, publishing, segmentation
 from tillwise.plans.analysis import run_analysis
 from tillwise.plans.repurchase import run_repurchase
 from tillwise.plans.settings import AnalysisSettings
 from tillwise.plans.workspace import TABLES, Workspace
 from tillwise.queries import jobs, labels
-from tillwise.sources.exports import HEADER, restore_exports
+from tillwise.sources.exports import HEADER, read_exports, restore_exports
 from tillwise.sources.storage import MissingInputError
 from tillwise.sources.tables import literal_table, read_table
 
@@ -67,6 +69,21 @@ def test_a_restart_redoes_only_half_written_tables(spark, exports, unbroken, fin
         assert rows(finished_copy.load(name)) == rows(unbroken[0].load(name))
 
 
+def test_readers_of_cleaned_exports_parse_no_date_again(spark, exports, tmp_path, capsys):
+    lines = feature_build.clean_exports(Workspace(spark, str(tmp_path)), exports)
+    lines.explain("formatted")
+    assert "invoice_date" not in capsys.readouterr().out
+    assert rows(lines) == rows(clean_lines(read_exports(spark, exports)))
+
+
+def test_mining_runs_beside_the_fits(spark, exports, finished_copy, monkeypatch):
+    both_started = threading.Barrier(2, timeout=20)
+    monkeypatch.setattr(basket_rules, "run_basket_rules", lambda *_: {"mined": [both_started.wait()]})
+    monkeypatch.setattr(segmentation, "run_segmentation", lambda *_: {"fitted": [both_started.wait()]})
+    run = run_analysis(spark, exports, finished_copy.folder, ["baskets", "segments"], resume=False)
+    assert list(run.reports) == ["mined", "fitted"]
+
+
 def test_the_command_line_resumes_unless_told_to_redo(exports, unbroken, finished_copy, capsys):
     command = ["analyse", exports, finished_copy.folder, "--jobs", "features"]
     before = file_stamps(finished_copy.path("clean_lines"))

@@ -33,11 +33,16 @@ def keep_positive_sales(lines: DataFrame) -> DataFrame:
     return lines.where(_is_positive("quantity") & _is_positive("unit_price"))
 
 
+def with_invoice_time(lines: DataFrame, time_formats: Sequence[str] = USUAL_TIME_FORMATS) -> DataFrame:
+    """Put ``invoice_ts`` in the place of the ``invoice_date`` text; it is null where that is not valid."""
+    return _with_invoice_ts(lines, computed_once(invoice_time(F.col("invoice_date"), *time_formats)))
+
+
 def parse_invoice_time(lines: DataFrame, time_formats: Sequence[str] = USUAL_TIME_FORMATS) -> DataFrame:
     """Put ``invoice_ts`` in the place of the ``invoice_date`` text and drop the lines where it is not valid."""
     text = F.col("invoice_date")
     if tuple(time_formats) != USUAL_TIME_FORMATS:
-        return _with_invoice_ts(lines, computed_once(invoice_time(text, *time_formats))).dropna(subset=["invoice_ts"])
+        return with_invoice_time(lines, time_formats).dropna(subset=["invoice_ts"])
     # Testing the text rather than the parsed time lets a job that never uses the time skip the parsing.
     return _with_invoice_ts(lines.where(is_invoice_time(text)), valid_invoice_time(text))
 
@@ -52,6 +57,11 @@ def clean_lines(lines: DataFrame, time_formats: Sequence[str] = USUAL_TIME_FORMA
     return add_line_amount(parse_invoice_time(keep_positive_sales(drop_anonymous(lines)), time_formats))
 
 
+def clean_timed_lines(timed: DataFrame) -> DataFrame:
+    """``clean_lines`` for lines that have been through ``with_invoice_time``."""
+    return add_line_amount(keep_positive_sales(drop_anonymous(timed)).where(F.col("invoice_ts").isNotNull()))
+
+
 def clean_messages(feed: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
     """The clean lines of the till feed, or only these ``columns``, once per ``message_id`` however often it comes."""
     lines = clean_lines(feed)

@@ -2,6 +2,7 @@
 
 from collections.abc import Collection
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +11,7 @@ from tillwise.plans import basket_rules, feature_build, repurchase, segmentation
 from tillwise.plans.settings import USUAL_SETTINGS, AnalysisSettings
 from tillwise.plans.workspace import Reports, Workspace
 from tillwise.scratch import small_rows
+from tillwise.session import run_concurrently
 
 # Each job with the tables that it saves, in running order.
 JOB_OUTPUTS = {
@@ -55,8 +57,17 @@ def run_analysis(
         "segments": lambda: segmentation.run_segmentation(workspace),
         "repurchase": lambda: repurchase.run_repurchase(workspace, rules, settings),
     }
-    reports: Reports = {}
-    for job, outputs in JOB_OUTPUTS.items():
-        if job in jobs and not (resume and all(map(workspace.has, outputs))):
-            reports |= runners[job]()
+
+    def run_in_turn(*chain: str) -> Reports:
+        found: Reports = {}
+        for job in chain:
+            if job in jobs and not (resume and all(map(workspace.has, JOB_OUTPUTS[job]))):
+                found |= runners[job]()
+        return found
+
+    reports = run_in_turn("features")
+    chains = [partial(run_in_turn, "baskets"), partial(run_in_turn, "segments", "repurchase")]
+    # Mining fills the cores that the fits' many short steps leave idle, unless it first has to save the clean lines.
+    for found in run_concurrently(spark, chains) if workspace.has("clean_lines") else (run() for run in chains):
+        reports |= found
     return AnalysisRun(frozenset(workspace.written), reports)
