@@ -1,7 +1,8 @@
 import pytest
 
-from tests.support import clean, in_order, line, rows, rows_per_task
+from tests.support import clean, in_order, line, raw, rows, rows_per_task
 from tillwise.operators import baskets, dealing
+from tillwise.queries.itemsets import invoice_baskets
 
 N_INVOICES = 1500
 
@@ -34,3 +35,12 @@ def test_baskets_are_gathered_in_tasks_of_bounded_size_after_one_shuffle(lines,
     assert capsys.readouterr().out.count("Exchange") == 1
     assert max(rows_per_task(arrays).values()) <= 100
     assert rows(arrays) == in_order((str(n), ["CUP", "MUG"]) for n in range(N_INVOICES))
+
+
+def test_one_long_invoice_leaves_the_other_baskets_in_tasks_of_bounded_size(spark, tmp_path):
+    contents = {str(n): ["CUP", "MUG"] for n in range(N_INVOICES)} | {"long": [f"{n:03}" for n in range(400)]}
+    sales = [line(invoice, description=item) for invoice, items in contents.items() for item in reversed(items * 2)]
+    raw(spark, sales).write.parquet(str(tmp_path / "invoice_lines.parquet"))
+    result = invoice_baskets(spark, str(tmp_path))
+    assert rows(result) == in_order((invoice, len(items), " | ".join(items)) for invoice, items in contents.items())
+    assert max(rows_per_task(result).values()) <= 100

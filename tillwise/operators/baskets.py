@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.operators.dealing import per_key
+from tillwise.operators.dealing import Step, per_key
 from tillwise.operators.joins import lookup
 from tillwise.operators.ranking import number_rows
 from tillwise.scratch import materialize
@@ -19,9 +19,13 @@ def basket_lines(clean: DataFrame, item: str = "description", keep: Sequence[str
     return lines
 
 
-def basket_items(clean: DataFrame, item: str = "description") -> DataFrame:
-    """The distinct items of each invoice, compared exactly. Those of an invoice that fits in a task lie together."""
-    return per_key(basket_lines(clean, item), ["invoice_no"], lambda lines: lines.distinct())
+def basket_items(clean: DataFrame, item: str = "description", then: Step = lambda items: items) -> DataFrame:
+    """The distinct items of each invoice, compared exactly. Those of an invoice that fits in a task lie together.
+
+    ``then`` is a further step on each invoice, such as ``basket_arrays``, that runs in the same tasks of bounded size.
+    Applied to the result instead, it would shuffle all invoices again as soon as one is too long for a task.
+    """
+    return per_key(basket_lines(clean, item), ["invoice_no"], lambda lines: then(lines.distinct()))
 
 
 def basket_arrays(items: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ MIN_BASKETS_PER_COUNTRY = 5
 
 def invoice_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each invoice's distinct descriptions, sorted and shown as one text."""
-    arrays = baskets.basket_arrays(baskets.basket_items(history(spark, data_dir)))
+    arrays = baskets.basket_items(history(spark, data_dir), then=baskets.basket_arrays)
     return arrays.select("invoice_no", F.size("items").alias("n_items"), itemset_text("items").alias("basket"))
 
 
