@@ -5,10 +5,11 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
-from tests.support import in_order, items_of, rows
-from tillwise.operators import components, cooccurrence, stripes
+from tests.support import assert_same_rows, clean, in_order, items_of, line, rows
+from tillwise.operators import affinity, components, cooccurrence, stripes
 from tillwise.sources.tables import literal_table
 
 
@@ -80,6 +81,36 @@ def test_the_largest_chunk_is_counted_in_little_memory():
     assert peak < 100 * 2**20
 
 
+def stripes_of(baskets, n_tiles):
+    alike = dict(block=stripes.UNCUT, is_item=True, is_partner=True, n_tiles=1, may_gain=False, chunk=0)
+    lines = [dict(basket=number, id=item, **alike) for number, basket in enumerate(baskets) for item in basket]
+    return pa.Table.from_batches(stripes.chunk_stripes([pa.RecordBatch.from_pylist(lines)], n_tiles, n_tiles))
+
+
+def test_a_long_basket_is_sent_once_to_each_tile():
+    baskets = [range(300), range(200, 450), [0, 1, 250], [1, 500]]
+    sent, found = stripes_of(baskets, n_tiles=4), {}
+    assert len(pc.list_flatten(sent["partners"])) < 5 * sum(map(len, baskets))
+    for tile in range(4):
+        counts = stripes.merge_stripes(sent.filter(pc.field("tile") == tile), stripes.Selection(with_self=True))
+        found |= {(a, b): freq for a, b, freq in zip(*counts.to_pydict().values()) if b != stripes.ANY_BASKET}
+    assert found == pair_counts(baskets, baskets)
+
+
+def test_long_baskets_that_repeat_each_other_are_still_summed():
+    sent = stripes_of([range(100)] * 90, n_tiles=4)
+    assert len(pc.list_flatten(sent["partners"])) == 100 * 101
+
+
+def test_related_products_of_a_long_invoice_with_nulls_and_repeats(spark):
+    codes = ["", *(f"{number:03}" for number in range(79))]
+    lines = [line("long", code) for code in [*codes, *codes, None]] + [line("", "077"), line("", "078")]
+    lines += [line(None, "077"), line(None, "000"), line("no code", None), line("alone", "solo")]
+    related = rows(affinity.related_products(clean(spark, lines), k=1))
+    expected = [("", 1, "000", 1, 1.0, 3.0), ("077", 1, "078", 2, 1.0, 1.5), ("078", 1, "077", 2, 1.0, 1.5)]
+    assert_same_rows(related, in_order(expected + [(code, 1, "", 1, 1.0, 3.0) for code in codes[1:-2]]))
+
+
 @pytest.mark.parametrize("is_small", [True, False])
 def test_components_follow_chains_of_any_length(spark, monkeypatch, is_small):
     monkeypatch.setattr(components, "fits_broadcast", lambda _: is_small)
