@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 import pytest
 
 from tests.support import assert_same_rows, clean, in_order, items_of, line, rows
-from tillwise.operators import affinity, components, cooccurrence, stripes
+from tillwise.operators import affinity, components, cooccurrence, joins, stripes
 from tillwise.sources.tables import literal_table
 
 
@@ -111,6 +111,80 @@ def test_related_products_of_a_long_invoice_with_nulls_and_repeats(spark):
     assert_same_rows(related, in_order(expected + [(code, 1, "", 1, 1.0, 3.0) for code in codes[1:-2]]))
 
 
+@pytest.fixture
+def tiny_broadcasts(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1k")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def metric_values(df, name):
+    """A metric of every operator that has it, once ``df`` has run."""
+
+    def walk(node):
+        if node.metrics().contains(name):
+            yield node.nodeName(), node.metrics().apply(name).value()
+        children = [node.children().apply(n) for n in range(node.children().size())]
+        for child in [node.plan()] if node.nodeName().endswith("QueryStage") else children:
+            yield from walk(child)
+
+    df.collect()
+    return list(walk(df._jdf.queryExecution().executedPlan().executedPlan()))
+
+
+@pytest.mark.usefixtures("tiny_broadcasts")
+def test_lines_of_best_sellers_are_not_shuffled_to_be_looked_up(spark):
+    counts = {"hot": 3000, "": 2000} | {f"rare{number}": 1 for number in range(300)}
+    facts = items_of(spark, [[item] for item in [*Counter(counts).elements(), None, "unknown"]])
+    table = literal_table(spark, [(item, n, len(item)) for item, n in counts.items()], "item string, n int, id int")
+    joined = joins.skewed_lookup(facts, table, ["item"], "n")
+    assert sum(n for _, n in metric_values(joined, "shuffleRecordsWritten")) < 2000
+    assert max(n for node, n in metric_values(joined, "numOutputRows") if node == "BroadcastExchange") < 32
+    assert rows(joined) == rows(facts.join(table.drop("n"), "item"))
+
+
+@pytest.mark.usefixtures("tiny_broadcasts")
+def test_evenly_spread_lines_are_read_once_to_be_looked_up(spark):
+    facts = items_of(spark, [[str(number)] for number in range(300)])
+    joined = joins.skewed_lookup(facts, facts.groupBy("item").count(), ["item"], "count")
+    assert "Union" not in joined._jdf.queryExecution().optimizedPlan().toString()
+    assert joined.count() == 300
+
+
+def test_neighbouring_lines_of_a_basket_are_sent_as_one_row():
+    place = np.arange(80)
+    lines = pa.record_batch({"basket": place // 8, "id": place % 5, "n_tiles": place % 3, "may_gain": place > 9})
+    [gathered] = stripes.gather_lines([lines])
+    assert len(gathered) == 10
+    assert stripes.spread_lines(gathered).sort_by("basket") == lines
+
+
+@pytest.mark.usefixtures("tiny_broadcasts")
+def test_next_purchase_rules_count_pairs_without_shuffling_single_lines(spark, monkeypatch):
+    counted, complete = [], cooccurrence._complete
+    monkeypatch.setattr(cooccurrence, "_complete", lambda *given: counted.append(given[0]) or complete(*given))
+    lines = [line(f"{number:03}", code) for number in range(600) for code in [*"ABCDEFGHIJKL", f"rare{number // 4}"]]
+    affinity.next_purchase_rules(clean(spark, lines))
+    assert sum(n for _, n in metric_values(counted[0], "shuffleRecordsWritten")) < len(lines)
+
+
+@pytest.mark.usefixtures("tiling", "tiny_broadcasts")
+def test_next_purchase_rules_with_nulls_and_repeats_equal_brute_force(spark):
+    # The empty sets are purchases without any code, which still take their place in the order.
+    purchases = [basket | {""} if number % 9 else set() for number, basket in enumerate(mixed_baskets(4))]
+    histories = [purchases[:1], purchases[1:60], purchases[60:]]
+    lines = [line(None, "hot"), line("001", "hot", customer=None)] + [
+        line(f"{number:03}", code, customer=customer)
+        for customer, history in enumerate(histories)
+        for number, basket in enumerate(history)
+        for code in [*basket, *sorted(basket)[:1], None]
+    ]
+    firsts, seconds = zip(*(step for history in histories for step in pairwise(history)))
+    starts, counts = Counter(item for basket in firsts for item in basket), pair_counts(firsts, seconds)
+    expected = [(a, b, n, n / starts[a]) for (a, b), n in counts.items() if n >= 3 and n * 10 >= starts[a]]
+    assert_same_rows(rows(affinity.next_purchase_rules(clean(spark, lines))), in_order(expected))
+
+
 @pytest.mark.parametrize("is_small", [True, False])
 def test_components_follow_chains_of_any_length(spark, monkeypatch, is_small):
     monkeypatch.setattr(components, "fits_broadcast", lambda _: is_small)

next_purchase_rules: stop shuffling single lines to count pairs

Symptom: next_purchase_rules shuffled 444 MB for 0.05 GB of invoice lines.
Evidence: Each line was copied as earlier and later purchase, and both copies were shuffled twice: 111 MB to look up item ids and 99 MB to reach their chunks.
Fix: Look up best sellers in a broadcast that is measured to fit the session's threshold, make both copies in one read, and send each purchase to its chunks as one row.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1324 -> 1125 s, shuffle 4.53 -> 3.06 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.68 GB, longest task 14 -> 21 s, peak JVM execution memory of a task 520 -> 520 MB; at 6 GB of input CPU 5887 -> 5156 s, shuffle 28.60 -> 19.67 GB, spill 0.00 -> 0.00 GB, read 4.10 -> 4.10 GB, longest task 13 -> 24 s, peak JVM execution memory of a task 554 -> 554 MB; with hot keys, at 1 GB of input CPU 1399 -> 1277 s, shuffle 5.19 -> 3.84 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.72 GB, longest task 12 -> 22 s, peak JVM execution memory of a task 537 -> 503 MB.

@@ -17,6 +17,8 @@ from tillwise.session import shuffle_partitions
 # Salting this many of the commonest keys covers every key with 0.2% of the rows or more.
 N_HOT_KEYS = 500
 MAX_SALTS = 512
+# One task picks the keys to broadcast, so their number is bounded even where the threshold is very high.
+MAX_COMMON_KEYS = 100_000
 
 BYTES_PER_FIELD = 8
 SLICE_BYTES = 16 * 2**20
@@ -93,6 +95,22 @@ def lookup(
     return salted.join(repeated.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
+def skewed_lookup(facts: DataFrame, table: DataFrame, on: Sequence[str], facts_per_key: str) -> DataFrame:
+    """An inner ``lookup`` in a ``table`` with one row per key, for ``facts`` that cost less to read than to shuffle.
+
+    If the commonest keys that fit in a broadcast hold most of the facts, those facts are joined where they lie. The
+    others are found in a second read, and only they are shuffled.
+    """
+    table = materialize(table)
+    common = None if fits_broadcast(table) else _common_keys(table, on, facts_per_key)
+    if common is None:
+        return lookup(facts, table, on, facts_per_key=facts_per_key)
+    keys = F.broadcast(common.select(*on))
+    other_facts, other_keys = (side.join(keys, list(on), "left_anti") for side in (facts, table))
+    in_place = lookup(facts, common, on, facts_per_key=facts_per_key)
+    return in_place.unionByName(lookup(other_facts, other_keys, on, facts_per_key=facts_per_key))
+
+
 def flag_possible_matches(facts: DataFrame, keys: DataFrame, name: str) -> DataFrame:
     """Add a flag that is true for all ``facts`` that match a row of ``keys``, and for a few others.
 
@@ -114,3 +132,15 @@ def with_group_totals(rows: DataFrame, totals: DataFrame, by: Sequence[str]) ->
     if by:
         return lookup(rows, totals, by, "left")
     return rows.withColumns({name: totals.select(name).scalar() for name in totals.columns})
+
+
+def _common_keys(table: DataFrame, on: Sequence[str], facts_per_key: str) -> DataFrame | None:
+    """The rows of the commonest keys, measured to fit in a broadcast; none unless they hold most of the facts."""
+    n_keys, n_facts = table.agg(F.count("*"), F.sum(facts_per_key)).first()
+    n_common = min(n_keys * broadcast_limit(table.sparkSession) // max(measured_bytes(table), 1), MAX_COMMON_KEYS)
+    while n_common > 0:
+        common = materialize(table.orderBy(F.desc(facts_per_key), *on).limit(n_common))
+        if fits_broadcast(common):
+            return common if 2 * common.agg(F.sum(facts_per_key)).first()[0] > n_facts else None
+        n_common = n_common * 3 // 4
+    return None
