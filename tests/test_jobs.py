@@ -76,6 +76,58 @@ def test_readers_of_cleaned_exports_parse_no_date_again(spark, exports, tmp_path
     assert rows(lines) == rows(clean_lines(read_exports(spark, exports)))
 
 
+# Made-up records: five clean lines with repeats and missing values, five that cleaning drops, and two malformed ones.
+CLEAN_RECORDS = [*["1,A,MUG,2,1/5/2024 9:00,1.5,7,UK"] * 2, ",A,MUG,1,1/6/2024 9:00,1,7,UK"]
+CLEAN_RECORDS += ["2,,,1,1/7/2024 19:00,1,8,", "2,B,CUP,1,1/7/2024 19:00,1,8,UK"]
+DROPPED_RECORDS = ["3,A,MUG,1,1/5/2024 9:00,1,,UK", "3,A,MUG,-1,1/5/2024 9:00,1,9,UK", "3,A,MUG,,1/5/2024 9:00,1,9,UK"]
+DROPPED_RECORDS += ["3,A,MUG,1,1/5/2024 9:00,0,9,UK", "3,A,MUG,1,2/30/2024 9:00,1,9,UK"]
+MALFORMED_RECORDS = ["4,A,MUG,1,1/5/2024 9:00,1,9,UK,extra", "cut,off"]
+
+
+def export_of(folder, records):
+    folder.mkdir()
+    (folder / "shop.csv").write_text("\n".join([HEADER, *records]))
+    return str(folder)
+
+
+@pytest.mark.parametrize(
+    ("records", "counts"),
+    [
+        (CLEAN_RECORDS + DROPPED_RECORDS + MALFORMED_RECORDS, [5, 2, 2]),
+        (CLEAN_RECORDS, [5, 2, 2]),
+        (MALFORMED_RECORDS, [0, 0, 0]),
+        (DROPPED_RECORDS, [0, 0, 0]),
+    ],
+)
+def test_the_feature_job_counts_odd_records(spark, tmp_path, records, counts):
+    workspace = Workspace(spark, str(tmp_path / "out"))
+    reports = feature_build.run_feature_build(workspace, export_of(tmp_path / "in", records))
+    assert reports["row_counts"] == list(zip(feature_build.OUTPUTS, counts))
+    assert [workspace.load(name).count() for name in feature_build.OUTPUTS] == counts
+    set_aside = [("shop.csv", record) for record in records if record in MALFORMED_RECORDS]
+    assert rows(workspace.load("malformed_records")) == set_aside
+
+
+def test_parsed_records_are_saved_apart_and_without_dropped_lines(spark, tmp_path):
+    folder = export_of(tmp_path / "in", CLEAN_RECORDS + DROPPED_RECORDS + MALFORMED_RECORDS)
+    lines = feature_build.clean_exports(Workspace(spark, str(tmp_path / "out")), folder)
+    sizes = {file.split("/")[-2]: spark.read.parquet(file).count() for file in lines.inputFiles()}
+    assert sizes == {"malformed=false": len(CLEAN_RECORDS), "malformed=true": len(MALFORMED_RECORDS)}
+
+
+def test_the_clean_lines_are_counted_without_a_pass_of_their_own(spark, tmp_path):
+    lines, n_read = clean(spark, [line(customer=number) for number in range(10)]), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    feature_build.save_features(Workspace(spark, str(tmp_path)), lines.mapInArrow(counted, lines.schema))
+    # One pass for each of the three tables, and one for the first lines.
+    assert n_read.value == 4 * 10
+
+
 def test_mining_runs_beside_the_fits(spark, exports, finished_copy, monkeypatch):
     both_started = threading.Barrier(2, timeout=20)
     monkeypatch.setattr(basket_rules, "run_basket_rules", lambda *_: {"mined": [both_started.wait()]})

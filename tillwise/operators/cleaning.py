@@ -62,6 +62,12 @@ def clean_timed_lines(timed: DataFrame) -> DataFrame:
     return add_line_amount(keep_positive_sales(drop_anonymous(timed)).where(F.col("invoice_ts").isNotNull()))
 
 
+def is_clean_timed_line() -> Column:
+    """Whether ``clean_timed_lines`` keeps a line."""
+    is_sale = _is_positive("quantity") & _is_positive("unit_price")
+    return F.col("customer_id").isNotNull() & is_sale & F.col("invoice_ts").isNotNull()
+
+
 def clean_messages(feed: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
     """The clean lines of the till feed, or only these ``columns``, once per ``message_id`` however often it comes."""
     lines = clean_lines(feed)

@@ -92,9 +92,9 @@ def customer_dayparts(
     return with_daypart_ratios(clean.groupBy("customer_id").agg(*line_counts(morning, night)))
 
 
-def customer_features(clean: DataFrame) -> DataFrame:
-    """Per customer: the five ``FEATURES``."""
-    return with_features(customer_totals(clean)).select("customer_id", *FEATURES)
+def customer_features(clean: DataFrame, totals: DataFrame | None = None) -> DataFrame:
+    """Per customer: the five ``FEATURES``. Passing the ``customer_totals``, where they are known, saves a pass."""
+    return with_features(customer_totals(clean) if totals is None else totals).select("customer_id", *FEATURES)
 
 
 def repurchase_labels(clean: DataFrame, window_days: int = LABEL_WINDOW_DAYS) -> DataFrame:
